@@ -28,8 +28,9 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 def start_daily_spend(spark: SparkSession, source_dir: str, checkpoint_dir: str, results_path: str,
                       file_glob: str = "*.parquet", files_per_batch: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the stream over the Parquet files of ``source_dir`` matching ``file_glob``."""
-    reader = spark.readStream.schema(S.PURCHASE_LINES_SCHEMA).option("pathGlobFilter", file_glob)
+    """Start the stream over the Parquet files under ``source_dir`` (subfolders included) matching ``file_glob``."""
+    reader = spark.readStream.schema(S.PURCHASE_LINES_SCHEMA).option("pathGlobFilter", file_glob) \
+        .option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     totals = daily_totals(reader.parquet(source_dir))
