@@ -6,7 +6,9 @@ holds a third of the table, that task holds a third of the table. The operators
 per-partition offsets that come from a table with one row per (partition, group).
 
 Range boundaries come from a sample, so the partitioned rows are checkpointed before they are used twice; a stage
-recomputed after a lost executor then sees the same partitions.
+recomputed after a lost executor then sees the same partitions. When the order is an integer position inside a
+group (a line number inside a file), ``positional_ids`` needs neither sampling nor a checkpoint: fixed blocks of
+positions play the part of the range partitions.
 """
 
 from __future__ import annotations
@@ -47,6 +49,27 @@ def ordered_ids(df: DataFrame, order_cols: Sequence[str | Column], first_id: int
             .drop("_row_key", "_part", "_offset"))
 
 
+def positional_ids(df: DataFrame, group_col: str, position_col: str, first_id: int, id_col: str = "id",
+                   per_group: bool = False, block_rows: int = 1 << 16) -> DataFrame:
+    """Add dense ids in (group, position) order, where ``position`` is an integer unique within its group.
+
+    Positions are cut into fixed blocks of ``block_rows``; a row's id is the number of rows in earlier blocks plus
+    its rank inside its block. Block counts are a small aggregate (one row per block), the rank window holds at
+    most one block, and nothing depends on sampling or on partition numbers, so a recomputed stage gives the same
+    ids without a checkpoint. With ``per_group`` the ids restart at ``first_id`` in every group.
+    """
+    keyed = df.withColumn("_block", F.floor(F.col(position_col) / F.lit(block_rows)).cast("bigint"))
+    counts = keyed.groupBy(group_col, "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    spec = Window.partitionBy(group_col).orderBy("_block") if per_group else Window.orderBy(group_col, "_block")
+    earlier = spec.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group_col, "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(group_col, "_block").orderBy(position_col)
+    ranked = keyed.withColumn("_rank", F.row_number().over(within))
+    return (ranked.join(offsets, [group_col, "_block"])
+            .withColumn(id_col, (F.lit(first_id) + F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
+            .drop("_block", "_rank", "_offset"))
+
+
 def group_prefix_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                       sum_cols: Sequence[str], num_partitions: int | None = None) -> DataFrame:
     """For each row add ``<c>_before``: the sum of ``c`` over the rows of its group that come earlier.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from procurelens import schema as S
 from procurelens.functions import cells as C
-from procurelens.operators.prefix import group_prefix_sums, ordered_ids
+from procurelens.operators.prefix import group_prefix_sums, positional_ids
 from procurelens.session import new_run_dir
 from procurelens.sources import extract as X
 from procurelens.sources.tables import csv_lines, loaded_lines
@@ -192,7 +192,7 @@ def max_id(target: DataFrame) -> int:
 def record_ids(lines: DataFrame, first_id: int) -> DataFrame:
     """file_name, line_no and a new dense id from ``first_id`` in (file_name, line_no) order."""
     recs = lines.where(X.is_record_line()).select("file_name", "line_no")
-    return ordered_ids(recs, ["file_name", "line_no"], first_id)
+    return positional_ids(recs, "file_name", "line_no", first_id)
 
 
 def assign_line_ids(spark: SparkSession, folder: str) -> DataFrame:

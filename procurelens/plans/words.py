@@ -14,7 +14,7 @@ from procurelens.functions.text import (DOCUMENT_SPACE_SPLIT, SPACE_SPLIT, count
                                         is_blank_text, lowercase)
 from procurelens.operators import reports as R
 from procurelens.operators.sketches import heavy_hitters
-from procurelens.session import work_root
+from procurelens.session import spread_rows, work_root
 from procurelens.sources.tables import documents, text_lines
 from procurelens.sources.text import read_key_values, write_key_values
 
@@ -33,6 +33,7 @@ WHERE w <> ''
 def frequency_words(lines: DataFrame, col: str = "value", split_pattern: str = SPACE_SPLIT) -> DataFrame:
     """One row per kept word occurrence, lower-cased, with the other columns of its line."""
     others = [c for c in lines.columns if c != col]
+    lines = spread_rows(lines)
     return lines.select(*others, F.explode(frequency_pieces(col, split_pattern)).alias("word")) \
         .withColumn("word", lowercase("word"))
 
@@ -40,7 +41,7 @@ def frequency_words(lines: DataFrame, col: str = "value", split_pattern: str = S
 def count_words(lines: DataFrame, col: str = "value") -> DataFrame:
     """One row per whitespace-separated word occurrence, case kept."""
     others = [c for c in lines.columns if c != col]
-    return lines.select(*others, F.explode(count_pieces(col)).alias("word"))
+    return spread_rows(lines).select(*others, F.explode(count_pieces(col)).alias("word"))
 
 
 def word_totals(words: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

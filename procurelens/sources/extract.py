@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from procurelens import schema as S
 from procurelens.functions import cells as C
+from procurelens.session import spread_rows
 
 # Load rules in ascending name order, each with a description; a record breaking a rule cannot be loaded.
 RULES = {
@@ -50,7 +51,7 @@ def records(csv_lines: DataFrame, keep_line: bool = False) -> DataFrame:
 
     Fields are unquoted and not trimmed; an empty or absent field is NULL; fields after the 18th are dropped.
     """
-    recs = csv_lines.where(is_record_line())
+    recs = spread_rows(csv_lines.where(is_record_line()))
     with_fields = recs.select("file_name", "line_no", "line", C.csv_fields("line").alias("_fields"))
     keep = ["file_name", "line_no"] + (["line"] if keep_line else [])
     cells = [F.size("_fields").cast("int").alias("field_count")]

@@ -29,3 +29,16 @@ def test_group_prefix_sums_with_a_hot_group(spark):
         expected[(g, o)] = running.get(g, 0)
         running[g] = running.get(g, 0) + w
     assert got == expected
+
+
+def test_positional_ids_across_blocks(spark):
+    from procurelens.operators.prefix import positional_ids
+    rows = [("b" if i % 4 else "a", i) for i in range(1, 2000)]
+    df = spark.createDataFrame(rows, "f string, n long").repartition(3)
+    got = positional_ids(df, "f", "n", 11, block_rows=64).orderBy("id").collect()
+    assert [r.id for r in got] == list(range(11, 11 + len(rows)))
+    assert [(r.f, r.n) for r in got] == sorted(rows)
+    per = positional_ids(df, "f", "n", 1, per_group=True, block_rows=64).collect()
+    for f in ("a", "b"):
+        ns = sorted(n for g, n in rows if g == f)
+        assert sorted((r.n, r.id) for r in per if r.f == f) == [(n, i + 1) for i, n in enumerate(ns)]
