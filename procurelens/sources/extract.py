@@ -59,20 +59,39 @@ def records(csv_lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return pinned(with_fields, keep, cells)
 
 
+def _cell_facts(recs: DataFrame) -> DataFrame:
+    """Per cell, the facts the rules need, each computed once: missing, integer-shaped, integer value, money."""
+    facts = []
+    for c in S.INTEGER_COLUMNS:
+        facts.append(C.is_missing(c).alias(f"_miss_{c}"))
+        facts.append(F.col(c).rlike(C.INTEGER_PATTERN).alias(f"_int_{c}"))
+    for c in S.DECIMAL_COLUMNS:
+        facts.append(C.is_money_too_large(c).alias(f"_big_{c}"))
+    return pinned(recs, recs.columns, facts)
+
+
 def rule_checks(recs: DataFrame) -> dict[str, Column]:
-    """For each rule, the condition under which a record breaks it."""
+    """For each rule, the condition under which a record breaks it (over the columns of ``_cell_facts``)."""
+    def bad_integer(c: str) -> Column:
+        return ~F.col(f"_miss_{c}") & ~F.col(f"_int_{c}")
+
+    def out_of_range(c: str) -> Column:
+        value = F.trim(c).try_cast("decimal(38,0)")
+        return F.col(f"_int_{c}") & ~F.col(f"_miss_{c}") & (
+            value.isNull() | (value < F.lit(C.INT_MIN)) | (value > F.lit(C.INT_MAX)))
+
     text_limits = [F.coalesce(F.length(c) > limit, F.lit(False))
                    for c, limit in S.SHORT_TEXT_LIMITS.items() if c != "category_code"]
     checks = {
-        "amount_too_large": C.is_money_too_large("amount") | C.is_money_too_large("quantity"),
-        "bad_integer": _any([C.is_bad_integer(c) for c in S.INTEGER_COLUMNS]),
+        "amount_too_large": F.col("_big_amount") | F.col("_big_quantity"),
+        "bad_integer": _any([bad_integer(c) for c in S.INTEGER_COLUMNS]),
         "category_code_too_long": F.coalesce(F.length("category_code") > S.SHORT_TEXT_LIMITS["category_code"],
                                              F.lit(False)),
-        "int_out_of_range": _any([C.is_int_out_of_range(c) for c in S.INT_COLUMNS]),
-        "missing_cutoff_date": C.is_missing("cutoff_date"),
-        "missing_order_date": C.is_missing("order_date"),
-        "missing_order_no": C.is_missing("order_no"),
-        "missing_supplier_id": C.is_missing("supplier_id"),
+        "int_out_of_range": _any([out_of_range(c) for c in S.INT_COLUMNS]),
+        "missing_cutoff_date": F.col("_miss_cutoff_date"),
+        "missing_order_date": F.col("_miss_order_date"),
+        "missing_order_no": F.col("_miss_order_no"),
+        "missing_supplier_id": F.col("_miss_supplier_id"),
         "text_too_long": _any(text_limits),
         "too_many_fields": F.col("field_count") > len(S.LINE_COLUMNS),
     }
@@ -89,9 +108,10 @@ def _any(conds: list[Column]) -> Column:
 
 def with_reasons(recs: DataFrame) -> DataFrame:
     """Add ``reasons``: the names of the rules the record breaks, each once, in ascending order."""
-    checks = rule_checks(recs)
+    facts = _cell_facts(recs)
+    checks = rule_checks(facts)
     flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])
-    return pinned(recs, recs.columns, [F.array_compact(flags).alias("reasons")])
+    return pinned(facts, recs.columns, [F.array_compact(flags).alias("reasons")])
 
 
 def typed(recs: DataFrame) -> DataFrame:
