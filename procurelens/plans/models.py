@@ -94,10 +94,11 @@ def fit_amount_regression(spark: SparkSession, folder: str) -> DataFrame:
 def classify_lines(spark: SparkSession, lines: DataFrame, predictions_path: str | None = None) -> DataFrame:
     """Fit the item-type tree on about 70% of the model-ready lines and score the rest.
 
+    The model-ready lines are persisted for the passes that read them (label index, fit, scoring, counts).
     Labels are indexed on all model-ready lines before the split. The held-out rows with their predicted item
     type are written to ``predictions_path`` when given. Returns one row of counts and metrics.
     """
-    rows = model_ready_lines(lines)
+    rows = model_ready_lines(lines).persist()
     indexer = M.index_labels(rows, "item_type")
     labelled = indexer.transform(rows).withColumn("is_train", M.split_flag(MODEL_COLUMNS, SEED))
     train, test = labelled.where("is_train"), labelled.where(~F.col("is_train"))
@@ -107,6 +108,7 @@ def classify_lines(spark: SparkSession, lines: DataFrame, predictions_path: str
         scored.select(*MODEL_COLUMNS, "predicted_item_type").write.mode("overwrite").parquet(predictions_path)
     metrics = M.classification_metrics(scored, "label", "prediction").first()
     counts = labelled.agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test")).first()
+    rows.unpersist()
     return spark.createDataFrame(
         [(counts["train"], counts["test"], metrics["accuracy"], metrics["weighted_f1"], metrics["weighted_recall"])],
         "train_rows bigint, test_rows bigint, accuracy double, weighted_f1 double, weighted_recall double")
@@ -120,7 +122,8 @@ def classify_item_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def regress_lines(spark: SparkSession, lines: DataFrame, predictions_path: str | None = None) -> DataFrame:
     """Fit least squares on about 70% of the positive-amount lines and score the rest; one row of results."""
-    rows = positive_amount_rows(lines).withColumn("is_train", M.split_flag(["amount", "quantity", "order_no"], SEED))
+    rows = positive_amount_rows(lines).withColumn("is_train", M.split_flag(["amount", "quantity", "order_no"], SEED)) \
+        .persist()
     train, test = rows.where("is_train"), rows.where(~F.col("is_train"))
     model = M.linear_pipeline(REGRESSION_FEATURES, "amount").fit(train)
     intercept, (coef_quantity, coef_order_no) = M.linear_coefficients(model)
@@ -129,6 +132,7 @@ def regress_lines(spark: SparkSession, lines: DataFrame, predictions_path: str |
         scored.select("amount", "quantity", "order_no", "prediction").write.mode("overwrite").parquet(predictions_path)
     metrics = M.regression_metrics(scored, "amount", "prediction").first()
     counts = rows.agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test")).first()
+    rows.unpersist()
     return spark.createDataFrame(
         [(counts["train"], counts["test"], intercept, coef_quantity, coef_order_no, metrics["rmse"], metrics["r2"],
           metrics["mae"])],

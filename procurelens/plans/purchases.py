@@ -17,6 +17,7 @@ from procurelens.functions.money import exact_mean, exact_sum
 from procurelens.operators import reports as R
 from procurelens.operators.duplicates import distinct_rows, repeated_rows
 from procurelens.operators.pairs import later_order_pair_counts, later_order_pairs
+from procurelens.operators.prefix import group_prefix_sums
 from procurelens.operators.sketches import approx_distinct_by, approx_quantiles_by, lower_median_by
 from procurelens.sources.tables import purchase_lines
 
@@ -472,3 +473,39 @@ def approx_amount_quantiles_by_item_type(spark: SparkSession, folder: str) -> Da
     """Exact count and estimated quartile, median, 90th and 99th percentile of amounts per item type."""
     df = purchase_lines(spark, folder)
     return approx_quantiles_by(df, "item_type", "amount", [0.25, 0.5, 0.9, 0.99], ["q25", "q50", "q90", "q99"])
+
+
+def supplier_spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How concentrated spending is: suppliers by falling total spend, with the cumulative share of all spend.
+
+    Per supplier (non-NULL supplier and amount): rank (1 = largest total, ties by supplier number), total_amount,
+    share of the grand total, and cumulative_share up to and including this supplier. The running total uses
+    range-partitioned prefix sums over the per-supplier table, so no single task orders all suppliers.
+    """
+    df = purchase_lines(spark, folder).where(F.col("supplier_id").isNotNull() & F.col("amount").isNotNull())
+    totals = (df.groupBy("supplier_id")
+              .agg(F.sum(F.col("amount").try_cast("decimal(38,12)")).alias("_exact"))
+              .withColumn("_all", F.lit(1)).withColumn("_neg", -F.col("_exact"))
+              .withColumn("_one", F.lit(1)))
+    placed = group_prefix_sums(totals, ["_all"], ["_neg", "supplier_id"], ["_exact", "_one"])
+    grand = totals.agg(F.sum("_exact")).first()[0]
+    if not grand:
+        return placed.select((F.col("_one_before") + 1).cast("int").alias("rank"), "supplier_id",
+                             F.col("_exact").cast("double").alias("total_amount"),
+                             F.lit(None).cast("double").alias("share"),
+                             F.lit(None).cast("double").alias("cumulative_share"))
+    share = F.col("_exact").cast("double") / F.lit(float(grand))
+    cumulative = (F.col("_exact_before") + F.col("_exact")).cast("double") / F.lit(float(grand))
+    return placed.select((F.col("_one_before") + 1).cast("int").alias("rank"), "supplier_id",
+                         F.col("_exact").cast("double").alias("total_amount"), share.cast("double").alias("share"),
+                         cumulative.cast("double").alias("cumulative_share"))
+
+
+SUPPLIER_SPEND_CONCENTRATION_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY t DESC, supplier_id) AS INTEGER) AS rank, supplier_id, t AS total_amount,
+       t / sum(t) OVER () AS share,
+       sum(t) OVER (ORDER BY t DESC, supplier_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(t) OVER ()
+         AS cumulative_share
+FROM (SELECT supplier_id, sum(amount) AS t FROM purchase_lines
+      WHERE supplier_id IS NOT NULL AND amount IS NOT NULL GROUP BY supplier_id)
+"""

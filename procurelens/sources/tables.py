@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from procurelens import schema as S
 
@@ -39,3 +40,21 @@ def text_lines(spark: SparkSession, folder: str) -> DataFrame:
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The document collection; only the text column is used for word counts."""
     return read_table(spark, folder, "documents")
+
+
+def query_view(spark: SparkSession, df: DataFrame, name: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Register ``df`` as the session view ``name`` and run ``sql`` (which may use named parameters) over it."""
+    df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args) if args else spark.sql(sql)
+
+
+def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path`` as (file_name, line_no, line), line numbers from 1, line breaks dropped.
+
+    Each file is read whole by one task (Spark's text reader does not number lines), so this suits extract files
+    of ordinary size; a trailing line break does not make an extra empty line.
+    """
+    whole = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file_name"), "value")
+    body = F.regexp_replace("value", r"\r?\n$", "")
+    return whole.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")) \
+        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

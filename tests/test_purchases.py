@@ -39,6 +39,7 @@ WITH_SQL = [
     ("daily_running_spend", "DAILY_RUNNING_SPEND_SQL"),
     ("top_suppliers_per_function", "TOP_SUPPLIERS_PER_FUNCTION_SQL"),
     ("amount_outliers_by_expense_code", "AMOUNT_OUTLIERS_BY_EXPENSE_CODE_SQL"),
+    ("supplier_spend_concentration", "SUPPLIER_SPEND_CONCENTRATION_SQL"),
 ]
 
 
