@@ -67,22 +67,25 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_file_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: header check, records, blank lines, records breaking a rule, and the cutoff dates found."""
+    """Per file: header check, records, blank lines, records breaking a rule, and the cutoff dates found.
+
+    One pass parses and checks the records and aggregates them per file (the cutoff set is collected as a set, so
+    it is combined map-side and holds only distinct values); a second, light pass over the raw lines finds the
+    header and the blank lines.
+    """
     lines = csv_lines(spark, folder)
     expected = F.array(*[F.lit(n) for n in S.EXTRACT_HEADER_NAMES])
-    header = X.header_fields(lines).select("file_name", (F.col("header") == expected).alias("header_ok"))
+    header_ok = C.csv_fields(C.strip_bom("line")) == expected
     per_line = lines.groupBy("file_name").agg(
-        F.count_if(X.is_record_line()).alias("records"),
+        F.coalesce(F.max(F.when(F.col("line_no") == 1, header_ok)), F.lit(False)).alias("header_ok"),
         F.count_if((F.col("line_no") > 1) & C.is_blank_line("line")).alias("blank_lines"))
-    recs = checked_records(lines)
-    bad = recs.groupBy("file_name").agg(F.count_if(F.size("reasons") > 0).alias("bad_records"))
-    cutoff = F.trim("cutoff_date")
-    cutoffs = (recs.where(~C.is_missing("cutoff_date")).select("file_name", cutoff.alias("c")).distinct()
-               .groupBy("file_name").agg(F.array_sort(F.collect_list("c")).alias("cutoffs")))
-    return (per_line.join(header, "file_name", "left").join(bad, "file_name", "left")
-            .join(cutoffs, "file_name", "left")
-            .select("file_name", F.coalesce("header_ok", F.lit(False)).alias("header_ok"), "records",
-                    "blank_lines", F.coalesce("bad_records", F.lit(0)).alias("bad_records"),
+    cutoff = F.when(~C.is_missing("cutoff_date"), F.trim("cutoff_date"))
+    per_record = checked_records(lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.size("reasons") > 0).alias("bad_records"),
+        F.array_sort(F.collect_set(cutoff)).alias("cutoffs"))
+    return (per_line.join(per_record, "file_name", "left")
+            .select("file_name", "header_ok", F.coalesce("records", F.lit(0)).alias("records"), "blank_lines",
+                    F.coalesce("bad_records", F.lit(0)).alias("bad_records"),
                     F.coalesce("cutoffs", F.array().cast("array<string>")).alias("cutoffs")))
 
 
