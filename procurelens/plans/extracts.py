@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from procurelens import schema as S
 from procurelens.functions import cells as C
 from procurelens.operators.prefix import group_prefix_sums, positional_ids
-from procurelens.session import new_run_dir
+from procurelens.session import job_dir
 from procurelens.sources import extract as X
 from procurelens.sources.tables import csv_lines, loaded_lines
 
@@ -60,8 +60,8 @@ def split_bad_records(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that break a load rule, as written to a quarantine table under the work folder."""
-    path = f"{new_run_dir(spark, 'quarantine')}/bad_records"
+    """The records that break a load rule, as written to the quarantine table under the work folder."""
+    path = f"{job_dir(spark, 'quarantine')}/bad_records"
     split_bad_records(csv_lines(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -124,7 +124,7 @@ def write_normalized_files(lines: DataFrame, output: str) -> DataFrame:
 
 def normalize_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite every extract file with snake_case headers under the work folder; return the header mapping."""
-    output = f"{new_run_dir(spark, 'normalized_extracts')}/files"
+    output = f"{job_dir(spark, 'normalized_extracts')}/files"
     write_normalized_files(csv_lines(spark, folder), output)
     return header_mapping(csv_lines(spark, folder))
 

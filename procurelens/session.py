@@ -57,6 +57,11 @@ def work_root(spark: SparkSession) -> str:
     return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/procurelens_work"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder where a job keeps the output that each run replaces."""
+    return f"{work_root(spark)}/{job}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run used, for one run of one job."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
