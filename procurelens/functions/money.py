@@ -1,8 +1,10 @@
 """Sums of money held as doubles.
 
 A sum of doubles depends on the order in which partitions are added, so the same query can return different last
-digits on different clusters. Amounts are sums of short decimals, so they are added as decimals and the exact total
-is turned back into a double. A group holding NaN or an infinity falls back to the double sum, which carries them.
+digits on different clusters. Amounts are whole cents almost always: such a value is added as a 64-bit count of
+cents, which is exact, cheap and order-independent. The rare value that is not a whole number of cents is added
+as a decimal (exact to 12 places, much slower per value). NaN and infinities are added as doubles, so they carry
+through to the total as they would in a plain sum.
 """
 
 from __future__ import annotations
@@ -17,11 +19,31 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c: str | Column) -> Column:
-    """Aggregate: the sum of the non-null values, exact to 12 decimal places; null when there are none."""
+def money_parts(c: str | Column) -> tuple[Column, Column, Column]:
+    """Aggregates: (whole cents as bigint, other finite values as decimal, NaN and infinities as double).
+
+    Each part is null when no value falls in it. Parts of several groups can be added up again (a running
+    total over days, say) before they are combined with ``combine_parts``.
+    """
     c = _col(c)
-    not_finite = F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
-    return F.when(F.bool_or(not_finite), F.sum(c)).otherwise(F.sum(c.try_cast(EXACT)).cast("double"))
+    finite = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+    scaled = F.rint(c * 100)
+    whole_cents = finite & (scaled / 100 == c) & (F.abs(scaled) < F.lit(2.0 ** 53))
+    return (F.sum(F.when(whole_cents, scaled.cast("bigint"))),
+            F.sum(F.when(finite & ~whole_cents, c.try_cast(EXACT))),
+            F.sum(F.when(~finite, c)))
+
+
+def combine_parts(cents: Column, rest: Column, not_finite: Column) -> Column:
+    """The double total of the three parts; null when all three are null."""
+    total = (F.coalesce(cents.cast("double") / 100, F.lit(0.0)) + F.coalesce(rest.cast("double"), F.lit(0.0))
+             + F.coalesce(not_finite, F.lit(0.0)))
+    return F.when(cents.isNull() & rest.isNull() & not_finite.isNull(), F.lit(None).cast("double")).otherwise(total)
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Aggregate: the sum of the non-null values, partition-independent; null when there are none."""
+    return combine_parts(*money_parts(c))
 
 
 def exact_mean(c: str | Column) -> Column:

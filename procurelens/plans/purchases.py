@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelens import schema as S
-from procurelens.functions.money import exact_mean, exact_sum
+from procurelens.functions.money import combine_parts, exact_mean, exact_sum, money_parts
 from procurelens.operators import reports as R
 from procurelens.operators.duplicates import distinct_rows, repeated_rows
 from procurelens.operators.pairs import later_order_pair_counts, later_order_pairs
@@ -402,12 +402,14 @@ def daily_running_spend(spark: SparkSession, folder: str) -> DataFrame:
     single ordered window whatever the size of the line table.
     """
     df = purchase_lines(spark, folder).where(F.col("order_date").isNotNull() & F.col("amount").isNotNull())
+    cents, rest, odd = money_parts("amount")
     days = df.groupBy(F.col("order_date").cast("date").alias("order_date")).agg(
-        F.count(F.lit(1)).alias("day_lines"), F.sum(F.col("amount").try_cast("decimal(38,12)")).alias("_exact"),
-        exact_sum("amount").alias("day_amount"))
+        F.count(F.lit(1)).alias("day_lines"), cents.alias("_cents"), rest.alias("_rest"), odd.alias("_odd"))
     running = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
-    return (days.select("order_date", "day_lines", "day_amount",
-                        F.sum("_exact").over(running).cast("double").alias("running_amount"))
+    return (days.select("order_date", "day_lines",
+                        combine_parts(F.col("_cents"), F.col("_rest"), F.col("_odd")).alias("day_amount"),
+                        combine_parts(F.sum("_cents").over(running), F.sum("_rest").over(running),
+                                      F.sum("_odd").over(running)).alias("running_amount"))
             .orderBy("order_date"))
 
 
@@ -484,7 +486,7 @@ def supplier_spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = purchase_lines(spark, folder).where(F.col("supplier_id").isNotNull() & F.col("amount").isNotNull())
     totals = (df.groupBy("supplier_id")
-              .agg(F.sum(F.col("amount").try_cast("decimal(38,12)")).alias("_exact"))
+              .agg(exact_sum("amount").cast("decimal(38,12)").alias("_exact"))
               .withColumn("_all", F.lit(1)).withColumn("_neg", -F.col("_exact"))
               .withColumn("_one", F.lit(1)))
     placed = group_prefix_sums(totals, ["_all"], ["_neg", "supplier_id"], ["_exact", "_one"])
