@@ -1,7 +1,7 @@
 """Model jobs: predict goods or services with a decision tree, and amounts with least squares.
 
 Input rows come from the line table; the fits and predictions run on MLlib, whose training aggregates histograms
-(tree) or the Gram matrix (least squares) per partition, so only model-sized data reaches the driver.
+(tree) or the Gram matrix (least squares) per partition, so only model-sized data reaches the Spark driver.
 """
 
 from __future__ import annotations

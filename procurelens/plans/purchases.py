@@ -511,3 +511,33 @@ SELECT CAST(row_number() OVER (ORDER BY t DESC, supplier_id) AS INTEGER) AS rank
 FROM (SELECT supplier_id, sum(amount) AS t FROM purchase_lines
       WHERE supplier_id IS NOT NULL AND amount IS NOT NULL GROUP BY supplier_id)
 """
+
+
+def split_order_suspects(spark: SparkSession, folder: str, threshold: float = 10000.0,
+                         near: float = 0.9) -> DataFrame:
+    """Supplier-days with two or more orders just under a purchase threshold that together reach it.
+
+    A common check on public buying: one purchase split into several orders, each kept below the amount that
+    would need a tender. Orders are (order number, item type) roll-ups with a supplier and a date; an order is near
+    the threshold when its total lies in [near * threshold, threshold). Output per (supplier_id, order_date):
+    orders (near-threshold orders that day) and combined_amount, kept when there are at least two and together
+    they reach the threshold.
+    """
+    df = purchase_lines(spark, folder).where(_order_key_present())
+    orders = df.groupBy("order_no", "item_type").agg(
+        F.min("supplier_id").alias("supplier_id"), F.min("order_date").cast("date").alias("order_date"),
+        exact_sum("amount").alias("total"))
+    near_orders = orders.where(F.col("supplier_id").isNotNull() & F.col("order_date").isNotNull()
+                               & (F.col("total") >= near * threshold) & (F.col("total") < threshold))
+    days = near_orders.groupBy("supplier_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total").alias("combined_amount"))
+    return days.where((F.col("orders") >= 2) & (F.col("combined_amount") >= threshold))
+
+
+SPLIT_ORDER_SUSPECTS_SQL = """
+SELECT supplier_id, order_date, count(*) AS orders, sum(total) AS combined_amount FROM (
+  SELECT min(supplier_id) AS supplier_id, CAST(min(order_date) AS DATE) AS order_date, sum(amount) AS total
+  FROM purchase_lines WHERE order_no IS NOT NULL AND item_type IS NOT NULL GROUP BY order_no, item_type)
+WHERE supplier_id IS NOT NULL AND order_date IS NOT NULL AND total >= 9000 AND total < 10000
+GROUP BY supplier_id, order_date HAVING count(*) >= 2 AND sum(total) >= 10000
+"""

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folders, and an engine for reference SQL."""
+"""Shared fixtures: one local Spark session, the test-data folders and a scratch folder."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports over the line table: reference SQL at scale, hand-built edge rows, and plan shape."""
+"""Reports over the line table: SQL statements at scale, hand-built edge rows, and plan shape."""
 
 from __future__ import annotations
 
@@ -40,6 +40,7 @@ WITH_SQL = [
     ("top_suppliers_per_function", "TOP_SUPPLIERS_PER_FUNCTION_SQL"),
     ("amount_outliers_by_expense_code", "AMOUNT_OUTLIERS_BY_EXPENSE_CODE_SQL"),
     ("supplier_spend_concentration", "SUPPLIER_SPEND_CONCENTRATION_SQL"),
+    ("split_order_suspects", "SPLIT_ORDER_SUSPECTS_SQL"),
 ]
 
 

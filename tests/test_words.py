@@ -1,4 +1,4 @@
-"""Word counts: reference SQL at scale, the tokenizer edge rows, written output, and sketch accuracy."""
+"""Word counts: SQL statements at scale, the tokenizer edge rows, written output, and sketch accuracy."""
 
 from __future__ import annotations
 
