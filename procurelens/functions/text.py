@@ -33,12 +33,12 @@ def is_blank_text(c: str | Column) -> Column:
     return ~has_visible_char(c)
 
 
-def frequency_pieces(c: str | Column, split_pattern: str = SPACE_SPLIT) -> Column:
+def tokenize_spaces(c: str | Column, split_pattern: str = SPACE_SPLIT) -> Column:
     """array<string>: the kept pieces of a line, not yet lower-cased."""
     return F.filter(F.split(_col(c), split_pattern), lambda w: w.rlike(NON_WHITE_PATTERN))
 
 
-def count_pieces(c: str | Column) -> Column:
+def tokenize_whitespace(c: str | Column) -> Column:
     """array<string>: the whitespace-separated pieces of a line, case kept, empty ones dropped."""
     return F.filter(F.split(_col(c), WHITESPACE_RUN_SPLIT), lambda w: w != "")
 

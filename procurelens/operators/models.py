@@ -49,21 +49,47 @@ def split_flag(cols: Sequence[str], seed: int = 123, train_share: float = 0.7) -
     return bucket < F.lit(int(round(train_share * SPLIT_BUCKETS)))
 
 
+def split_train_test(df: DataFrame, cols: Sequence[str], seed: int = 123,
+                     train_share: float = 0.7) -> tuple[DataFrame, DataFrame]:
+    """Disjoint training and test rows that together are all of ``df`` (see ``split_flag``)."""
+    flag = split_flag(cols, seed, train_share)
+    return df.where(flag), df.where(~flag)
+
+
+def assemble_features(cols: Sequence[str], out: str = "features") -> VectorAssembler:
+    """Pack numeric columns, in order and unscaled, into one vector column; a NULL is an error when applied."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out)
+
+
 def tree_pipeline(features: Sequence[str], label: str = "label", seed: int = 123, max_depth: int = 5,
-                  max_bins: int = 32) -> Pipeline:
-    """Assemble unscaled features and fit one Gini decision tree."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+                  max_bins: int = 32, indexer: StringIndexerModel | None = None) -> Pipeline:
+    """[label index,] assemble unscaled features, one Gini decision tree."""
     tree = DecisionTreeClassifier(labelCol=label, featuresCol="features", impurity="gini", maxDepth=max_depth,
                                   maxBins=max_bins, seed=seed)
-    return Pipeline(stages=[assembler, tree])
+    return Pipeline(stages=([indexer] if indexer else []) + [assemble_features(features), tree])
 
 
 def linear_pipeline(features: Sequence[str], label: str) -> Pipeline:
     """Ordinary least squares with an intercept, no regularisation, solved through the normal equations."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     lr = LinearRegression(labelCol=label, featuresCol="features", maxIter=10, regParam=0.0, elasticNetParam=0.0,
                           fitIntercept=True, solver="normal")
-    return Pipeline(stages=[assembler, lr])
+    return Pipeline(stages=[assemble_features(features), lr])
+
+
+def fit_decision_tree(train: DataFrame, features: Sequence[str], indexer: StringIndexerModel, seed: int = 123,
+                      max_depth: int = 5, max_bins: int = 32) -> PipelineModel:
+    """Fit the index, assemble, tree pipeline on ``train``; the indexer was fitted beforehand on all rows."""
+    return tree_pipeline(features, indexer.getOutputCol(), seed, max_depth, max_bins, indexer).fit(train)
+
+
+def fit_linear_regression(train: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
+    """Fit the assemble, least-squares pipeline on ``train``."""
+    return linear_pipeline(features, label).fit(train)
+
+
+def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Apply a fitted pipeline: adds ``features`` and ``prediction`` (and the classifier's label and scores)."""
+    return model.transform(rows)
 
 
 def linear_coefficients(model: PipelineModel) -> tuple[float, list[float]]:

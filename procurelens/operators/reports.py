@@ -102,6 +102,15 @@ def top_k(df: DataFrame, col: str, k: int, cols: Sequence[str] | None = None) ->
     return picked.orderBy(F.col(col).desc()).limit(k)
 
 
+def top_k_multi(df: DataFrame, order: Sequence[Column], k: int, cols: Sequence[str] | None = None,
+                where: Column | None = None) -> DataFrame:
+    """The first ``k`` rows in the order of several sort keys, after an optional filter, with chosen columns."""
+    picked = df.where(where) if where is not None else df
+    if cols:
+        picked = picked.select(*cols)
+    return picked.orderBy(*order).limit(k)
+
+
 def first_rows(df: DataFrame, n: int) -> DataFrame:
     """Any ``n`` rows, in no stated order."""
     return df.limit(n)

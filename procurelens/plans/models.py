@@ -100,10 +100,10 @@ def classify_lines(spark: SparkSession, lines: DataFrame, predictions_path: str
     """
     rows = model_ready_lines(lines).persist()
     indexer = M.index_labels(rows, "item_type")
-    labelled = indexer.transform(rows).withColumn("is_train", M.split_flag(MODEL_COLUMNS, SEED))
-    train, test = labelled.where("is_train"), labelled.where(~F.col("is_train"))
-    model = M.tree_pipeline(CLASS_FEATURES, seed=SEED).fit(train)
-    scored = M.predicted_labels(indexer, model.transform(test), "predicted_item_type")
+    labelled = rows.withColumn("is_train", M.split_flag(MODEL_COLUMNS, SEED))
+    train, test = M.split_train_test(rows, MODEL_COLUMNS, SEED)
+    model = M.fit_decision_tree(train, CLASS_FEATURES, indexer, seed=SEED)
+    scored = M.predicted_labels(indexer, M.score_rows(model, test), "predicted_item_type")
     if predictions_path:
         scored.select(*MODEL_COLUMNS, "predicted_item_type").write.mode("overwrite").parquet(predictions_path)
     metrics = M.classification_metrics(scored, "label", "prediction").first()
@@ -125,9 +125,9 @@ def regress_lines(spark: SparkSession, lines: DataFrame, predictions_path: str |
     rows = positive_amount_rows(lines).withColumn("is_train", M.split_flag(["amount", "quantity", "order_no"], SEED)) \
         .persist()
     train, test = rows.where("is_train"), rows.where(~F.col("is_train"))
-    model = M.linear_pipeline(REGRESSION_FEATURES, "amount").fit(train)
+    model = M.fit_linear_regression(train, REGRESSION_FEATURES, "amount")
     intercept, (coef_quantity, coef_order_no) = M.linear_coefficients(model)
-    scored = model.transform(test)
+    scored = M.score_rows(model, test)
     if predictions_path:
         scored.select("amount", "quantity", "order_no", "prediction").write.mode("overwrite").parquet(predictions_path)
     metrics = M.regression_metrics(scored, "amount", "prediction").first()
@@ -162,7 +162,7 @@ def flag_item_type_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     lines = purchase_lines(spark, folder)
     rows = model_ready_lines(lines)
     indexer = M.index_labels(rows, "item_type")
-    model = M.tree_pipeline(CLASS_FEATURES, seed=SEED).fit(indexer.transform(rows))
+    model = M.fit_decision_tree(rows, CLASS_FEATURES, indexer, seed=SEED)
     ready = lines.where(F.col("amount").isNotNull() & F.col("order_no").isNotNull() & F.col("quantity").isNotNull()
                         & F.col("item_type").isNotNull() & ~F.isnan("amount") & ~F.isnan("quantity"))
     scored = M.predicted_labels(indexer, model.transform(ready), "predicted_item_type")

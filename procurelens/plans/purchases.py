@@ -141,11 +141,10 @@ GROUP BY item_type ORDER BY total DESC
 
 def top20_above_10000(spark: SparkSession, folder: str) -> DataFrame:
     """First 20 lines above 10,000 by amount descending then order number ascending (NULL first)."""
-    df = R.filter_above(purchase_lines(spark, folder), "amount", 10000)
-    return (df.select("supplier_id", "order_no", "amount", "item_type")
-            .orderBy(F.col("amount").desc(), F.col("order_no").asc_nulls_first(),
-                     F.col("supplier_id").asc_nulls_first(), F.col("item_type").asc_nulls_first())
-            .limit(20))
+    order = [F.col("amount").desc(), F.col("order_no").asc_nulls_first(), F.col("supplier_id").asc_nulls_first(),
+             F.col("item_type").asc_nulls_first()]
+    return R.top_k_multi(purchase_lines(spark, folder), order, 20, ["supplier_id", "order_no", "amount", "item_type"],
+                         where=F.col("amount") > 10000)
 
 
 TOP20_ABOVE_10000_SQL = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.functions.text import (DOCUMENT_SPACE_SPLIT, SPACE_SPLIT, count_pieces, frequency_pieces,
+from procurelens.functions.text import (DOCUMENT_SPACE_SPLIT, SPACE_SPLIT, tokenize_whitespace, tokenize_spaces,
                                         is_blank_text, lowercase)
 from procurelens.operators import reports as R
 from procurelens.operators.sketches import heavy_hitters
@@ -34,14 +34,14 @@ def frequency_words(lines: DataFrame, col: str = "value", split_pattern: str = S
     """One row per kept word occurrence, lower-cased, with the other columns of its line."""
     others = [c for c in lines.columns if c != col]
     lines = spread_rows(lines)
-    return lines.select(*others, F.explode(frequency_pieces(col, split_pattern)).alias("word")) \
+    return lines.select(*others, F.explode(tokenize_spaces(col, split_pattern)).alias("word")) \
         .withColumn("word", lowercase("word"))
 
 
 def count_words(lines: DataFrame, col: str = "value") -> DataFrame:
     """One row per whitespace-separated word occurrence, case kept."""
     others = [c for c in lines.columns if c != col]
-    return spread_rows(lines).select(*others, F.explode(count_pieces(col)).alias("word"))
+    return spread_rows(lines).select(*others, F.explode(tokenize_whitespace(col)).alias("word"))
 
 
 def word_totals(words: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -143,7 +143,7 @@ def line_stats_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_blank_text("value")).alias("blank_lines"),
-        F.sum(F.size(count_pieces("value"))).cast("bigint").alias("tokens"),
+        F.sum(F.size(tokenize_whitespace("value"))).cast("bigint").alias("tokens"),
         F.max(F.length("value")).cast("int").alias("max_line_chars"))
 
 

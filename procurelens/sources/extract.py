@@ -130,6 +130,14 @@ def typed(recs: DataFrame) -> DataFrame:
     return recs.select(*keep, *out)
 
 
+def conform_schema(recs: DataFrame) -> DataFrame:
+    """Records typed for the load target, each with ``reasons``: the load rules it breaks (empty when none).
+
+    Rows with reasons must not be written; ``plans.loading`` rejects their whole file.
+    """
+    return typed(with_reasons(recs))
+
+
 def header_fields(csv_lines: DataFrame) -> DataFrame:
     """file_name and the header names of each file (line 1, byte-order mark dropped)."""
     return csv_lines.where(F.col("line_no") == 1).select(

@@ -72,7 +72,7 @@ line_text = st.text(alphabet=st.sampled_from(list("aB É\t\n\r\x0c\x1c  x."))
 def test_tokenizers_match_python(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = {r.i: (list(r.freq), list(r.cnt)) for r in df.select(
-        "i", F.transform(T.frequency_pieces("v"), T.lowercase).alias("freq"), T.count_pieces("v").alias("cnt")
+        "i", F.transform(T.tokenize_spaces("v"), T.lowercase).alias("freq"), T.tokenize_whitespace("v").alias("cnt")
     ).collect()}
     for i, v in enumerate(values):
         freq = [w.lower() for w in v.split(" ") if w.strip() != ""]

@@ -51,7 +51,7 @@ def test_parallel_database_copy(spark, scratch_dir):
 
 def test_extract_files_from_disk_and_header_rewrite(spark, scratch_dir):
     """A made-up extract file on disk: lines are numbered, and the CSV header rewrite keeps every cell."""
-    from procurelens.plans.storage import normalize_csv_file
+    from procurelens.plans.storage import normalize_csv
     from procurelens.sources.tables import lines_of_files
     header = ",".join(S.EXTRACT_HEADER_NAMES)
     body = ['20240331,20100000001,20240105,1,B01,"A, B",10.5,1,F,231001,G,1,B,Q,FN,1,2,3',
@@ -63,8 +63,8 @@ def test_extract_files_from_disk_and_header_rewrite(spark, scratch_dir):
         fh.write("\n".join([header, *body]) + "\n")
     lines = lines_of_files(spark, src).orderBy("line_no").collect()
     assert [(r.line_no, r.line) for r in lines] == [(1, header), (2, body[0]), (3, body[1])]
-    out = normalize_csv_file(spark, src, f"{scratch_dir}/out")
+    out = normalize_csv(spark, src, f"{scratch_dir}/out")
     assert out.columns[:3] == ["fecha_corte", "numero_ruc", "fecha_orden"]
-    back = normalize_csv_file(spark, f"{scratch_dir}/out", f"{scratch_dir}/out2")
+    back = normalize_csv(spark, f"{scratch_dir}/out", f"{scratch_dir}/out2")
     rows = sorted(tuple(r) for r in back.collect())
     assert rows[0][5] == "A, B" and rows[1][5] == " padded " and rows[1][6] == "1,000.50"
