@@ -144,7 +144,9 @@ def identical_files(lines: DataFrame) -> DataFrame:
     members = prints.join(groups.where(F.col("_files") >= 2), ["lines", "_h1", "_h2"]) \
         .select("file_name", "same_as", "lines")
     mine = lines.join(members.select("file_name", "same_as"), "file_name")
-    theirs = lines.select(F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("_rep_line"))
+    representatives = members.select(F.col("same_as").alias("file_name")).distinct()
+    theirs = (lines.join(representatives, "file_name", "left_semi")
+              .select(F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("_rep_line")))
     matched = (mine.join(theirs, ["same_as", "line_no"], "left")
                .groupBy("file_name").agg(F.count_if(F.col("line") == F.col("_rep_line")).alias("_same")))
     return members.join(matched, "file_name").where(F.col("_same") == F.col("lines")).select(
