@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from procurelens import schema as S
 from procurelens.functions import cells as C
 from procurelens.operators.prefix import group_prefix_sums, positional_ids
-from procurelens.session import job_dir
+from procurelens.session import new_run_dir
 from procurelens.sources import extract as X
 from procurelens.sources.tables import csv_lines, loaded_lines
 
@@ -51,17 +51,17 @@ def validate_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_bad_records(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write the records breaking a rule (with their raw line and reasons) to ``quarantine_path``, replacing it;
+    """Write the records breaking a rule (with their raw line and reasons) to the new folder ``quarantine_path``;
     return the records that break none, ready for the load."""
     recs = checked_records(lines, keep_line=True)
     bad = recs.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons")
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.parquet(quarantine_path)
     return recs.where(F.size("reasons") == 0).drop("line", "reasons")
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that break a load rule, as written to the quarantine table under the work folder."""
-    path = f"{job_dir(spark, 'quarantine')}/bad_records"
+    """The records that break a load rule, as written to a quarantine table under the work folder."""
+    path = f"{new_run_dir(spark, 'quarantine')}/bad_records"
     split_bad_records(csv_lines(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -105,8 +105,8 @@ def header_mapping(lines: DataFrame) -> DataFrame:
 def write_normalized_files(lines: DataFrame, output: str) -> DataFrame:
     """Write every file back as CSV with a snake_case header line and its other lines unchanged.
 
-    Output is one folder per file (``file_name=...``), replacing only the files written; within a folder the
-    part files come in line order, so a large file is written by many tasks.
+    Output is a new folder with one subfolder per file (``file_name=...``); within a subfolder the part files come
+    in line order, so a large file is written by many tasks.
     """
     mapping = header_mapping(lines)
     new_header = (mapping.groupBy("file_name")
@@ -118,13 +118,13 @@ def write_normalized_files(lines: DataFrame, output: str) -> DataFrame:
         F.when(F.col("line_no") == 1, F.col("new_line")).otherwise(F.col("line")).alias("value"))
     (body.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
      .select("file_name", "value")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").text(output))
+     .write.partitionBy("file_name").text(output))
     return mapping
 
 
 def normalize_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite every extract file with snake_case headers under the work folder; return the header mapping."""
-    output = f"{job_dir(spark, 'normalized_extracts')}/files"
+    output = f"{new_run_dir(spark, 'normalized_extracts')}/files"
     write_normalized_files(csv_lines(spark, folder), output)
     return header_mapping(csv_lines(spark, folder))
 

@@ -105,7 +105,7 @@ def classify_lines(spark: SparkSession, lines: DataFrame, predictions_path: str
     model = M.fit_decision_tree(train, CLASS_FEATURES, indexer, seed=SEED)
     scored = M.predicted_labels(indexer, M.score_rows(model, test), "predicted_item_type")
     if predictions_path:
-        scored.select(*MODEL_COLUMNS, "predicted_item_type").write.mode("overwrite").parquet(predictions_path)
+        scored.select(*MODEL_COLUMNS, "predicted_item_type").write.parquet(predictions_path)
     metrics = M.classification_metrics(scored, "label", "prediction").first()
     counts = labelled.agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test")).first()
     rows.unpersist()
@@ -129,7 +129,7 @@ def regress_lines(spark: SparkSession, lines: DataFrame, predictions_path: str |
     intercept, (coef_quantity, coef_order_no) = M.linear_coefficients(model)
     scored = M.score_rows(model, test)
     if predictions_path:
-        scored.select("amount", "quantity", "order_no", "prediction").write.mode("overwrite").parquet(predictions_path)
+        scored.select("amount", "quantity", "order_no", "prediction").write.parquet(predictions_path)
     metrics = M.regression_metrics(scored, "amount", "prediction").first()
     counts = rows.agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test")).first()
     rows.unpersist()

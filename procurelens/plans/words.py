@@ -14,7 +14,7 @@ from procurelens.functions.text import (DOCUMENT_SPACE_SPLIT, SPACE_SPLIT, token
                                         is_blank_text, lowercase)
 from procurelens.operators import reports as R
 from procurelens.operators.sketches import heavy_hitters
-from procurelens.session import spread_rows, work_root
+from procurelens.session import new_run_dir, spread_rows
 from procurelens.sources.tables import documents, text_lines
 from procurelens.sources.text import read_key_values, write_key_values
 
@@ -63,14 +63,14 @@ def case_sensitive_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_counts_to(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Write ``word<TAB>n`` lines in byte order of word to ``output`` (replacing it), and return them."""
+    """Write ``word<TAB>n`` lines in byte order of word to the new folder ``output``, and return them."""
     write_key_values(case_sensitive_counts(spark, folder), "word", "n", output)
     return read_key_values(spark, output, "word", "n").orderBy("word")
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Case-sensitive word counts in word order, written as a tab-separated text folder under the work folder."""
-    return word_counts_to(spark, folder, f"{work_root(spark)}/word_counts/output")
+    return word_counts_to(spark, folder, f"{new_run_dir(spark, 'word_counts')}/output")
 
 
 WORD_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({COUNT_WORDS_SQL}) GROUP BY word ORDER BY word"
@@ -179,7 +179,7 @@ def document_word_counts_to(spark: SparkSession, folder: str, output: str) -> Da
 
 def document_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Case-sensitive document word counts in word order, written under the work folder."""
-    return document_word_counts_to(spark, folder, f"{work_root(spark)}/document_word_counts/output")
+    return document_word_counts_to(spark, folder, f"{new_run_dir(spark, 'document_word_counts')}/output")
 
 
 DOCUMENT_WORD_COUNTS_SQL = """

@@ -3,6 +3,9 @@
 Jobs that must write (tables, checkpoints, stream progress) put their files under one shared folder. On a cluster
 that folder is the one named by ``spark.checkpoint.dir``; ``spark.procurelens.work.dir`` overrides it. When neither
 is set, the warehouse folder of the session is used, which on a cluster is shared storage as well.
+
+Nothing in the library deletes or overwrites data it did not create in the same run: every job writes into a
+folder that did not exist before (``new_run_dir``), and writers that take a path fail when it already exists.
 """
 
 from __future__ import annotations
@@ -28,7 +31,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -57,11 +59,6 @@ def work_root(spark: SparkSession) -> str:
     return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/procurelens_work"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """The folder where a job keeps the output that each run replaces."""
-    return f"{work_root(spark)}/{job}"
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run used, for one run of one job."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"

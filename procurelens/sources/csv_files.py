@@ -33,8 +33,8 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of CSV part files with a header line, replacing earlier output."""
-    (df.write.mode("overwrite").options(**_COMMON)
+    """Write ``df`` as a new folder of CSV part files with a header line (the folder must not exist yet)."""
+    (df.write.options(**_COMMON)
      .option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false").option("escapeQuotes", "true")
      .csv(path))
 

@@ -12,14 +12,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_key_values(df: DataFrame, key: str, value: str, path: str) -> None:
-    """Write ``key<TAB>value`` lines sorted by key (UTF-8 byte order), replacing earlier output.
+    """Write ``key<TAB>value`` lines sorted by key (UTF-8 byte order) into a new folder ``path``.
 
     The sort is a range shuffle; part files come out in key order, so concatenating them in name order gives the
     sorted file, with no single task holding the whole output.
     """
     lines = df.orderBy(F.col(key).asc()).select(F.concat_ws("\t", F.col(key), F.col(value).cast("string"))
                                                 .alias("value"))
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)
 
 
 def read_key_values(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:

@@ -1,21 +1,23 @@
 """Spend per order date, kept up to date while order lines arrive as Parquet files.
 
-The stream reads new files of a folder, keeps per-day line counts and exact amount sums in Spark's state store,
-and after each micro-batch replaces the results table with the current totals (one row per day, so the table
-stays small). Progress and state live in the checkpoint folder: a restarted query resumes after the last committed
-batch, and a batch that was cut short is replayed and rewrites the same results, so no line is lost or counted
-twice. Late lines, with old order dates, simply update their day.
+The stream reads new files of a folder and keeps per-day line counts and exact amount sums in Spark's state store;
+each micro-batch appends the days it changed to the results folder (see ``streaming.batches``), and
+``read_daily_spend`` gives the current totals. Progress and state live in the checkpoint folder: a restarted query
+resumes after the last committed batch, and a batch that was cut short is replayed into a folder of its own, so no
+line is lost or counted twice. Late lines, with old order dates, simply update their day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from procurelens import schema as S
 from procurelens.functions.money import exact_sum
 from procurelens.session import new_run_dir
+from procurelens.streaming.batches import append_batch, latest_per_key, read_batches
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
@@ -36,9 +38,9 @@ def start_daily_spend(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     totals = daily_totals(reader.parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(results_path)
+        append_batch(batch, results_path, batch_id)
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (totals.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -49,7 +51,16 @@ def stream_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_daily_spend")
     query = start_daily_spend(spark, folder, f"{run}/checkpoint", f"{run}/results", "purchase_lines.parquet")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/results")
+    return read_daily_spend(spark, f"{run}/results")
+
+
+RESULT_SCHEMA = T.StructType([T.StructField("order_date", T.DateType()), T.StructField("day_lines", T.LongType()),
+                              T.StructField("day_amount", T.DoubleType())])
+
+
+def read_daily_spend(spark: SparkSession, results_path: str) -> DataFrame:
+    """The current per-day totals of a daily-spend stream."""
+    return latest_per_key(read_batches(spark, results_path, RESULT_SCHEMA), ["order_date"])
 
 
 STREAM_DAILY_SPEND_SQL = """

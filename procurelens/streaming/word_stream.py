@@ -1,19 +1,22 @@
 """Lower-cased word counts kept up to date while text lines arrive as Parquet files.
 
-Words are those of the frequency count (``functions.text``). Counts live in the state store; after each batch the
-current counts replace the results table. The checkpoint folder keeps the files already read, the counts and the
+Words are those of the frequency count (``functions.text``). Counts live in the state store; each batch appends the
+counts it changed to the results folder (see ``streaming.batches``), so the output grows with the changes, not
+with the vocabulary times the batches. The checkpoint folder keeps the files already read, the counts and the
 committed batches, so a restart neither loses nor double-counts a line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from procurelens import schema as S
 from procurelens.plans.words import FREQUENCY_WORDS_SQL, frequency_words
 from procurelens.session import new_run_dir
+from procurelens.streaming.batches import append_batch, latest_per_key, read_batches
 
 
 def start_word_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, results_path: str,
@@ -28,9 +31,9 @@ def start_word_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str,
         .agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(results_path)
+        append_batch(batch, results_path, batch_id)
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -41,7 +44,15 @@ def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_word_counts")
     query = start_word_counts(spark, folder, f"{run}/checkpoint", f"{run}/results", "text_lines.parquet")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/results")
+    return read_word_counts(spark, f"{run}/results")
+
+
+RESULT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+
+
+def read_word_counts(spark: SparkSession, results_path: str) -> DataFrame:
+    """The current counts of a word-count stream."""
+    return latest_per_key(read_batches(spark, results_path, RESULT_SCHEMA), ["word"])
 
 
 STREAM_WORD_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({FREQUENCY_WORDS_SQL}) GROUP BY word"

@@ -26,7 +26,7 @@ def test_daily_spend_survives_restart(spark, sf001, scratch_dir):
     _arrive(lines.where("order_no % 3 <> 0 OR order_no IS NULL"), src, "part_b")
     _drain(daily_spend.start_daily_spend(spark, src, ck, out, files_per_batch=1))
     _drain(daily_spend.start_daily_spend(spark, src, ck, out, files_per_batch=1))
-    got = spark.read.parquet(out).collect()
+    got = daily_spend.read_daily_spend(spark, out).collect()
     assert same_rows(got, sql_rows(sf001, daily_spend.STREAM_DAILY_SPEND_SQL))
 
 
@@ -37,7 +37,7 @@ def test_word_counts_survive_restart(spark, sf001, scratch_dir):
     for i, name in enumerate(names):
         _arrive(lines.where(F.col("file_name") == name), src, f"f{i}")
         _drain(word_stream.start_word_counts(spark, src, ck, out, files_per_batch=1))
-    got = spark.read.parquet(out).collect()
+    got = word_stream.read_word_counts(spark, out).collect()
     assert same_rows(got, sql_rows(sf001, W.WORD_FREQUENCIES_SQL))
 
 
@@ -52,4 +52,4 @@ def test_extract_stream_equals_batch_load(spark, sf001, scratch_dir):
     streamed = extract_stream.read_stream_target(spark, target).drop("created_at")
     batch = L.load_extract(spark, sf001).drop("created_at")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    assert spark.read.parquet(f"{scratch_dir}/rej").count() == 1
+    assert extract_stream.read_rejected_files(spark, f"{scratch_dir}/rej").count() == 1
