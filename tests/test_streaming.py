@@ -53,3 +53,19 @@ def test_extract_stream_equals_batch_load(spark, sf001, scratch_dir):
     batch = L.load_extract(spark, sf001).drop("created_at")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert extract_stream.read_rejected_files(spark, f"{scratch_dir}/rej").count() == 1
+
+
+def test_replayed_batch_shows_once(spark, sf001, scratch_dir):
+    lines = spark.read.parquet(f"{sf001}/csv_lines.parquet")
+    target, rejected = f"{scratch_dir}/target", f"{scratch_dir}/rej"
+    extract_stream.seed_stream_target(spark.read.parquet(f"{sf001}/loaded_lines.parquet"), target)
+    first = lines.where(F.col("file_name") < "u1000/compras_20240630.csv")
+    second = lines.where(F.col("file_name") >= "u1000/compras_20240630.csv")
+    extract_stream.load_extract_batch(spark, first, 0, target, rejected)
+    extract_stream.load_extract_batch(spark, second, 1, target, rejected)
+    once = sorted(tuple(r) for r in extract_stream.read_stream_target(spark, target).drop("created_at").collect())
+    extract_stream.load_extract_batch(spark, second, 1, target, rejected)
+    extract_stream.load_extract_batch(spark, first, 0, target, rejected)
+    twice = sorted(tuple(r) for r in extract_stream.read_stream_target(spark, target).drop("created_at").collect())
+    assert once == twice
+    assert len({r[0] for r in twice}) == len(twice) == 8472
