@@ -51,10 +51,20 @@ def query_view(spark: SparkSession, df: DataFrame, name: str, sql: str, args: di
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as (file_name, line_no, line), line numbers from 1, line breaks dropped.
 
-    Each file is read whole by one task (Spark's text reader does not number lines), so this suits extract files
-    of ordinary size; a trailing line break does not make an extra empty line.
+    Large files are read in splits by many tasks, as Spark's text reader does. A line's number is the count of
+    lines in the earlier splits of its file (a small table: one row per split) plus its position inside its split,
+    which comes from the ids Spark gives rows in read order. A split belongs to one task, so no task holds more
+    than one split of a file.
     """
-    whole = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file_name"), "value")
-    body = F.regexp_replace("value", r"\r?\n$", "")
-    return whole.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_split"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    splits = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_split", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return raw.join(offsets, ["file_name", "_split"]).select(
+        "file_name", (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line")

@@ -68,3 +68,26 @@ def test_extract_files_from_disk_and_header_rewrite(spark, scratch_dir):
     back = normalize_csv(spark, f"{scratch_dir}/out", f"{scratch_dir}/out2")
     rows = sorted(tuple(r) for r in back.collect())
     assert rows[0][5] == "A, B" and rows[1][5] == " padded " and rows[1][6] == "1,000.50"
+
+
+def test_lines_of_files_across_splits(spark, scratch_dir):
+    """Made-up text files large enough to be read in several splits: line numbers stay exact."""
+    import os
+    from procurelens.sources.tables import lines_of_files
+    os.makedirs(f"{scratch_dir}/many")
+    expected = set()
+    for f in range(3):
+        rows = [f"file {f} line {i} " + "x" * (i % 50) for i in range(1, 3001)]
+        with open(f"{scratch_dir}/many/f{f}.txt", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(rows) + "\n")
+        expected |= {(f"f{f}.txt", i, r) for i, r in enumerate(rows, start=1)}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = lines_of_files(spark, f"{scratch_dir}/many")
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in df.collect()}
+        splits = spark.read.text(f"{scratch_dir}/many").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expected
+    assert splits > 3
