@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelens import schema as S
-from procurelens.functions.money import combine_parts, exact_mean, exact_sum, money_parts
+from procurelens.functions.money import combine_parts, exact_sum, money_parts
 from procurelens.operators import reports as R
 from procurelens.operators.duplicates import distinct_rows, repeated_rows
 from procurelens.operators.pairs import later_order_pair_counts, later_order_pairs

@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from procurelens import schema as S
 from procurelens.plans import purchases as P
