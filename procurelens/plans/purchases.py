@@ -359,7 +359,7 @@ def spend_by_expense_code(spark: SparkSession, folder: str) -> DataFrame:
     best = F.min(F.when(F.col("expense_desc").isNotNull(),
                         F.struct((-F.col("_lines")).alias("k"), F.col("expense_desc").alias("d"))))
     agg = per_desc.groupBy("expense_code").agg(
-        best.alias("_best"), F.sum("_lines").alias("lines"), F.sum("_total").alias("total_amount"),
+        best.alias("_best"), F.sum("_lines").alias("lines"), exact_sum("_total").alias("total_amount"),
         F.sum("_amounts").alias("_amounts"))
     return agg.select("expense_code", F.col("_best.d").alias("expense_desc"), F.col("lines").cast("bigint"),
                       "total_amount",
@@ -540,3 +540,38 @@ SELECT supplier_id, order_date, count(*) AS orders, sum(total) AS combined_amoun
 WHERE supplier_id IS NOT NULL AND order_date IS NOT NULL AND total >= 9000 AND total < 10000
 GROUP BY supplier_id, order_date HAVING count(*) >= 2 AND sum(total) >= 10000
 """
+
+
+def supplier_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How concentrated each supplier's sales are on one catalogue group.
+
+    Per supplier (lines with supplier and amount): total_amount, categories (distinct non-null category codes),
+    top_category (the code with the largest spend, ties to the smallest code) and top_share, its share of the
+    supplier's total (null when the total is 0). A supplier billing across many unrelated groups stands out with
+    a low top_share. Two aggregations: per (supplier, code), then per supplier over that much smaller table.
+    """
+    df = purchase_lines(spark, folder).where(F.col("supplier_id").isNotNull() & F.col("amount").isNotNull())
+    per_code = df.groupBy("supplier_id", "category_code").agg(exact_sum("amount").alias("_spend"))
+    top = F.min(F.when(F.col("category_code").isNotNull(),
+                       F.struct((-F.col("_spend")).alias("s"), F.col("category_code").alias("c"))))
+    per_supplier = per_code.groupBy("supplier_id").agg(
+        exact_sum("_spend").alias("total_amount"), F.count("category_code").alias("categories"), top.alias("_top"))
+    share = F.when(F.col("total_amount") != 0, -F.col("_top.s") / F.col("total_amount"))
+    return per_supplier.select("supplier_id", "total_amount", "categories",
+                               F.col("_top.c").alias("top_category"), share.alias("top_share"))
+
+
+SUPPLIER_CATEGORY_MIX_SQL = """
+WITH per_code AS (
+  SELECT supplier_id, category_code, sum(amount) AS spend FROM purchase_lines
+  WHERE supplier_id IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2),
+top AS (
+  SELECT supplier_id, category_code, spend FROM (
+    SELECT *, row_number() OVER (PARTITION BY supplier_id ORDER BY spend DESC, category_code) AS r
+    FROM per_code WHERE category_code IS NOT NULL) WHERE r = 1)
+SELECT p.supplier_id, sum(p.spend) AS total_amount, count(p.category_code) AS categories,
+       any_value(t.category_code) AS top_category,
+       CASE WHEN sum(p.spend) <> 0 THEN any_value(t.spend) / sum(p.spend) END AS top_share
+FROM per_code p LEFT JOIN top t ON p.supplier_id = t.supplier_id
+GROUP BY p.supplier_id
+"""

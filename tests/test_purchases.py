@@ -40,6 +40,7 @@ WITH_SQL = [
     ("amount_outliers_by_expense_code", "AMOUNT_OUTLIERS_BY_EXPENSE_CODE_SQL"),
     ("supplier_spend_concentration", "SUPPLIER_SPEND_CONCENTRATION_SQL"),
     ("split_order_suspects", "SPLIT_ORDER_SUSPECTS_SQL"),
+    ("supplier_category_mix", "SUPPLIER_CATEGORY_MIX_SQL"),
 ]
 
 
