@@ -2,12 +2,12 @@
 
 The pair set is quadratic per supplier (hundreds of millions of pairs on a few hundred thousand lines), so it is
 never materialised. Counting uses prefix sums over the (supplier, order number) histogram; sampling a few pairs
-only touches the lines of a handful of suppliers that are known to have pairs.
+uses the same histogram to find groups that have pairs and then touches a bounded number of their lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.operators.prefix import group_prefix_sums
@@ -37,19 +37,27 @@ def later_order_pairs(df: DataFrame, n: int = 15, key: str = "supplier_id", seq:
                       value: str = "amount", threshold: float = 5000) -> DataFrame:
     """Up to ``n`` distinct pairs (all of them if fewer): key, a.seq, a.value, b.seq as seq_2, b.value as value_2.
 
-    A key has a pair exactly when its smallest order number above the threshold is below its largest order number.
-    The first ``n`` such keys together hold at least ``n`` pairs, and every key outside them has none that are
-    needed, so the self-join runs on their lines only (a broadcast of at most ``n`` keys).
+    Pairs are grouped by their left line's (key, seq): a group holds left_rows * rows_after pairs, both counts read
+    from the prefix-summed histogram. The first ``n`` groups that have pairs hold at least ``n`` pairs between
+    them (or all pairs when there are fewer), and every group's pairs are covered by at most ``n`` of its left
+    lines and ``n`` of its later lines. Those lines are picked with rank filters, which Spark applies inside each
+    partition before the shuffle, so a supplier or order holding a third of the table never lands in one task.
     """
     lines = _eligible(df, key, seq)
-    spans = (lines.groupBy(key)
-             .agg(F.min(F.when(F.col(value) > F.lit(threshold), F.col(seq))).alias("_first_left"),
-                  F.max(seq).alias("_last"))
-             .where(F.col("_first_left") < F.col("_last"))
-             .select(key).limit(n))
-    chosen = lines.join(F.broadcast(spans), key, "left_semi").select(key, seq, value)
-    left = chosen.where(F.col(value) > F.lit(threshold)).alias("a")
-    right = chosen.alias("b")
-    pairs = left.join(right, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col(f"a.{seq}") < F.col(f"b.{seq}")))
-    return pairs.select(F.col(f"a.{key}").alias(key), F.col(f"a.{seq}").alias(seq), F.col(f"a.{value}").alias(value),
-                        F.col(f"b.{seq}").alias(f"{seq}_2"), F.col(f"b.{value}").alias(f"{value}_2")).limit(n)
+    histogram = lines.groupBy(key, seq).agg(F.count(F.lit(1)).alias("_rows"),
+                                            F.count_if(F.col(value) > F.lit(threshold)).alias("_left"))
+    placed = group_prefix_sums(histogram, [key], [seq], ["_rows"], with_totals=True)
+    groups = placed.where((F.col("_left") > 0) & (F.col("_rows_total") - F.col("_rows_before") - F.col("_rows") > 0))
+    chosen = groups.orderBy(key, seq).limit(n).select(key, F.col(seq).alias("_from"))
+
+    left = (lines.join(F.broadcast(chosen), (lines[key] == chosen[key]) & (lines[seq] == chosen["_from"]))
+            .where(F.col(value) > F.lit(threshold))
+            .select(lines[key], F.col("_from"), lines[seq].alias(seq), lines[value].alias(value)))
+    right = (lines.join(F.broadcast(chosen), (lines[key] == chosen[key]) & (lines[seq] > chosen["_from"]))
+             .select(lines[key], F.col("_from"), lines[seq].alias(f"{seq}_2"), lines[value].alias(f"{value}_2")))
+    group = Window.partitionBy(key, "_from")
+    left = left.withColumn("_i", F.row_number().over(group.orderBy(value))).where(F.col("_i") <= n)
+    right = right.withColumn("_j", F.row_number().over(group.orderBy(f"{seq}_2", f"{value}_2"))) \
+        .where(F.col("_j") <= n)
+    pairs = left.join(right, [key, "_from"])
+    return pairs.select(key, seq, value, f"{seq}_2", f"{value}_2").limit(n)

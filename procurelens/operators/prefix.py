@@ -71,11 +71,14 @@ def positional_ids(df: DataFrame, group_col: str, position_col: str, first_id: i
 
 
 def group_prefix_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                      sum_cols: Sequence[str], num_partitions: int | None = None) -> DataFrame:
-    """For each row add ``<c>_before``: the sum of ``c`` over the rows of its group that come earlier.
+                      sum_cols: Sequence[str], num_partitions: int | None = None,
+                      with_totals: bool = False) -> DataFrame:
+    """For each row add ``<c>_before``: the sum of ``c`` over the rows of its group that come earlier, and with
+    ``with_totals`` also ``<c>_total``: the sum over the whole group.
 
     ``(group_cols, order_cols)`` must be unique and the group columns non-null. Work per task is bounded by the
-    range partition size; the offsets table has at most one row per (partition, group).
+    range partition size; the offsets table has at most one row per (partition, group), and it is joined back on
+    (partition, group), never on the group alone.
     """
     group_cols, order_cols, sum_cols = list(group_cols), list(order_cols), list(sum_cols)
     ranged = (df.repartitionByRange(_partitions(df, num_partitions), *group_cols, *order_cols)
@@ -88,11 +91,14 @@ def group_prefix_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
                                  for c in sum_cols])
     totals = ranged.groupBy("_part", *group_cols).agg(*[F.sum(c).alias(f"_total_{c}") for c in sum_cols])
     earlier_parts = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole_group = Window.partitionBy(*group_cols)
     offsets = totals.select("_part", *group_cols,
                             *[F.coalesce(F.sum(f"_total_{c}").over(earlier_parts), F.lit(0)).alias(f"_offset_{c}")
-                              for c in sum_cols])
+                              for c in sum_cols],
+                            *[F.sum(f"_total_{c}").over(whole_group).alias(f"_group_{c}") for c in sum_cols])
     joined = local.join(offsets, ["_part", *group_cols])
     return joined.select(
         *[c for c in df.columns],
         *[(F.col(f"_offset_{c}") + F.col(f"_local_{c}")).alias(f"{c}_before") for c in sum_cols],
+        *([F.col(f"_group_{c}").alias(f"{c}_total") for c in sum_cols] if with_totals else []),
     )

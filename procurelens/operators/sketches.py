@@ -70,8 +70,7 @@ def lower_median_by(df: DataFrame, key: str, value: str, name: str = "median") -
     """
     clean = df.where(F.col(key).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value))
     histogram = clean.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    totals = histogram.groupBy(key).agg(F.sum("_n").alias("_total"))
-    placed = group_prefix_sums(histogram, [key], [value], ["_n"]).join(totals, key)
-    target = F.ceil(F.col("_total") / 2)
+    placed = group_prefix_sums(histogram, [key], [value], ["_n"], with_totals=True)
+    target = F.ceil(F.col("_n_total") / 2)
     hit = (F.col("_n_before") < target) & (F.col("_n_before") + F.col("_n") >= target)
     return placed.where(hit).select(key, F.col(value).alias(name))
