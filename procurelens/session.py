@@ -53,12 +53,19 @@ def work_root(spark: SparkSession) -> str:
         value = _conf(spark, key)
         if value:
             return value.rstrip("/")
-    checkpoint_dir = spark.sparkContext.getCheckpointDir()
+    checkpoint_dir = _context_checkpoint_dir(spark)
     if checkpoint_dir:
         return checkpoint_dir.rstrip("/")
     return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/procurelens_work"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run used, for one run of one job."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
@@ -66,12 +73,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Keep the cluster's checkpoint folder when it has one; otherwise put one under the work folder."""
-    current = spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark)
     if current:
         return current
     configured = _conf(spark, "spark.checkpoint.dir")
     target = configured or f"{work_root(spark)}/checkpoints"
-    spark.sparkContext.setCheckpointDir(target)
+    try:
+        spark.sparkContext.setCheckpointDir(target)
+    except Exception:
+        spark.conf.set("spark.checkpoint.dir", target)
     return target
 
 
