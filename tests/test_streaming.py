@@ -69,3 +69,10 @@ def test_replayed_batch_shows_once(spark, sf001, scratch_dir):
     twice = sorted(tuple(r) for r in extract_stream.read_stream_target(spark, target).drop("created_at").collect())
     assert once == twice
     assert len({r[0] for r in twice}) == len(twice) == 8472
+
+
+def test_stream_rejections_match_the_load_report(spark, sf001):
+    rejected = {r.file_name: r.first_violation for r in extract_stream.extract_stream_rejections(spark, sf001).collect()}
+    from procurelens.plans import extracts as E
+    bad = {r.file_name for r in E.validate_extract(spark, sf001).collect()}
+    assert set(rejected) == bad and all(rejected.values())
