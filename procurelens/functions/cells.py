@@ -73,6 +73,13 @@ def integer_value(cell: str | Column) -> Column:
     return F.when(ok, F.trim(cell).try_cast("decimal(38,0)"))
 
 
+def integer_cast(cell: str | Column, type_name: str) -> Column:
+    """A well-formed integer cell as ``type_name`` (int or bigint); null when missing, malformed or too large."""
+    cell = _col(cell)
+    ok = ~is_missing(cell) & cell.rlike(INTEGER_PATTERN)
+    return F.when(ok, F.trim(cell).try_cast(type_name))
+
+
 def is_int_out_of_range(cell: str | Column) -> Column:
     """A well-formed integer cell outside the 32-bit range (or too long to read at all)."""
     cell = _col(cell)

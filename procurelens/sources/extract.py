@@ -76,9 +76,12 @@ def rule_checks(recs: DataFrame) -> dict[str, Column]:
         return ~F.col(f"_miss_{c}") & ~F.col(f"_int_{c}")
 
     def out_of_range(c: str) -> Column:
-        value = F.trim(c).try_cast("decimal(38,0)")
-        return F.col(f"_int_{c}") & ~F.col(f"_miss_{c}") & (
-            value.isNull() | (value < F.lit(C.INT_MIN)) | (value > F.lit(C.INT_MAX)))
+        # Up to nine digits always fit in 32 bits, so only longer cells are read as numbers.
+        text = F.trim(c)
+        value = text.try_cast("decimal(38,0)")
+        too_long = F.length(F.regexp_replace(text, "^[+-]", "")) > 9
+        return F.col(f"_int_{c}") & ~F.col(f"_miss_{c}") & F.when(
+            too_long, value.isNull() | (value < F.lit(C.INT_MIN)) | (value > F.lit(C.INT_MAX))).otherwise(False)
 
     text_limits = [F.coalesce(F.length(c) > limit, F.lit(False))
                    for c, limit in S.SHORT_TEXT_LIMITS.items() if c != "category_code"]
@@ -119,9 +122,9 @@ def typed(recs: DataFrame) -> DataFrame:
     out = []
     for name in S.LINE_COLUMNS:
         if name in S.INT_COLUMNS:
-            out.append(C.integer_value(name).try_cast("int").alias(name))
+            out.append(C.integer_cast(name, "int").alias(name))
         elif name in S.BIGINT_COLUMNS:
-            out.append(C.integer_value(name).try_cast("bigint").alias(name))
+            out.append(C.integer_cast(name, "bigint").alias(name))
         elif name in S.DECIMAL_COLUMNS:
             out.append(C.clean_numeric(name).alias(name))
         else:
