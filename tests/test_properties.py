@@ -78,3 +78,23 @@ def test_tokenizers_match_python(spark, values):
         freq = [w.lower() for w in v.split(" ") if w.strip() != ""]
         cnt = [w for w in re.split(r"[ \t\n\r\f]+", v) if w != ""]
         assert got[i] == (freq, cnt), repr(v)
+
+
+amounts = st.lists(st.one_of(st.none(), st.integers(-10 ** 9, 10 ** 11).map(lambda c: c / 100),
+                             st.floats(min_value=-1e6, max_value=1e6, allow_nan=False)), min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(amounts)
+def test_exact_sum_does_not_depend_on_partitioning(spark, values):
+    from procurelens.functions.money import exact_sum
+    df = spark.createDataFrame([(i % 3, v) for i, v in enumerate(values)], "k int, v double")
+    one = {r.k: r.s for r in df.coalesce(1).groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    many = {r.k: r.s for r in df.repartition(7).groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert one == many
+    for k, s in one.items():
+        group = [Decimal(repr(v)) for i, v in enumerate(values) if i % 3 == k and v is not None]
+        if not group:
+            assert s is None
+        elif all(d == d.quantize(Decimal("0.01")) for d in group):
+            assert s == float(sum(group))
