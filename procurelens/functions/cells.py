@@ -6,7 +6,8 @@ worker involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 # One CSV field preceded by its comma: a double-quoted field (quotes inside doubled) or a run of non-commas.
@@ -116,3 +117,18 @@ def fill_text(cell: str | Column) -> Column:
     """A text cell for the load target: missing becomes the empty string, anything else is kept as it is."""
     cell = _col(cell)
     return F.when(is_missing(cell), F.lit("")).otherwise(cell)
+
+
+def clean_numeric_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Clean the named money columns of a table: text cells as ``clean_numeric``; numeric columns pass through,
+    rounded half away from zero to two places (NULL when out of range)."""
+    out = []
+    for f in df.schema.fields:
+        if f.name not in cols:
+            out.append(F.col(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            out.append(clean_numeric(f.name).alias(f.name))
+        else:
+            value = F.col(f.name).try_cast("decimal(38,2)")
+            out.append(F.when(F.abs(value) < F.lit(MONEY_LIMIT), value.cast("decimal(15,2)")).alias(f.name))
+    return df.select(*out)
