@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result as Parquet.
 
-    spark-submit --py-files procurelens.zip -m procurelens purchases.amount_stats_by_funding_source \
+    spark-submit --py-files procurelens.zip procurelens/__main__.py purchases.amount_stats_by_funding_source \
         /data/purchasing /results/stats
     python -m procurelens words.word_frequencies /data/texts /results/words --master "local[8]"
 
