@@ -43,7 +43,7 @@ def test_parallel_database_copy(spark, scratch_dir):
     derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     df = _odd_lines(spark)
-    write_jdbc(df, url, "LINES", derby, mode="overwrite")
+    write_jdbc(df, url, "LINES", derby, mode="errorifexists")
     copy = copy_table_to_parquet(spark, url, "LINES", f"{scratch_dir}/copy", derby, "order_no", num_partitions=3)
     assert copy.schema.simpleString() == df.schema.simpleString()
     assert copy.exceptAll(df).count() == 0 and df.exceptAll(copy).count() == 0
