@@ -7,6 +7,8 @@ The package is organised the way a Spark job is written:
 * ``operators`` - DataFrame -> DataFrame building blocks (reports, ordered ids, pair counts, sketches, models).
 * ``plans``     - the jobs themselves, each a function of ``(spark, folder)`` over the tables in ``folder``.
 * ``streaming`` - Structured Streaming versions of the jobs that must survive restarts.
+
+Any job runs from the command line too: ``python -m procurelens purchases.count_by_item_type FOLDER OUTPUT``.
 """
 
 __all__ = ["session"]
