@@ -91,3 +91,22 @@ def test_lines_of_files_across_splits(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expected
     assert splits > 3
+
+
+def test_lines_of_files_with_windows_line_ends(spark, scratch_dir):
+    """A made-up file written with CRLF line ends: breaks are dropped, text is kept."""
+    import os
+    from procurelens.sources.tables import lines_of_files
+    os.makedirs(f"{scratch_dir}/crlf")
+    with open(f"{scratch_dir}/crlf/a.csv", "wb") as fh:
+        fh.write("h1,h2\r\nx, y \r\n\r\nÑ,2\r\n".encode("utf-8"))
+    got = sorted((r.line_no, r.line) for r in lines_of_files(spark, f"{scratch_dir}/crlf").collect())
+    assert got == [(1, "h1,h2"), (2, "x, y "), (3, ""), (4, "Ñ,2")]
+
+
+def test_query_view_with_parameters(spark, sf001):
+    from procurelens.sources.tables import purchase_lines, query_view
+    df = query_view(spark, purchase_lines(spark, sf001), "lines_view",
+                    "SELECT count(*) AS n FROM lines_view WHERE amount > :t", {"t": 10000})
+    expected = purchase_lines(spark, sf001).where("amount > 10000").count()
+    assert df.first().n == expected
