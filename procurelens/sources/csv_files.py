@@ -41,13 +41,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True,
              null_tokens: Sequence[str] = (), infer_types: bool = True) -> DataFrame:
-    """Read CSV files with a header. With no schema the types are inferred (one extra pass over the files)
-    unless ``infer_types`` is false, in which case every column is text.
+    """Read the CSV files under ``path`` (subfolders included), each with a header. With no schema the types are
+    inferred (one extra pass over the files) unless ``infer_types`` is false, in which case every column is text.
 
     ``multi_line`` allows line breaks inside quoted cells; it reads each file in one task, so write many files.
     ``null_tokens`` are cell texts that also mean NULL (compared exactly, after reading).
     """
     reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower()) \
+        .option("recursiveFileLookup", "true") \
         .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema)

@@ -49,7 +49,8 @@ def query_view(spark: SparkSession, df: DataFrame, name: str, sql: str, args: di
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files under ``path`` as (file_name, line_no, line), line numbers from 1, line breaks dropped.
+    """Text files under ``path`` (subfolders included) as (file_name, line_no, line), line numbers from 1, line
+    breaks dropped.
 
     Large files are read in splits by many tasks, as Spark's text reader does. A line's number is the count of
     lines in the earlier splits of its file (a small table: one row per split) plus its position inside its split,
@@ -58,7 +59,7 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, recursiveFileLookup=True).select(
         F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_split"),
         F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
     splits = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
