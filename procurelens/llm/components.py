@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     u, v = edges.columns
     edges = edges.select(F.col(u).cast("long").alias("u"), F.col(v).cast("long").alias("v")).filter("u != v")
-    before = None
+    edges, before = saved(edges, "components"), None
     while True:
         edges = saved(_stars(_stars(edges, large=True), large=False), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

@@ -9,6 +9,7 @@ copies costs one row.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -75,41 +76,32 @@ def _finer(mask: int, radius: int) -> list[int]:
     return [mask | sum(1 << i for i in missing[part :: radius + 1]) for part in range(radius + 1)]
 
 
-def _keyed(prints: DataFrame, masks: DataFrame) -> DataFrame:
-    return prints.join(F.broadcast(masks), "of").select(
-        "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint"
-    )
+def _keyed(rows: DataFrame, finer: dict[int, list[int]]) -> DataFrame:
+    """Each fingerprint of ``rows`` once for every mask that follows the mask ``of``."""
+    table = F.create_map(*(x for of, masks in finer.items() for x in (
+        F.lit(_signed(of)), F.array(*(F.lit(_signed(m)) for m in masks)))))
+    masked = rows.select(F.explode(table[F.col("of")]).alias("mask"), "fingerprint")
+    return masked.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
 
 
 def buckets(prints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``(mask, key, fingerprint)``: the distinct fingerprints under each mask; close pairs share a bucket.
 
-    Buckets of more than ``bucket_rows`` are divided by further bits until none is left. A mask that leaves at most as many
-    fingerprints as that is final, so this ends after a few rounds.
+    Buckets of more than ``bucket_rows`` are divided by further bits until none is left. A mask that leaves room for no
+    more fingerprints than that is final, so this ends after a few rounds.
     """
-    spark = prints.sparkSession
-    masks = {0: covering_masks(radius)}
-    rows, done = prints.select(F.lit(0).cast("long").alias("of"), "fingerprint"), []
-    while masks:
-        table = [(_signed(of), _signed(mask)) for of, finer in masks.items() for mask in finer]
-        keyed = _keyed(rows, spark.createDataFrame(table, "of long, mask long"))
-        final = [_signed(m) for finer in masks.values() for m in finer if 2 ** (64 - m.bit_count()) <= bucket_rows]
+    rows, finer, done = prints.select(F.lit(0).cast("long").alias("of"), "fingerprint"), {0: covering_masks(radius)}, []
+    while True:
+        keyed = _keyed(rows, finer)
+        final = [_signed(m) for masks in finer.values() for m in masks if 2 ** (64 - m.bit_count()) <= bucket_rows]
         sizes = keyed.filter(~F.col("mask").isin(final)).groupBy("mask", "key").count()
         full = saved(sizes.filter(F.col("count") > bucket_rows).drop("count"), "full_buckets")
-        if full.isEmpty():
-            return _all([*done, keyed])
+        hot = [r["mask"] % 2**64 for r in full.select("mask").distinct().collect()]
+        if not hot:
+            return reduce(DataFrame.unionByName, [*done, keyed])
         done.append(keyed.join(full, ["mask", "key"], "left_anti"))
-        rows = saved(keyed.join(full, ["mask", "key"], "left_semi").select(F.col("mask").alias("of"), "fingerprint"), "divided_buckets")
-        hot = {r["mask"] % 2**64 for r in full.select("mask").distinct().collect()}
-        masks = {m: _finer(m, radius) for m in hot}
-    return _all(done)
-
-
-def _all(parts: list[DataFrame]) -> DataFrame:
-    first, *rest = parts
-    for part in rest:
-        first = first.unionByName(part)
-    return first
+        rows = keyed.join(full, ["mask", "key"], "left_semi").select(F.col("mask").alias("of"), "fingerprint")
+        rows, finer = saved(rows, "divided_buckets"), {m: _finer(m, radius) for m in hot}
 
 
 def _close_rows(values: np.ndarray, same: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
