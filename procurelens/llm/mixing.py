@@ -3,8 +3,8 @@
 Each document of a source has the same expected number of copies. Its whole part is taken; the fractional parts move
 through the null space of the constraints, so that the number of documents and of words stays as expected while they turn
 into 0 or 1. Blocks of documents do this side by side. The few documents that stay undecided meet in new blocks, round by
-round, until a source has a single block. There a dozen small documents are left to a landing problem, which takes the
-outcome nearest to the expected words.
+round, until a source has a single block. There a dozen documents of all sizes are left to a landing problem, which
+takes the outcome nearest to the expected words.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from procurelens.sources.tables import read_table
 
 #: Documents that one task balances at a time.
 BLOCK_ROWS = 5000
-#: Small documents of a source that are left to the landing.
-LANDING_ROWS = 10
+#: Documents of a source that are held back for the landing.
+LANDING_ROWS = 12
 #: Sources whose totals are brought together to set their targets.
 MAX_SOURCES = 100_000
 
@@ -94,10 +94,11 @@ def _balance(seed: int):
     def of(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "doc_id", "row_hash"], ascending=False, kind="stable", ignore_index=True)
         draw = np.random.default_rng([seed, int(rows["group_seed"][0]) % 2**63])
-        chance, sizes = rows["chance"].to_numpy(), rows["size"].to_numpy()
-        flying = len(rows) - LANDING_ROWS * bool(rows["last"][0])
-        if flying > 0:
-            chance = np.concatenate([fly(chance[:flying], sizes[:flying], draw), chance[flying:]])
+        chance, sizes = rows["chance"].to_numpy(copy=True), rows["size"].to_numpy()
+        flying = np.ones(len(rows), bool)
+        if rows["last"][0]:  # documents of all sizes are held back for the landing
+            flying[np.linspace(0, len(rows) - 1, LANDING_ROWS).astype(int)] = False
+        chance[flying] = fly(chance[flying], sizes[flying], draw)
         return rows.assign(chance=land(chance, sizes) if rows["last"][0] else chance)
 
     return of
@@ -107,7 +108,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: fl
     """``(doc_id, row_hash, size, source_size, target, copies)`` per row of ``docs``: how often the mix takes it.
 
     The size is the number of words between ASCII white space; a null text has none. Targets follow ``targets``. A source's
-    copies add up to its expected documents and words, as nearly as the last dozen small documents allow. Runs over the same
+    copies add up to its expected documents and words, as nearly as the last dozen documents allow. Runs over the same
     rows agree. Null sources are one source; repeated rows and repeated ids are rows of their own; ``row_hash`` is a hash
     of the whole row. One row per source goes to the driver, ``MAX_SOURCES`` at most.
     """
