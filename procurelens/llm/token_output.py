@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 from procurelens.llm import direct_codes
 from procurelens.llm.storage import create_file, id_and_text, open_file, saved
@@ -22,46 +24,67 @@ from procurelens.sources.tables import read_table
 #: Ids after which a task begins its next file, and most ids that a reader takes at once besides a longer document.
 FILE_TOKENS = 8_000_000
 #: Words whose ids a worker process remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordEncoder:
-    """Ids of texts for a tokenizer that never joins characters across white space: each word is encoded once.
+    """Ids of texts for a lower-casing tokenizer that never joins characters across white space.
 
-    Words that are not remembered go to the tokenizer together, between separators whose own id no other word can have.
+    Each word is encoded once and remembered. New words go to the tokenizer together. Those of letters only skip its
+    search for word limits: each ends with the one id that closes a word. The others stand between separators whose own id
+    no other word can have. A tokenizer of another kind gets whole texts.
     """
 
     SEPARATOR = "~"
+    LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+").fullmatch
 
     def __init__(self, tokenizer_path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks already share the cores
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[i for word, i in self.tokenizer.get_vocab().items() if suffix and word.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
-        (self.separator,) = self._ids(self.SEPARATOR)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _learn(self, words: list[bytes]) -> None:
-        mark = self.SEPARATOR.encode()
-        plain = [w for w in words if mark not in w]
-        self.known |= {w: np.array(self._ids(w.decode()), "<u4").tobytes() for w in words if mark in w}
-        if plain:
-            ids = np.array(self._ids(f" {self.SEPARATOR} ".join([*map(bytes.decode, plain), ""])), "<u4")
-            ends, packed, start = (np.flatnonzero(ids == self.separator) * 4).tolist(), ids.tobytes(), 0
-            for word, end in zip(plain, ends, strict=True):
-                self.known[word] = packed[start:end]
-                start = end + 4
+        self.by_word = bool(suffix) and self._ids("Ab  cD,\n") == self._ids("ab") + self._ids("cd") + self._ids(",")
+
+    def _ids(self, text: str, letters: bool = False) -> list[int]:
+        return (self.letters if letters else self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Word by word the ids up to ``ends``, without the ``gap`` ids before each end."""
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.known[word.encode()] = packed[start : end - 4 * gap]
+            start = end
+
+    def _learn(self, new: list[str]) -> None:
+        letters = [w for w in new if self.LETTERS(w)]
+        ids = np.array(self._ids(" ".join(letters), letters=True), "<u4")
+        self._remember(letters, ids, np.flatnonzero(self.closing[ids]) + 1, 0)
+        others = [w for w in new if not self.LETTERS(w)]
+        self.known |= {w.encode(): np.array(self._ids(w), "<u4").tobytes() for w in others if self.SEPARATOR in w}
+        others = [w for w in others if self.SEPARATOR not in w]
+        ids = np.array(self._ids(f" {self.SEPARATOR} ".join([*others, ""])), "<u4")
+        self._remember(others, ids, np.flatnonzero(ids == self._ids(self.SEPARATOR)[0]) + 1, 1)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian 32-bit integers."""
+        if not self.by_word:
+            found = self.tokenizer.encode_batch_fast([*map(bytes.decode, texts)], add_special_tokens=False)
+            return [np.array(x.ids, "<u4").tobytes() for x in found]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [text.split() for text in texts]
-        if new := list({w for words in split for w in words if w not in self.known}):
-            self._learn(new)
+        # a combining accent may join a capital letter otherwise than a small one: such texts keep their capitals
+        split = [(text if b"\xcc" in text or b"\xcd" in text else text.lower()).split() for text in texts]
+        new = set().union(*split).difference(self.known)
+        ended = [w for w in new if w[-1:] in b",." and w[:-1].isalpha()]  # letters and one mark: two words of the tokenizer
+        new.difference_update(ended)
+        new.update({w[:-1] for w in ended}.difference(self.known), (b",", b"."))
+        self._learn([*map(bytes.decode, new)])
+        self.known |= {w: self.known[w[:-1]] + self.known[w[-1:]] for w in ended}
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
