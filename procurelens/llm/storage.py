@@ -28,7 +28,7 @@ def create_file(path: str):
     """An output stream to a new file; its folder is made when missing."""
     system, name = file_system(path)
     system.create_dir(name.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(name)
+    return system.open_output_stream(name, compression=None)
 
 
 def open_file(path: str):
