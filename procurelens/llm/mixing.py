@@ -24,6 +24,8 @@ from procurelens.sources.tables import read_table
 BLOCK_ROWS = 5000
 #: Documents of a source that are held back for the landing.
 LANDING_ROWS = 12
+#: Documents that a block leaves to the next round besides those it can't decide.
+PASSED_ROWS = 64
 #: Sources whose totals are brought together to set their targets.
 MAX_SOURCES = 100_000
 
@@ -76,17 +78,23 @@ def fly(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.
     return out
 
 
-def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The landing: of all outcomes of the undecided documents, that whose words come nearest to the expected ones.
+def land(chances: np.ndarray, sizes: np.ndarray, expected: float) -> np.ndarray:
+    """The landing: of all outcomes of the undecided documents, that whose words come nearest to ``expected``.
 
-    The number of documents stays within one of the expected. There are at most ``LANDING_ROWS + 2`` undecided documents.
+    The number of documents stays within one of the expected. There are at most ``LANDING_ROWS + 2`` undecided documents. If
+    one of them outweighs the others, decided documents change sides, large ones first, as far as the words come nearer.
     """
     out, rows = chances.copy(), np.flatnonzero((chances > 0) & (chances < 1))
     if len(rows):
         outcomes = np.arange(2 ** len(rows))[:, None] >> np.arange(len(rows)) & 1
-        off = np.abs(outcomes @ sizes[rows] - chances[rows] @ sizes[rows])
+        off = np.abs(outcomes @ sizes[rows] + np.floor(chances) @ sizes - expected)
         off[np.abs(outcomes.sum(axis=1) - chances[rows].sum()) > 1] = np.inf
         out[rows] = outcomes[off.argmin()]
+        missing = expected - out @ sizes
+        for row in np.argsort(-sizes, kind="stable"):
+            change = sizes[row] * (1 - 2 * out[row])
+            if abs(missing - change) < abs(missing) and change * missing > 0 and abs(change) <= abs(missing):
+                out[row], missing = 1 - out[row], missing - change
     return out
 
 
@@ -95,11 +103,12 @@ def _balance(seed: int):
         rows = rows.sort_values(["size", "doc_id", "row_hash"], ascending=False, kind="stable", ignore_index=True)
         draw = np.random.default_rng([seed, int(rows["group_seed"][0]) % 2**63])
         chance, sizes = rows["chance"].to_numpy(copy=True), rows["size"].to_numpy()
-        flying = np.ones(len(rows), bool)
-        if rows["last"][0]:  # documents of all sizes are held back for the landing
-            flying[np.linspace(0, len(rows) - 1, LANDING_ROWS).astype(int)] = False
+        flying, expected = np.ones(len(rows), bool), float(chance @ sizes)
+        held = LANDING_ROWS if rows["last"][0] else PASSED_ROWS  # documents of all sizes, to make up for what is still open
+        first = 0 if rows["last"][0] else len(rows) // 20  # the largest are decided here
+        flying[np.linspace(first, len(rows) - 1, held).astype(int)] = False
         chance[flying] = fly(chance[flying], sizes[flying], draw)
-        return rows.assign(chance=land(chance, sizes) if rows["last"][0] else chance)
+        return rows.assign(chance=land(chance, sizes, expected) if rows["last"][0] else chance)
 
     return of
 
@@ -135,11 +144,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: fl
         dealt = dealt.select(*left.columns, "block", F.xxhash64("source", "block").alias("group_seed"), (F.col("blocks") == 1).alias("last"))
         flown = saved(dealt.groupBy("source", "block").applyInPandas(_balance(seed), dealt.schema), "balanced_documents")
         undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
-        done.append(flown.filter(~undecided))
+        done.append(flown.filter(~undecided).select(*left.columns))
         left = flown.filter(undecided).select(*left.columns)
         rows_of = {r[0]: r[1] for r in left.groupBy("source").count().collect()}
     copies = (F.col("whole") + F.col("chance")).cast("long")
-    return reduce(DataFrame.unionByName, done or [dealt]).select("doc_id", "row_hash", "size", "source_size", "target", copies.alias("copies"))
+    return reduce(DataFrame.unionByName, done or [left]).select("doc_id", "row_hash", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3, seed: int = 17) -> DataFrame:

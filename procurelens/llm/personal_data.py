@@ -134,8 +134,8 @@ def train(docs: DataFrame) -> tuple[float, list[tuple[float, float]]] | None:
 def find_personal_data(docs: DataFrame, classifier: tuple[float, list[tuple[float, float]]] | None = None) -> DataFrame:
     """``doc_id`` and arrays of spans (start, end, match) per row of ``docs``: email, ip, card, phone, name and number.
 
-    The first four are exact. ``name`` and ``number`` hold the candidates that the classifier takes for personal data and that
-    touch no exact span; without a classifier they are empty. Null texts count as empty ones; other columns are not read.
+    The first four are exact. ``name`` and ``number`` hold the candidates that the classifier takes for personal data, that
+    have a vote for it and touch no exact span; without a classifier they are empty. Null texts count as empty ones; other columns are not read.
     """
     exact = exact_spans(F.col("text"))
     found = id_and_text(docs).select("doc_id", "text", *(spans_of.alias(kind) for kind, spans_of in exact.items()))
@@ -143,11 +143,11 @@ def find_personal_data(docs: DataFrame, classifier: tuple[float, list[tuple[floa
     def personal(span: Column) -> Column:
         if classifier is None:
             return F.lit(False)
-        total = F.lit(classifier[0])
-        for vote, (yes, no) in zip(votes(span["match"], _before(F.col("text"), span["start"])), classifier[1]):
+        cast, total = votes(span["match"], _before(F.col("text"), span["start"])), F.lit(classifier[0])
+        for vote, (yes, no) in zip(cast, classifier[1]):
             total = total + F.when(vote == 1, yes).when(vote == -1, no).otherwise(0.0)
         free = ~F.exists(F.concat(*exact), lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
-        return (total > 0) & free
+        return (total > 0) & (F.greatest(*cast) == 1) & free
 
     judged = (F.filter(spans_of, personal).alias(kind) for kind, spans_of in candidates(F.col("text")).items())
     return found.select("doc_id", *exact, *judged)

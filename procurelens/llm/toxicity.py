@@ -151,7 +151,7 @@ def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((scores[best] + scores[best + 1]) / 2)
 
 
-def train(docs: DataFrame, labels: DataFrame, passes: int = 6, batch_rows: int = 48, least_positive: int = 15) -> TextClassifier:
+def train(docs: DataFrame, labels: DataFrame, passes: int = 6, least_positive: int = 15) -> TextClassifier:
     """A classifier of the labelled documents, with a threshold per language.
 
     A fifth of the sample is kept out of the training and sets the thresholds; languages with fewer than
@@ -164,6 +164,7 @@ def train(docs: DataFrame, labels: DataFrame, passes: int = 6, batch_rows: int =
     if not 0 < share < 1:
         model.output[:], model.output_bias, model.thresholds = 0, 30.0 * (2 * share - 1), {None: 0.5}
         return model
+    batch_rows = min(48, max(8, len(rows) // 60))  # small samples need more steps
     model.output_bias, draw = float(np.log(share / (1 - share))), np.random.default_rng(3)
     for _ in range(passes):
         order = draw.permutation(len(rows))
