@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-# One CSV field preceded by its comma: a double-quoted field (quotes inside doubled) or a run of non-commas.
+# One CSV field preceded by its comma: a double-quoted field (quotes inside doubled), which may go on after its closing
+# quote, or a run of non-commas.
 # The quantifiers are possessive so that a cell of many thousand characters does not recurse in the regex engine.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
 
 # Cell texts that mean "no value" in an extract, as the loader reads them.
 MISSING_MARKERS = ["", "NA", "N/A", "NULL", "null", "nan", "NaN", "None"]
 
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -34,9 +36,9 @@ def csv_fields(line: str | Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), 1)
 
     def unquote(x: Column) -> Column:
-        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-        inner = F.regexp_replace(x.substr(F.lit(2), F.length(x) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(x)
+        inner = F.replace(F.regexp_extract(x, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+        quoted = x.startswith('"') & x.rlike(QUOTED_PATTERN)
+        return F.when(quoted, F.concat(inner, F.regexp_extract(x, QUOTED_PATTERN, 2))).otherwise(x)
 
     return F.transform(raw, unquote)
 

@@ -3,8 +3,8 @@
 A sum of doubles depends on the order in which partitions are added, so the same query can return different last
 digits on different clusters. Amounts are whole cents almost always: such a value is added as a 64-bit count of
 cents, which is exact, cheap and order-independent. The rare value that is not a whole number of cents is added
-as a decimal (exact to 12 places, much slower per value). NaN and infinities are added as doubles, so they carry
-through to the total as they would in a plain sum.
+as a decimal (exact to 12 places, much slower per value). What a decimal cannot hold, being very large, very small or not
+finite, is added as a double, so it carries through to the total as it would in a plain sum.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def _col(c: str | Column) -> Column:
 
 
 def money_parts(c: str | Column) -> tuple[Column, Column, Column]:
-    """Aggregates: (whole cents as bigint, other finite values as decimal, NaN and infinities as double).
+    """Aggregates: (whole cents as bigint, other values as decimal, those that a decimal cannot hold as double).
 
     Each part is null when no value falls in it. Parts of several groups can be added up again (a running
     total over days, say) before they are combined with ``combine_parts``.
@@ -29,9 +29,9 @@ def money_parts(c: str | Column) -> tuple[Column, Column, Column]:
     finite = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
     scaled = F.rint(c * 100)
     whole_cents = finite & (scaled / 100 == c) & (F.abs(scaled) < F.lit(2.0 ** 53))
-    return (F.sum(F.when(whole_cents, scaled.cast("bigint"))),
-            F.sum(F.when(finite & ~whole_cents, c.try_cast(EXACT))),
-            F.sum(F.when(~finite, c)))
+    exact = F.when(finite & ~whole_cents, c.try_cast(EXACT))
+    held = whole_cents | F.coalesce(exact != 0, F.lit(False))
+    return (F.sum(F.when(whole_cents, scaled.cast("bigint"))), F.sum(F.when(held, exact)), F.sum(F.when(~held, c)))
 
 
 def combine_parts(cents: Column, rest: Column, not_finite: Column) -> Column:

@@ -26,6 +26,5 @@ def keep_first_copy(df: DataFrame, ignore: Sequence[str] = ("id", "created_at"),
     """Rows equal in every column except ``ignore`` are copies; keep the copy with the smallest ``order_col``."""
     compared = [c for c in df.columns if c not in ignore]
     carried = [c for c in df.columns if c in ignore]
-    first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in carried if c != order_col])).alias("_first")
-    kept = df.groupBy(*compared).agg(first)
-    return kept.select(*[F.col(f"_first.{c}").alias(c) if c in carried else F.col(c) for c in df.columns])
+    first = [F.min(c).alias(c) if c == order_col else F.min_by(c, order_col).alias(c) for c in carried]
+    return df.groupBy(*compared).agg(*first).select(*df.columns)

@@ -1,8 +1,8 @@
 """Same-supplier line pairs: a line above a threshold and a line of a later order number.
 
 The pair set is quadratic per supplier (hundreds of millions of pairs on a few hundred thousand lines), so it is
-never materialised. Counting uses prefix sums over the (supplier, order number) histogram; sampling a few pairs
-uses the same histogram to find groups that have pairs and then touches a bounded number of their lines.
+never materialised. Counting uses prefix sums over the (supplier, order number) histogram; sampling a few pairs looks at
+a bounded number of lines per supplier.
 """
 
 from __future__ import annotations
@@ -37,27 +37,14 @@ def later_order_pairs(df: DataFrame, n: int = 15, key: str = "supplier_id", seq:
                       value: str = "amount", threshold: float = 5000) -> DataFrame:
     """Up to ``n`` distinct pairs (all of them if fewer): key, a.seq, a.value, b.seq as seq_2, b.value as value_2.
 
-    Pairs are grouped by their left line's (key, seq): a group holds left_rows * rows_after pairs, both counts read
-    from the prefix-summed histogram. The first ``n`` groups that have pairs hold at least ``n`` pairs between
-    them (or all pairs when there are fewer), and every group's pairs are covered by at most ``n`` of its left
-    lines and ``n`` of its later lines. Those lines are picked with rank filters, which Spark applies inside each
-    partition before the shuffle, so a supplier or order holding a third of the table never lands in one task.
+    Each key takes part with its ``n`` lines above the threshold with the lowest order numbers and its ``n`` lines with the
+    highest. Between them these hold ``n`` pairs, or all pairs of the key if it has fewer. Spark applies the rank filters
+    inside each partition before the shuffle, so a key with a third of the table sends few lines.
     """
-    lines = _eligible(df, key, seq)
-    histogram = lines.groupBy(key, seq).agg(F.count(F.lit(1)).alias("_rows"),
-                                            F.count_if(F.col(value) > F.lit(threshold)).alias("_left"))
-    placed = group_prefix_sums(histogram, [key], [seq], ["_rows"], with_totals=True)
-    groups = placed.where((F.col("_left") > 0) & (F.col("_rows_total") - F.col("_rows_before") - F.col("_rows") > 0))
-    chosen = groups.orderBy(key, seq).limit(n).select(key, F.col(seq).alias("_from"))
-
-    left = (lines.join(F.broadcast(chosen), (lines[key] == chosen[key]) & (lines[seq] == chosen["_from"]))
-            .where(F.col(value) > F.lit(threshold))
-            .select(lines[key], F.col("_from"), lines[seq].alias(seq), lines[value].alias(value)))
-    right = (lines.join(F.broadcast(chosen), (lines[key] == chosen[key]) & (lines[seq] > chosen["_from"]))
-             .select(lines[key], F.col("_from"), lines[seq].alias(f"{seq}_2"), lines[value].alias(f"{value}_2")))
-    group = Window.partitionBy(key, "_from")
-    left = left.withColumn("_i", F.row_number().over(group.orderBy(value))).where(F.col("_i") <= n)
-    right = right.withColumn("_j", F.row_number().over(group.orderBy(f"{seq}_2", f"{value}_2"))) \
-        .where(F.col("_j") <= n)
-    pairs = left.join(right, [key, "_from"])
+    lines = _eligible(df, key, seq).select(key, seq, value)
+    first, last = Window.partitionBy(key).orderBy(seq, value), Window.partitionBy(key).orderBy(F.desc(seq), F.desc(value))
+    left = lines.where(F.col(value) > F.lit(threshold)).withColumn("_i", F.row_number().over(first)).where(F.col("_i") <= n)
+    right = (lines.withColumn("_j", F.row_number().over(last)).where(F.col("_j") <= n)
+             .select(key, F.col(seq).alias(f"{seq}_2"), F.col(value).alias(f"{value}_2")))
+    pairs = left.join(right, key).where(F.col(seq) < F.col(f"{seq}_2"))
     return pairs.select(key, seq, value, f"{seq}_2", f"{value}_2").limit(n)

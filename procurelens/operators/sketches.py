@@ -2,16 +2,14 @@
 
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), merged map-side;
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``), merged map-side;
-* frequent items use Misra-Gries summaries built per partition with pandas over Arrow batches (at most
-  ``capacity`` counters per partition), then added up per word in an ordinary distributed aggregation;
+* frequent items use Spark's frequent-items sketch (``approx_top_k``), merged map-side;
 * exact lower medians use prefix sums over a (group, value) histogram, so a large group is spread over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,29 +35,13 @@ def approx_quantiles_by(df: DataFrame, key: str, value: str, probabilities: Sequ
     return agg.select(key, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def _misra_gries(col: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch[col].value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({col: summary.index.astype(str), "n": summary.values.astype("int64")})
+def heavy_hitters(df: DataFrame, col: str, k: int = 20, capacity: int = 10000) -> DataFrame:
+    """The ``k`` most frequent non-NULL values of ``col`` and estimates of their counts, from Spark's frequent-items sketch.
 
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, col: str, capacity: int = 4000) -> DataFrame:
-    """Estimated counts of the frequent values of ``col`` (a string column), never above the true count.
-
-    Each partition keeps at most ``capacity`` counters; the summed estimate of a value is below its true count by at
-    most N / (capacity + 1) over the whole input of N values.
+    Tasks keep at most ``capacity`` counters each and merge them.
     """
-    partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(
-        _misra_gries(col, capacity), f"{col} string, n long")
-    return partial.groupBy(col).agg(F.sum("n").alias("n"))
+    top = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k({col}, {k}, {capacity})").alias("_top"))
+    return top.select(F.inline("_top")).select(F.col("item").alias(col), F.col("count").alias("n"))
 
 
 def lower_median_by(df: DataFrame, key: str, value: str, name: str = "median") -> DataFrame:

@@ -60,10 +60,10 @@ def split_bad_records(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that break a load rule, as written to a quarantine table under the work folder."""
-    path = f"{new_run_dir(spark, 'quarantine')}/bad_records"
-    split_bad_records(csv_lines(spark, folder), path)
-    return spark.read.parquet(path)
+    """The records that break a load rule, as written to a quarantine table; the others are written beside it, for the load."""
+    run = new_run_dir(spark, "quarantine")
+    split_bad_records(csv_lines(spark, folder), f"{run}/bad_records").write.parquet(f"{run}/good_records")
+    return spark.read.parquet(f"{run}/bad_records")
 
 
 def extract_file_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,12 +94,16 @@ def _csv_cell(x: Column) -> Column:
         .otherwise(x)
 
 
+def _new_name(header: Column) -> Column:
+    mapping = F.create_map(*[F.lit(x) for pair in S.EXTRACT_HEADER.items() for x in pair])
+    return F.coalesce(mapping[header], header)
+
+
 def header_mapping(lines: DataFrame) -> DataFrame:
     """Per file and header position: the name read and its snake_case name (unknown names kept)."""
-    mapping = F.create_map(*[F.lit(x) for pair in S.EXTRACT_HEADER.items() for x in pair])
     headers = X.header_fields(lines).select("file_name", F.posexplode("header").alias("pos", "header"))
     return headers.select("file_name", (F.col("pos") + 1).cast("int").alias("position"), "header",
-                          F.coalesce(mapping[F.col("header")], F.col("header")).alias("new_header"))
+                          _new_name(F.col("header")).alias("new_header"))
 
 
 def write_normalized_files(lines: DataFrame, output: str) -> DataFrame:
@@ -108,18 +112,12 @@ def write_normalized_files(lines: DataFrame, output: str) -> DataFrame:
     Output is a new folder with one subfolder per file (``file_name=...``); within a subfolder the part files come
     in line order, so a large file is written by many tasks.
     """
-    mapping = header_mapping(lines)
-    new_header = (mapping.groupBy("file_name")
-                  .agg(F.array_sort(F.collect_list(F.struct("position", "new_header"))).alias("h"))
-                  .select("file_name", F.array_join(F.transform("h", lambda e: _csv_cell(e["new_header"])), ",")
-                          .alias("new_line")))
-    body = lines.join(new_header, "file_name", "left").select(
-        "file_name", "line_no",
-        F.when(F.col("line_no") == 1, F.col("new_line")).otherwise(F.col("line")).alias("value"))
+    names = F.transform(C.csv_fields(C.strip_bom("line")), lambda header: _csv_cell(_new_name(header)))
+    body = lines.select("file_name", "line_no", F.when(F.col("line_no") == 1, F.array_join(names, ",")).otherwise(F.col("line")).alias("value"))
     (body.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
      .select("file_name", "value")
      .write.partitionBy("file_name").text(output))
-    return mapping
+    return header_mapping(lines)
 
 
 def normalize_csv_headers(spark: SparkSession, folder: str) -> DataFrame:

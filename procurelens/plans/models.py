@@ -68,7 +68,8 @@ def positive_amount_rows(lines: DataFrame) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE, R-squared and MAE of quantity taken as a prediction of amount, over positive-amount lines."""
-    return M.regression_metrics(positive_amount_rows(purchase_lines(spark, folder)), "amount", "quantity")
+    lines = M.model_ready(purchase_lines(spark, folder), ["amount", "quantity"], ["amount", "quantity"])
+    return M.regression_metrics(lines.where(F.col("amount") > 0), "amount", "quantity")
 
 
 REGRESSION_METRICS_SQL = """
@@ -76,7 +77,7 @@ SELECT count(*) AS rows, sqrt(avg((quantity - amount) * (quantity - amount))) AS
        CASE WHEN var_pop(amount) > 0 THEN 1 - sum((quantity - amount) * (quantity - amount))
             / (var_pop(amount) * count(*)) END AS r2,
        avg(abs(quantity - amount)) AS mae
-FROM purchase_lines WHERE amount > 0 AND quantity IS NOT NULL AND order_no IS NOT NULL
+FROM purchase_lines WHERE amount > 0 AND quantity IS NOT NULL
   AND NOT isnan(amount) AND NOT isnan(quantity)
 """
 

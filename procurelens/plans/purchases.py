@@ -225,15 +225,14 @@ def goods_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
            .agg(exact_sum(F.when(item == "B", F.col("amount"))).alias("goods_amount"),
                 exact_sum(F.when(item == "S", F.col("amount"))).alias("services_amount"),
                 exact_sum(F.when(item.isNull() | ~item.isin("B", "S"), F.col("amount"))).alias("other_amount")))
-    both = F.col("goods_amount") + F.col("services_amount")
-    return (agg.withColumn("goods_share", F.when(both != 0, F.col("goods_amount") / both))
+    goods, services = (F.coalesce(c, F.lit(0.0)) for c in ("goods_amount", "services_amount"))
+    return (agg.withColumn("goods_share", F.when(goods + services != 0, goods / (goods + services)))
             .orderBy("month"))
 
 
 GOODS_SHARE_BY_MONTH_SQL = """
 SELECT month, goods_amount, services_amount, other_amount,
-       CASE WHEN goods_amount + services_amount <> 0 THEN goods_amount / (goods_amount + services_amount) END
-         AS goods_share
+       coalesce(goods_amount, 0) / nullif(coalesce(goods_amount, 0) + coalesce(services_amount, 0), 0) AS goods_share
 FROM (
   SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
          sum(amount) FILTER (WHERE item_type = 'B') AS goods_amount,
@@ -529,7 +528,7 @@ def split_order_suspects(spark: SparkSession, folder: str, threshold: float = 10
     near_orders = orders.where(F.col("supplier_id").isNotNull() & F.col("order_date").isNotNull()
                                & (F.col("total") >= near * threshold) & (F.col("total") < threshold))
     days = near_orders.groupBy("supplier_id", "order_date").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total").alias("combined_amount"))
+        F.count(F.lit(1)).alias("orders"), exact_sum("total").alias("combined_amount"))
     return days.where((F.col("orders") >= 2) & (F.col("combined_amount") >= threshold))
 
 

@@ -14,9 +14,9 @@ from procurelens.functions.text import (DOCUMENT_SPACE_SPLIT, SPACE_SPLIT, token
                                         is_blank_text, lowercase)
 from procurelens.operators import reports as R
 from procurelens.operators.sketches import heavy_hitters
-from procurelens.session import new_run_dir, spread_rows
+from procurelens.session import new_run_dir
 from procurelens.sources.tables import documents, text_lines
-from procurelens.sources.text import read_key_values, write_key_values
+from procurelens.sources.text import read_key_values, read_lines, write_key_values
 
 # Words of the frequency definition (space-split, kept when visible, lower-cased), for SQL engines with RE2.
 FREQUENCY_WORDS_SQL = """
@@ -33,7 +33,6 @@ WHERE w <> ''
 def frequency_words(lines: DataFrame, col: str = "value", split_pattern: str = SPACE_SPLIT) -> DataFrame:
     """One row per kept word occurrence, lower-cased, with the other columns of its line."""
     others = [c for c in lines.columns if c != col]
-    lines = spread_rows(lines)
     return lines.select(*others, F.explode(tokenize_spaces(col, split_pattern)).alias("word")) \
         .withColumn("word", lowercase("word"))
 
@@ -41,7 +40,7 @@ def frequency_words(lines: DataFrame, col: str = "value", split_pattern: str = S
 def count_words(lines: DataFrame, col: str = "value") -> DataFrame:
     """One row per whitespace-separated word occurrence, case kept."""
     others = [c for c in lines.columns if c != col]
-    return spread_rows(lines).select(*others, F.explode(tokenize_whitespace(col)).alias("word"))
+    return lines.select(*others, F.explode(tokenize_whitespace(col)).alias("word"))
 
 
 def word_totals(words: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -117,9 +116,9 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 most frequent lower-cased words, estimated with per-partition Misra-Gries summaries."""
+    """The 20 most frequent lower-cased words, estimated with a frequent-items sketch."""
     words = frequency_words(text_lines(spark, folder).select("value"))
-    estimates = heavy_hitters(words, "word", capacity=4000)
+    estimates = heavy_hitters(words, "word", 20)
     return (estimates.orderBy(F.col("n").desc(), F.col("word").asc()).limit(20)
             .select("word", F.col("n").alias("n_estimate")))
 
@@ -187,3 +186,11 @@ SELECT w AS word, count(*) AS n
 FROM (SELECT unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS w FROM documents)
 WHERE w <> '' GROUP BY 1 ORDER BY word
 """
+
+
+def count_words_under(spark: SparkSession, path: str) -> DataFrame:
+    """Words of the text files under ``path`` with their counts, by both definitions: ``counting`` is ``lower`` for the
+    lower-cased words of the frequency count and ``exact`` for the case-sensitive ones."""
+    lines = read_lines(spark, path)
+    lower, exact = word_totals(frequency_words(lines)), word_totals(count_words(lines))
+    return lower.select(F.lit("lower").alias("counting"), "word", "n").unionByName(exact.select(F.lit("exact").alias("counting"), "word", "n"))

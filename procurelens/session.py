@@ -93,20 +93,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before per-row work that is heavy (parsing, tokenizing), when needed.
-
-    A Parquet file with a single row group is read by one task. When a scan yields fewer partitions than the
-    session has cores, the rows are dealt round-robin over that many partitions; larger inputs already arrive in
-    enough splits and are left as they are, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df

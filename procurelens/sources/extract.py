@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from procurelens import schema as S
 from procurelens.functions import cells as C
-from procurelens.session import spread_rows
 
 # Load rules in ascending name order, each with a description; a record breaking a rule cannot be loaded.
 RULES = {
     "amount_too_large": "amount or quantity of 10^13 or more",
     "bad_integer": "an integer column holds text that is not an optional sign and digits",
+    "bigint_out_of_range": "supplier_id or order_no beyond 64 bits",
     "category_code_too_long": "category_code over 50 characters",
     "int_out_of_range": "a 32-bit column outside its range",
     "missing_cutoff_date": "no cutoff_date",
@@ -51,7 +51,7 @@ def records(csv_lines: DataFrame, keep_line: bool = False) -> DataFrame:
 
     Fields are unquoted and not trimmed; an empty or absent field is NULL; fields after the 18th are dropped.
     """
-    recs = spread_rows(csv_lines.where(is_record_line()))
+    recs = csv_lines.where(is_record_line())
     with_fields = recs.select("file_name", "line_no", "line", C.csv_fields("line").alias("_fields"))
     keep = ["file_name", "line_no"] + (["line"] if keep_line else [])
     cells = [F.size("_fields").cast("int").alias("field_count")]
@@ -83,11 +83,15 @@ def rule_checks(recs: DataFrame) -> dict[str, Column]:
         return F.col(f"_int_{c}") & ~F.col(f"_miss_{c}") & F.when(
             too_long, value.isNull() | (value < F.lit(C.INT_MIN)) | (value > F.lit(C.INT_MAX))).otherwise(False)
 
+    def beyond_64_bits(c: str) -> Column:
+        return F.col(f"_int_{c}") & ~F.col(f"_miss_{c}") & F.trim(c).try_cast("bigint").isNull()
+
     text_limits = [F.coalesce(F.length(c) > limit, F.lit(False))
                    for c, limit in S.SHORT_TEXT_LIMITS.items() if c != "category_code"]
     checks = {
         "amount_too_large": F.col("_big_amount") | F.col("_big_quantity"),
         "bad_integer": _any([bad_integer(c) for c in S.INTEGER_COLUMNS]),
+        "bigint_out_of_range": _any([beyond_64_bits(c) for c in S.BIGINT_COLUMNS]),
         "category_code_too_long": F.coalesce(F.length("category_code") > S.SHORT_TEXT_LIMITS["category_code"],
                                              F.lit(False)),
         "int_out_of_range": _any([out_of_range(c) for c in S.INT_COLUMNS]),

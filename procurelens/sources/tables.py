@@ -12,6 +12,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def arriving(folder: str, name: str) -> str:
+    """The path of a table for a stream, as a pattern: it then may be a single file or a folder of part files."""
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Any table of ``folder`` by name."""
     return spark.read.parquet(table_path(folder, name))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path`` (column ``value``)."""
-    return spark.read.text(path)
+    """One row per line of the text files under ``path``, subfolders included (column ``value``)."""
+    return spark.read.option("recursiveFileLookup", "true").text(path)
 
 
 def write_key_values(df: DataFrame, key: str, value: str, path: str) -> None:

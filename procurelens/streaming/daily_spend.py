@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from procurelens import schema as S
 from procurelens.functions.money import exact_sum
 from procurelens.session import new_run_dir
+from procurelens.sources.tables import arriving
 from procurelens.streaming.batches import append_batch, latest_per_key, read_batches
 
 
@@ -49,7 +50,7 @@ def start_daily_spend(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 def stream_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stream over the line table of ``folder`` until it has caught up; return the results table."""
     run = new_run_dir(spark, "stream_daily_spend")
-    query = start_daily_spend(spark, folder, f"{run}/checkpoint", f"{run}/results", "purchase_lines.parquet")
+    query = start_daily_spend(spark, arriving(folder, "purchase_lines"), f"{run}/checkpoint", f"{run}/results")
     query.awaitTermination()
     return read_daily_spend(spark, f"{run}/results")
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from procurelens import schema as S
 from procurelens.plans.words import FREQUENCY_WORDS_SQL, frequency_words
 from procurelens.session import new_run_dir
+from procurelens.sources.tables import arriving
 from procurelens.streaming.batches import append_batch, latest_per_key, read_batches
 
 
@@ -42,7 +43,7 @@ def start_word_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stream over the text lines of ``folder`` until it has caught up; return the current counts."""
     run = new_run_dir(spark, "stream_word_counts")
-    query = start_word_counts(spark, folder, f"{run}/checkpoint", f"{run}/results", "text_lines.parquet")
+    query = start_word_counts(spark, arriving(folder, "text_lines"), f"{run}/checkpoint", f"{run}/results")
     query.awaitTermination()
     return read_word_counts(spark, f"{run}/results")
 

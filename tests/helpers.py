@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["purchase_lines", "csv_lines", "loaded_lines", "text_lines", "lineitem", "orders", "part", "documents"]
+TABLES = ["purchase_lines", "csv_lines", "loaded_lines", "report_lines", "text_lines", "lineitem", "orders", "part", "documents"]
 
 
 def sql_rows(folder: str, sql: str) -> list[tuple]:

@@ -1,8 +1,8 @@
-"""Work-folder and checkpoint settings, and spreading single-split scans."""
+"""Work-folder and checkpoint settings."""
 
 from __future__ import annotations
 
-from procurelens.session import ensure_checkpoint_dir, new_run_dir, spread_rows, work_root
+from procurelens.session import ensure_checkpoint_dir, new_run_dir, work_root
 
 
 def test_work_root_prefers_the_library_setting(spark):
@@ -14,12 +14,3 @@ def test_work_root_prefers_the_library_setting(spark):
 def test_existing_checkpoint_folder_is_kept(spark):
     before = spark.sparkContext.getCheckpointDir()
     assert ensure_checkpoint_dir(spark) == before
-
-
-def test_spread_rows_only_when_the_scan_is_narrow(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 100, numPartitions=1)
-    wide = spark.range(0, 100, numPartitions=cores + 1)
-    assert spread_rows(narrow).rdd.getNumPartitions() == cores
-    assert spread_rows(wide).rdd.getNumPartitions() == cores + 1
-    assert sorted(r.id for r in spread_rows(narrow).collect()) == list(range(100))

@@ -76,3 +76,26 @@ def test_stream_rejections_match_the_load_report(spark, sf001):
     from procurelens.plans import extracts as E
     bad = {r.file_name for r in E.validate_extract(spark, sf001).collect()}
     assert set(rejected) == bad and all(rejected.values())
+
+
+def test_tables_stored_as_folders_stream_alike(spark, sf001, scratch_dir):
+    for table in ("purchase_lines", "text_lines", "csv_lines", "loaded_lines"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(2).write.parquet(f"{scratch_dir}/{table}.parquet")
+    for job in (daily_spend.stream_daily_spend, word_stream.stream_word_counts):
+        assert same_rows(job(spark, scratch_dir).collect(), job(spark, sf001).collect())
+    columns = ["file_name", "records_read", "bad_records", "first_bad_line", "first_violation"]
+    streamed = extract_stream.extract_stream_rejections(spark, scratch_dir)
+    assert same_rows(streamed.select(columns).collect(), extract_stream.extract_stream_rejections(spark, sf001).select(columns).collect())
+    assert extract_stream.incremental_extract_stream(spark, scratch_dir).count() == L.load_extract(spark, sf001).count()
+
+
+def test_half_written_attempt_is_not_read(spark, scratch_dir):
+    """An attempt that a crash cut short has rows, but no record of having finished."""
+    from procurelens.streaming.batches import append_batch, read_batches
+
+    rows = spark.range(10)
+    for name in ("a0", "azz"):
+        rows.limit(3).write.parquet(f"{scratch_dir}/out/rows/batch_id=0/attempt={name}")
+    append_batch(rows, f"{scratch_dir}/out", 0)
+    append_batch(rows, f"{scratch_dir}/out", 0)
+    assert sorted(r.id for r in read_batches(spark, f"{scratch_dir}/out", rows.schema).collect()) == list(range(10))
