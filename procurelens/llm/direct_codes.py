@@ -16,7 +16,7 @@ MARKS_PER_COUNT = 512
 
 def encode(ids: np.ndarray) -> bytes:
     """The file of ``ids``, unsigned integers of up to 32 bits."""
-    parts, counts, rest = [], [], ids.astype("<u4")
+    parts, counts, rest = [], [], ids.astype("<u4", copy=False)
     while len(rest) or not counts:
         more = rest > 255
         marks = np.packbits(more, bitorder="little")

@@ -24,7 +24,7 @@ from procurelens.sources.tables import read_table
 #: Ids after which a task begins its next file, and most ids that a reader takes at once besides a longer document.
 FILE_TOKENS = 8_000_000
 #: Words whose ids a worker process remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder:
@@ -120,9 +120,10 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
         end, held, ids, first = np.array([end_id], "<u4").tobytes(), [], [], 0
 
         def flushed() -> pa.RecordBatch:
-            path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids"
+            path, packed = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids", b"".join(ids)
+            ids.clear()  # before the codes take their own memory
             with create_file(path) as out:
-                out.write(direct_codes.encode(np.frombuffer(b"".join(ids), "<u4")))
+                out.write(direct_codes.encode(np.frombuffer(packed, "<u4")))
             doc, before, start, n = zip(*held)
             return pa.RecordBatch.from_arrays(
                 [pa.array(doc, doc_type), pa.array([part] * len(doc), pa.int32()), pa.array(before), pa.array([path] * len(doc)),
