@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurelens.llm.decontaminate import words_of
 from procurelens.llm.storage import saved
 from procurelens.sources.tables import read_table
 
@@ -23,8 +24,6 @@ BUCKETS = 1 << 15
 STEM_LETTERS = 4
 WIDTHS = (1, 2, 3)
 PADDING = max(WIDTHS) - 1
-#: All but letters and digits of ASCII and other characters separate words; A-Z is lowered.
-_WORDS = bytes(c if c >= 0x80 or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else c + 32 if 0x41 <= c <= 0x5A else 0x20 for c in range(256))
 #: Most labelled rows, and most of their words, that one model learns from.
 SAMPLE_ROWS, SAMPLE_WORDS = 12_000, 12_000_000
 #: Words that are scored at a time.
@@ -33,7 +32,7 @@ STRETCH = 100_000
 
 def hashed_words(text: bytes) -> np.ndarray:
     """Two bucket numbers per word, of the word and of its first letters; a text ends with two empty words."""
-    words = text.translate(_WORDS).split() or [b""]
+    words = words_of(text) or [b""]
     words += [b""] * PADDING
     stems = [w[:STEM_LETTERS] for w in words] if text.isascii() else [w.decode("utf-8", "replace")[:STEM_LETTERS].encode() for w in words]
     whole, stem = (np.fromiter(map(zlib.crc32, w), np.int64, len(w)) % BUCKETS for w in (words, stems))

@@ -360,6 +360,7 @@ def test_trigram_queries():
 
 
 def test_digest_of_the_listed_spans(spark):
+    """A made-up credential."""
     row = spark.createDataFrame([(1, "token=abcdefgh")], "doc_id long, text string")
     found = secret_scan.find_secrets(row).select(listed({"assign": personal_data.F.col("assign")}).alias("spans")).first()
     assert found["spans"] == "assign:0:14" and len(hashlib.sha256(found["spans"].encode()).hexdigest()) == 64
