@@ -2,7 +2,7 @@
 
 Jobs that must write (tables, checkpoints, stream progress) put their files under one shared folder. On a cluster
 that folder is the one named by ``spark.checkpoint.dir``; ``spark.procurelens.work.dir`` overrides it. When neither
-is set, the warehouse folder of the session is used, which on a cluster is shared storage as well.
+is set, a local session uses its warehouse folder; on a cluster that is an error.
 
 Nothing in the library deletes or overwrites data it did not create in the same run: every job writes into a
 folder that did not exist before (``new_run_dir``), and writers that take a path fail when it already exists.
@@ -56,6 +56,8 @@ def work_root(spark: SparkSession) -> str:
     checkpoint_dir = _context_checkpoint_dir(spark)
     if checkpoint_dir:
         return checkpoint_dir.rstrip("/")
+    if not (_conf(spark, "spark.master") or "local").startswith("local"):
+        raise ValueError(f"Set spark.checkpoint.dir or {WORK_DIR_KEY} to a folder that the driver and all executors share")
     return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/procurelens_work"
 
 
