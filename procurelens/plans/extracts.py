@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from procurelens import schema as S
 from procurelens.functions import cells as C
 from procurelens.operators.prefix import group_prefix_sums, positional_ids
-from procurelens.session import new_run_dir
+from procurelens.session import checkpointed, new_run_dir
 from procurelens.sources import extract as X
 from procurelens.sources.tables import csv_lines, loaded_lines
 
@@ -156,30 +156,50 @@ def duplicate_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     return identical_files(csv_lines(spark, folder))
 
 
+def extract_chain(lines: DataFrame) -> DataFrame:
+    """The quarterly extracts of each folder by the date in their names: file_name, previous and next (null at the ends)."""
+    files = (lines.select("file_name").distinct().where(F.col("file_name").rlike(EXTRACT_NAME_PATTERN))
+             .select("file_name", F.regexp_extract("file_name", EXTRACT_NAME_PATTERN, 1).alias("unit"),
+                     F.regexp_extract("file_name", EXTRACT_NAME_PATTERN, 2).alias("stamp")))
+    by_unit = Window.partitionBy("unit").orderBy("stamp", "file_name")
+    return files.select("file_name", F.lag("file_name").over(by_unit).alias("previous"), F.lead("file_name").over(by_unit).alias("next"))
+
+
+def beside_previous(per_file: DataFrame, chain: DataFrame, keys: list[str], figures: list[str]) -> DataFrame:
+    """Per compared file and key, each figure in the file (``<figure>_after``) and in the previous one (``<figure>_before``).
+
+    ``per_file`` has one row per file_name and key. Each row counts for its own file and for the next one, so both sides
+    meet in one aggregation, without a join of the files; a figure is null where a side lacks the key.
+    """
+    def role(file: Column, side: str) -> Column:
+        return F.struct(file.alias("_file"), *[
+            (F.col(f) if side == at else F.lit(None).cast(per_file.schema[f].dataType)).alias(f"{f}_{at}")
+            for f in figures for at in ("before", "after")])
+
+    own = F.when(F.col("previous").isNotNull(), F.col("file_name"))
+    rows = per_file.join(chain, "file_name").select(*keys, F.inline(F.array(role(own, "after"), role(F.col("next"), "before"))))
+    sides = [f"{f}_{at}" for f in figures for at in ("before", "after")]
+    return (rows.where(F.col("_file").isNotNull()).groupBy(F.col("_file").alias("file_name"), *keys)
+            .agg(*[F.max(c).alias(c) for c in sides]))
+
+
 def new_records(lines: DataFrame) -> DataFrame:
     """Records of each quarterly extract that were not in the previous extract of the same folder.
 
     Two records are the same when all fields but the cutoff are equal as text. A record occurring k times in a
-    file and j times in the previous one contributes its last k - j occurrences. Occurrence numbers come from
-    prefix sums, so one record repeated very often does not land in one task.
+    file and j times in the previous one contributes its last k - j occurrences. Counts are compared first, so only
+    records that occur more often than before are put in order. Occurrence numbers come from prefix sums, so one
+    record repeated very often does not land in one task.
     """
     named = lines.where(F.col("file_name").rlike(EXTRACT_NAME_PATTERN))
-    files = (named.select("file_name").distinct()
-             .select("file_name", F.regexp_extract("file_name", EXTRACT_NAME_PATTERN, 1).alias("unit"),
-                     F.regexp_extract("file_name", EXTRACT_NAME_PATTERN, 2).alias("stamp")))
-    by_unit = Window.partitionBy("unit").orderBy("stamp", "file_name")
-    chain = files.select("file_name", F.lag("file_name").over(by_unit).alias("previous"))
-    key_cols = S.LINE_COLUMNS[1:]
     recs = X.records(named).select("file_name", "line_no", "order_date", "order_no",
-                                   F.array(*[F.col(c) for c in key_cols]).alias("_key"),
-                                   F.lit(1).alias("_one"))
-    counts = recs.groupBy("file_name", "_key").agg(F.count(F.lit(1)).alias("_j"))
-    current = recs.join(chain.where(F.col("previous").isNotNull()), "file_name")
-    placed = group_prefix_sums(current, ["file_name", "_key"], ["line_no"], ["_one"])
-    prev_counts = counts.withColumnRenamed("file_name", "previous")
-    joined = placed.join(prev_counts, ["previous", "_key"], "left")
-    keep = F.col("_one_before") + 1 > F.coalesce(F.col("_j"), F.lit(0))
-    return joined.where(keep).select("file_name", "line_no", "order_date", "order_no")
+                                   F.array(*[F.col(c) for c in S.LINE_COLUMNS[1:]]).alias("_key"), F.lit(1).alias("_one"))
+    counts = recs.groupBy("file_name", "_key").agg(F.count(F.lit(1)).alias("n"))
+    compared = beside_previous(counts, extract_chain(lines), ["_key"], ["n"])
+    known = F.coalesce("n_before", F.lit(0))
+    surplus = compared.where(F.col("n_after") > known).select("file_name", "_key", known.alias("_known"))
+    placed = group_prefix_sums(recs.join(surplus, ["file_name", "_key"]), ["file_name", "_key"], ["line_no"], ["_one"])
+    return placed.where(F.col("_one_before") >= F.col("_known")).select("file_name", "line_no", "order_date", "order_no")
 
 
 def extract_new_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,6 +207,69 @@ def extract_new_lines(spark: SparkSession, folder: str) -> DataFrame:
     return new_records(csv_lines(spark, folder))
 
 
+def revised_orders(lines: DataFrame) -> DataFrame:
+    """Orders that an extract added, revised or withdrew against the previous extract of the same folder.
+
+    An order is a pair of order number and item type; it is revised when its number of lines or its amount differs.
+    """
+    named = lines.where(F.col("file_name").rlike(EXTRACT_NAME_PATTERN))
+    order = ["order_no", "item_type"]
+    orders = (X.records(named).dropna(subset=order).groupBy("file_name", *order)
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum(C.clean_numeric("amount")).alias("amount")))
+    both = beside_previous(orders, extract_chain(lines), order, ["lines", "amount"])
+    same = (F.col("lines_before") == F.col("lines_after")) & F.col("amount_before").eqNullSafe(F.col("amount_after"))
+    change = (F.when(F.col("lines_before").isNull(), "new").when(F.col("lines_after").isNull(), "withdrawn")
+              .when(~same, "revised"))
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "file_name", *order, "change", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("lines_before", "lines_after")],
+        "amount_before", "amount_after")
+
+
+def order_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders added, revised or withdrawn by each quarterly extract."""
+    return revised_orders(csv_lines(spark, folder))
+
+
+def spend_statistics(lines: DataFrame, groupings: list[str], within: list[str] | None = None, **more: Column) -> DataFrame:
+    """Spend statistics of lines from any source (extract files, a Parquet or a database table) by each of ``groupings``.
+
+    One row per grouping (``grouped_by``) and value (``group_value``, null being a group of its own), separately for
+    each value of the ``within`` columns: largest, smallest, mean and total amount over the amounts present, and all
+    lines. ``more`` adds aggregates. All groupings come from one pass over the lines.
+    """
+    within = within or []
+    amount = F.col("amount").try_cast(S.MONEY)
+    values = F.array(*[F.struct(F.lit(g).alias("grouped_by"), F.col(g).cast("string").alias("group_value")) for g in groupings])
+    kept = [c for c in lines.columns if c not in ("amount", "grouped_by", "group_value")]
+    return (lines.select(*kept, amount.alias("amount"), F.inline(values)).groupBy(*within, "grouped_by", "group_value")
+            .agg(F.max("amount").alias("max_amount"), F.min("amount").alias("min_amount"),
+                 (F.sum("amount").cast("double") / F.nullif(F.count("amount"), F.lit(0))).alias("mean_amount"),
+                 F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("lines"),
+                 *[value.alias(name) for name, value in more.items()]))
+
+
+def latest_extract_spending(lines: DataFrame) -> DataFrame:
+    """Spend statistics of each buying unit's latest extract that the load would accept, by funding source and item type.
+
+    Extracts are cumulative, so the latest one holds a unit's whole spend. Every file is summed up in the pass that
+    checks its records; the choice of files then works on those small sums.
+    """
+    recs = checked_records(lines.where(F.col("file_name").rlike(EXTRACT_NAME_PATTERN)))
+    cleaned = recs.select("file_name", "reasons", C.clean_numeric("amount").alias("amount"),
+                          *[F.when(~C.is_missing(c), F.col(c)).alias(c) for c in ("funding_source", "item_type")])
+    sums = checkpointed(spend_statistics(cleaned, ["funding_source", "item_type"], ["file_name"],
+                                         bad_records=F.count_if(F.size("reasons") > 0)))
+    unit, stamp = (F.regexp_extract("file_name", EXTRACT_NAME_PATTERN, i) for i in (1, 2))
+    valid = sums.groupBy("file_name").agg(F.sum("bad_records").alias("bad")).where("bad = 0")
+    latest = valid.groupBy(unit.alias("unit")).agg(F.max_by("file_name", stamp).alias("file_name")).select("file_name")
+    return sums.join(latest, "file_name").drop("bad_records")
+
+
+def extract_spending_report(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw extract files to the spending report of each buying unit."""
+    return latest_extract_spending(csv_lines(spark, folder))
+
+
 def max_id(target: DataFrame) -> int:
     """The largest id of a load target, 0 when it is empty."""
     return int(target.agg(F.max("id")).first()[0] or 0)
