@@ -8,25 +8,35 @@ number of ids at each level, the number of levels and a closing mark.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 CLOSING = b"DACIDS01"
 MARKS_PER_COUNT = 512
 
 
-def encode(ids: np.ndarray) -> bytes:
-    """The file of ``ids``, unsigned integers of up to 32 bits."""
-    parts, counts, rest = [], [], ids.astype("<u4", copy=False)
+def pieces(ids: np.ndarray) -> Iterator[bytes]:
+    """The file of ``ids``, unsigned integers of up to 32 bits, piece by piece; only one level is held at a time."""
+    counts, rest = [], ids.astype("<u4", copy=False)
     while len(rest) or not counts:
+        yield rest.astype(np.uint8).tobytes()
         more = rest > 255
         marks = np.packbits(more, bitorder="little")
         full = np.zeros(-(-len(rest) // MARKS_PER_COUNT) * (MARKS_PER_COUNT // 8), np.uint8)
         full[: len(marks)] = marks
         before = np.cumsum(np.bitwise_count(full.reshape(-1, MARKS_PER_COUNT // 8)).sum(axis=1, dtype="<u8"))
-        parts += [rest.astype(np.uint8).tobytes(), full.tobytes(), np.concatenate([[0], before])[:-1].astype("<u8").tobytes()]
+        yield full.tobytes()
+        yield np.concatenate([[0], before])[:-1].astype("<u8").tobytes()
         counts.append(len(rest))
-        rest = rest[more] >> 8
-    return b"".join([*parts, np.array([*counts, len(counts)], "<u8").tobytes(), CLOSING])
+        rest = rest[more]  # a copy, so it can be shifted in place
+        rest >>= 8
+    yield np.array([*counts, len(counts)], "<u8").tobytes() + CLOSING
+
+
+def encode(ids: np.ndarray) -> bytes:
+    """The whole file of ``ids``."""
+    return b"".join(pieces(ids))
 
 
 class TokenFile:

@@ -123,7 +123,8 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
             path, packed = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids", b"".join(ids)
             ids.clear()  # before the codes take their own memory
             with create_file(path) as out:
-                out.write(direct_codes.encode(np.frombuffer(packed, "<u4")))
+                for piece in direct_codes.pieces(np.frombuffer(packed, "<u4")):
+                    out.write(piece)
             doc, before, start, n = zip(*held)
             return pa.RecordBatch.from_arrays(
                 [pa.array(doc, doc_type), pa.array([part] * len(doc), pa.int32()), pa.array(before), pa.array([path] * len(doc)),
