@@ -55,6 +55,23 @@ def test_extract_stream_equals_batch_load(spark, sf001, scratch_dir):
     assert extract_stream.read_rejected_files(spark, f"{scratch_dir}/rej").count() == 1
 
 
+def test_announced_extracts_load_one_by_one(spark, sf001, scratch_dir):
+    """Stopped after every extract and started again, the stream goes on with the next one."""
+    lines, earlier = spark.read.parquet(f"{sf001}/csv_lines.parquet"), spark.read.parquet(f"{sf001}/loaded_lines.parquet")
+    announced, target, rejected = f"{scratch_dir}/announced", f"{scratch_dir}/target", f"{scratch_dir}/rejected"
+    extract_stream.seed_stream_target(earlier, target, copy=False)
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    for n, name in enumerate(names):
+        extract_stream.announce_extracts(lines.where(F.col("file_name") <= name), announced)
+        _drain(extract_stream.start_announced_loader(spark, announced, lines, target, f"{scratch_dir}/ck", rejected))
+        batches = spark.read.parquet(f"{target}/finished")
+        assert sorted(r.batch_id for r in batches.collect()) == list(range(-1, n + 1))
+    streamed = earlier.unionByName(extract_stream.read_stream_target(spark, target)).drop("created_at")
+    batch = L.load_extract(spark, sf001).drop("created_at")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert extract_stream.read_rejected_files(spark, rejected).count() == 1
+
+
 def test_replayed_batch_shows_once(spark, sf001, scratch_dir):
     lines = spark.read.parquet(f"{sf001}/csv_lines.parquet")
     target, rejected = f"{scratch_dir}/target", f"{scratch_dir}/rej"
@@ -99,3 +116,11 @@ def test_half_written_attempt_is_not_read(spark, scratch_dir):
     append_batch(rows, f"{scratch_dir}/out", 0)
     append_batch(rows, f"{scratch_dir}/out", 0)
     assert sorted(r.id for r in read_batches(spark, f"{scratch_dir}/out", rows.schema).collect()) == list(range(10))
+
+
+def test_stream_of_no_extracts(spark, sf001, scratch_dir):
+    spark.read.parquet(f"{sf001}/csv_lines.parquet").limit(0).write.parquet(f"{scratch_dir}/csv_lines.parquet")
+    earlier = spark.read.parquet(f"{sf001}/loaded_lines.parquet")
+    earlier.write.parquet(f"{scratch_dir}/loaded_lines.parquet")
+    assert extract_stream.incremental_extract_stream(spark, scratch_dir).count() == earlier.count()
+    assert extract_stream.extract_stream_rejections(spark, scratch_dir).count() == 0
