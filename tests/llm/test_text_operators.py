@@ -135,6 +135,20 @@ def test_passages_match_all_windows(spark):
     assert clean.filter("text is null").count() == 1
 
 
+def test_items_beyond_one_automaton_are_searched_in_parts(spark, monkeypatch):
+    """Made-up items and texts over few words; several automata find and cut what a single one does."""
+    draw = random.Random(6)
+    text = lambda n: " ".join(draw.choices(["a", "B", "cé", "1"], k=n))
+    items = spark.createDataFrame([(f"i{k}", text(n)) for k, n in enumerate([3, 5, 6, 30])], "item_id string, text string")
+    docs = spark.createDataFrame([*((k, text(draw.randint(0, 40)), "en", "s", "x") for k in range(60)), (99, None, None, None, None)], DOCS)
+    run = lambda: [sorted(map(tuple, t.collect()), key=str) for t in (
+        decontaminate.find_passages(docs, items, window=5), decontaminate.remove_passages(docs, items, window=5, max_coverage=0.6))]
+    whole = run()
+    monkeypatch.setattr(decontaminate, "MAX_ITEM_BYTES", 40)
+    assert len(list(decontaminate.passage_indexes(items, window=5))) > 2
+    assert run() == whole
+
+
 def test_no_items_leave_texts_alone(spark, docs):
     empty = spark.createDataFrame([], "item_id string, text string")
     assert sorted(decontaminate.remove_passages(docs, empty).collect(), key=str) == sorted(docs.collect(), key=str)
