@@ -5,10 +5,9 @@ context stays when the words that follow it differ enough from those that follow
 are frequent after it; all others share the rest in proportion to the shorter context. A word is scored in the state of the
 longest context that precedes it.
 
-Contexts must make up ``CONTEXT_SHARE`` of all tokens, and named words ``WORD_SHARE`` of their context. No more than
-``1 / (CONTEXT_SHARE * WORD_SHARE)`` entries per length can meet that, so tasks can hold the whole tree at any size of the
-corpus. The vocabulary grows with it and stays distributed: words below ``CONTEXT_SHARE * WORD_SHARE`` of all tokens meet
-their counts in a join.
+Contexts must be seen ``LEAST_COUNT`` times, so the tree grows with the corpus. Named words make up ``WORD_SHARE`` of their
+context. Tasks hold the contexts with ``CONTEXT_SHARE`` of all tokens, of which there are no more than ``1 / CONTEXT_SHARE`` per
+length at any size of the corpus. Rarer contexts and rare words stay in a distributed table, which texts meet in a join.
 """
 
 from __future__ import annotations
@@ -16,8 +15,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from math import fsum, log, log10
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +31,14 @@ from procurelens.sources.tables import read_table
 CONTEXT_SHARE, WORD_SHARE, DEPTH = 5e-4, 1e-2, 2
 #: Least gain in log-likelihood (natural) for which a context stays, and the count by which a context trusts its shorter form.
 LEAST_GAIN, TRUST = 20.0, 4.0
+#: How often a context, and a word named by a context that tasks don't hold, must be seen.
+LEAST_COUNT, LEAST_NAMED = 32, 4
 #: The token after the last word of a text; no word has white space.
 END = b"\n"
 #: Distinct keys that a task counts before it passes them on.
 HELD_KEYS = 300_000
+#: The bits of a ``KeyFilter``, as a power of two, and odd numbers that spread hashes over them.
+FILTER_BITS, MIX, SPREAD = 26, 0x5851F42D4C957F2D, 0x9E3779B97F4A7C15
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -61,16 +67,62 @@ def _counted(texts: DataFrame, keys: Callable[[list[bytes]], Iterable[bytes]]) -
     return texts.select("text").mapInArrow(of, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+class KeyFilter:
+    """Tells which contexts and runs may be in a table of keys, in fixed memory. It errs only towards yes.
+
+    The key of a context is its words with a space before each and one at the end; that of a run ends with the word that follows.
+    """
+
+    def __init__(self, keys: DataFrame):
+        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots = np.zeros(len(batch), np.uint64)
+                for row, key in enumerate(batch.column("token").to_pylist()):
+                    mixed = 0
+                    for word in key.split(b" ")[1:]:
+                        mixed = (mixed * MIX + crc32(word)) % 2**64
+                    slots[row] = (mixed * SPREAD) % 2**64 >> (64 - FILTER_BITS)
+                bits = np.left_shift(np.uint64(1), slots & np.uint64(63)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array((slots >> np.uint64(6)).astype(np.int64)), pa.array(bits)], ["block", "bits"])
+
+        blocks = keys.select("token").mapInArrow(of, "block long, bits long").groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        self.bits[blocks["block"].to_numpy()] = blocks["bits"].to_numpy().view(np.uint64)
+
+    def _has(self, mixed: np.ndarray) -> np.ndarray:
+        slots = (mixed * np.uint64(SPREAD)) >> np.uint64(64 - FILTER_BITS)
+        return (self.bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    def places(self, tokens: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where contexts of ``length`` words begin that may be in the table, and whether the run with the next word may be, too."""
+        hashes = np.fromiter(map(crc32, tokens), np.uint64, len(tokens))
+        mixed = np.zeros(max(0, len(tokens) - length), np.uint64)
+        for i in range(length):
+            mixed = mixed * np.uint64(MIX) + hashes[i : i + len(mixed)]
+        found = np.flatnonzero(self._has(mixed * np.uint64(MIX)))
+        return found, self._has(mixed[found] * np.uint64(MIX) + hashes[found + length])
+
+    def keys(self, tokens: list[bytes]) -> Iterator[bytes]:
+        """The keys of ``tokens`` that may be in the table."""
+        for length in range(1, DEPTH + 1):
+            for at, run in zip(*(x.tolist() for x in self.places(tokens, length))):
+                context = b" %b " % b" ".join(tokens[at : at + length])
+                yield context
+                if run:
+                    yield context + tokens[at + length]
+
+
 @dataclass
 class SuffixTree:
     """``base``: log10 probabilities of frequent words by themselves. ``contexts``: for runs of preceding words, what they add
-    to that for the words they name, and for all others."""
+    to that for the words they name, and for all others. ``rarer``: which contexts are in the distributed table."""
 
     tokens: int
     distinct: int
     base: dict[bytes, float]
     contexts: dict[tuple[bytes, ...], tuple[dict[bytes, float], float]] = field(default_factory=dict)
     last_words: set[bytes] = field(default_factory=set)
+    rarer: KeyFilter | None = None
 
     def smoothing(self) -> float:
         """The log10 of what counts plus one half are divided by."""
@@ -112,37 +164,82 @@ class SuffixTree:
         return total
 
 
+def _rarer_contexts(runs: DataFrame, contexts: DataFrame, words: DataFrame, shorter: DataFrame | None, smoothing: float) -> DataFrame:
+    """``(token, added)``: what ``contexts`` add to the shorter ones, by the rules of ``SuffixTree.grow``.
+
+    A context's own key has what it adds for every word, the key of a run what comes on top for a word that it names.
+    """
+    last = lambda column: F.substring_index(column, " ", -1)
+    text = F.col("token").cast("string")
+    named = runs.select(last(text).alias("word"), text.alias("run"), "n").withColumn("context", F.expr("left(run, length(run) - length(word) - 1)"))
+    named = named.join(contexts.select(text.alias("context"), F.col("n").alias("total")), "context")
+    named = named.filter((F.col("n") >= LEAST_NAMED) & (F.col("n") >= WORD_SHARE * F.col("total")))
+    named = named.join(words.select(text.alias("word"), F.col("n").alias("own")), "word")
+    known = F.log10(F.col("own") + 0.5) - smoothing
+    if shorter is not None:
+        for name, key in (("all", F.concat(F.lit(" "), last("context"), F.lit(" "))), ("one", F.concat(F.lit(" "), last("context"), F.lit(" "), "word"))):
+            named = named.withColumn("key", key).join(shorter.select(text.alias("key"), F.col("added").alias(name)), "key", "left").drop("key")
+            known = known + F.coalesce(name, F.lit(0.0))
+    named = named.withColumn("before", F.pow(F.lit(10.0), known))
+    named = named.withColumn("after", (F.col("n") + TRUST * F.col("before")) / (F.col("total") + TRUST))
+    ratio = F.col("after") / F.col("before")
+    grown = named.groupBy("context", "total").agg(
+        (1 - F.sum("after")).alias("left"), (1 - F.sum("before")).alias("left_before"), F.sum("n").alias("met"),
+        F.sum(F.col("n") * F.ln(ratio)).alias("gain"), F.collect_list(F.struct("word", F.log10(ratio).alias("added"))).alias("named"))
+    others = F.when(F.least("left", "left_before") < 1e-9, 1.0).otherwise(F.col("left") / F.col("left_before"))
+    grown = grown.withColumn("others", others).filter(F.col("gain") + (F.col("total") - F.col("met")) * F.ln("others") >= LEAST_GAIN)
+    share, context = F.log10("others"), F.concat(F.lit(" "), "context", F.lit(" "))
+    ones = F.transform("named", lambda x: F.struct(F.concat(context, x["word"]).cast("binary").alias("token"), (x["added"] - share).alias("added")))
+    both = F.concat(F.array(F.struct(context.cast("binary").alias("token"), share.alias("added"))), ones)
+    return grown.select(F.inline(both))
+
+
 def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    """The tree of all ``texts`` and their vocabulary, ``(token, n)``; the tree grows by one word of context per pass."""
+    """The tree of all ``texts``, and the table ``(token, n, added)`` of their vocabulary and of the contexts that tasks don't hold.
+
+    The tree grows by one word of context per pass.
+    """
     words = saved(_counted(texts, iter), "vocabulary")
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     tree, least = SuffixTree(tokens, distinct, {}), CONTEXT_SHARE * tokens
     counts = {bytes(r["token"]): r["n"] for r in words.filter(F.col("n") >= WORD_SHARE * least).collect()}
     tree.base = {w: log10(n + 0.5) - tree.smoothing() for w, n in counts.items()}
     contexts = {(w,): n for w, n in counts.items() if n >= least and w != END}
-    for _ in range(DEPTH):
-        # a run is as rare as its last word: only words frequent enough to be named, or to go on a context, are counted
-        needed = {c: min(WORD_SHARE * n, least) for c, n in contexts.items()}
+    before, shorter, rarer = words, None, []
+    for length in range(1, DEPTH + 1):
+        goes_on = F.substring_index(F.col("token").cast("string"), " ", -1) != END.decode()
+        before = before.filter((F.col("n") >= min(LEAST_COUNT, least)) & goes_on)
+        eligible = KeyFilter(before.select(F.concat(F.lit(b" "), "token", F.lit(b" ")).alias("token")))
 
-        def runs(tokens: list[bytes], needed=needed, length=len(next(iter(contexts), ()))) -> Iterator[bytes]:
-            for run in zip(*(tokens[i:] for i in range(length + 1))):
-                if (need := needed.get(run[:-1])) is not None and counts.get(run[-1], 0) >= need:
-                    yield b" ".join(run)
+        def runs(tokens: list[bytes], eligible=eligible, length=length) -> Iterator[bytes]:
+            for at in eligible.places(tokens, length)[0].tolist():
+                yield b" ".join(tokens[at : at + length + 1])
 
-        if not contexts:
-            break
+        met = saved(_counted(texts, runs).filter(F.col("n") >= min(LEAST_NAMED, WORD_SHARE * least)), "runs")
         followers: dict[tuple[bytes, ...], dict[bytes, int]] = {c: {} for c in contexts}
         longer = {}
-        for token, n in _counted(texts, runs).filter(F.col("n") >= min(needed.values())).collect():
+        for token, n in met.filter(F.col("n") >= WORD_SHARE * least).collect():
             *context, word = bytes(token).split(b" ")
-            if n >= WORD_SHARE * contexts[tuple(context)]:
+            if (total := contexts.get(tuple(context))) is None:
+                continue
+            if n >= WORD_SHARE * total:
                 followers[tuple(context)][word] = n
             if n >= least and word != END:
                 longer[*context, word] = n
         for context in sorted(contexts):
             tree.grow(context, contexts[context], followers[context])
-        contexts = longer
-    return tree, words
+        if least > LEAST_COUNT:
+            found = saved(_rarer_contexts(met, before.filter(F.col("n") < least), words, shorter, tree.smoothing()), "contexts")
+            rarer.append(found)
+            held = [(b" %b " % b" ".join(c), others, named) for c, (named, others) in tree.contexts.items() if len(c) == length]
+            rows = [(key, others) for key, others, _ in held] + [(key + w, x - others) for key, others, named in held for w, x in named.items()]
+            shorter = found.unionByName(texts.sparkSession.createDataFrame(rows, "token binary, added double"))
+        before, contexts = met, longer
+    table = words.withColumn("added", F.lit(None).cast("double"))
+    if rarer:
+        added = reduce(DataFrame.unionByName, rarer)
+        tree.rarer, table = KeyFilter(added), table.unionByName(added.withColumn("n", F.lit(None).cast("long")))
+    return tree, table
 
 
 def score(docs: DataFrame, tree: SuffixTree, words: DataFrame) -> DataFrame:
@@ -155,33 +252,34 @@ def score(docs: DataFrame, tree: SuffixTree, words: DataFrame) -> DataFrame:
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, row = known.value, TaskContext.get().partitionId() << 33
-        names = ["doc_id", "row", "n_tokens", "n_frequent", "base", "added", "token", "n"]
+        names = ["doc_id", "row", "n_tokens", "n_frequent", "base", "added", "token", "n", "times"]
         for batch in batches:
             for doc, text in zip(batch.column("doc_id"), batch.column("text").cast(pa.binary())):
                 tokens, row = tokens_of(text.as_py()), row + 1
                 base = [tree.base.get(w) for w in tokens]
                 rare = Counter(w for w, x in zip(tokens, base) if x is None)
                 found = [x for x in base if x is not None]
-                # the first row has the text's own figures; the key of a text without rare words is no word
-                keys = list(rare) or [b"\n%d" % row]
+                longer = Counter(tree.rarer.keys(tokens) if tree.rarer else ())
+                # the first row has the text's own figures; the key of a text without rare words and contexts is no word
+                keys = [*rare, *longer] or [b"\n%d" % row]
                 first = [(len(tokens), 0), (len(found), 0), (fsum(found), 0.0), (tree.added(tokens), 0.0)]
                 own = [pa.array([x] + [none] * (len(keys) - 1)) for x, none in first]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc.as_py()] * len(keys), doc.type), pa.array([row] * len(keys)), *own, pa.array(keys, pa.binary()),
-                     pa.array([rare[k] for k in keys])], names)
+                     pa.array([rare[k] for k in keys]), pa.array([longer[k] for k in keys])], names)
 
     docs = id_and_text(docs)
     schema = docs.select("doc_id").schema
     for name in ("row", "n_tokens", "n_frequent"):
         schema = schema.add(name, "long")
-    schema = schema.add("base", "double").add("added", "double").add("token", "binary").add("n", "long")
-    met = docs.mapInArrow(of, schema).join(words.withColumnRenamed("n", "count"), "token", "left")
+    schema = schema.add("base", "double").add("added", "double").add("token", "binary").add("n", "long").add("times", "long")
+    met = docs.mapInArrow(of, schema).join(words.withColumnsRenamed({"n": "count", "added": "more"}), "token", "left")
     own = F.col("n") * (F.log10(F.coalesce("count", F.lit(0)) + 0.5) - tree.smoothing())
     return met.groupBy("row", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_frequent") + F.sum(F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0))).alias("n_known"),
         (F.sum("base") + F.sum(own)).alias("base_score"),
-        (F.sum("base") + F.sum(own) + F.sum("added")).alias("score"),
+        (F.sum("base") + F.sum(own) + F.sum("added") + F.sum(F.col("times") * F.coalesce("more", F.lit(0.0)))).alias("score"),
     ).drop("row")
 
 

@@ -269,6 +269,19 @@ def test_base_scores_and_held_out_gain(spark, docs, nothing):
     assert suffix_tree.score(nothing, *suffix_tree.train(nothing)).count() == 0
 
 
+def test_rare_contexts_are_learnt_in_a_large_corpus(spark):
+    """Made-up words. Each run is seen 100 times in 600,000 tokens, and one word has two followers told apart by the word before."""
+    draw = random.Random(8)
+    fill = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    runs = ["salt pepper", "one gate opens", "two gate closes"]
+    texts = [" ".join([*fill(1000), runs[i % 3], *fill(1000)]) for i in range(300)]
+    tree, words = suffix_tree.train(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS))
+    asked = ["salt pepper", "pepper salt", "one gate opens", "one gate closes"]
+    found = {r["doc_id"]: r["score"] - r["base_score"] for r in suffix_tree.score(
+        spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(asked)], DOCS), tree, words).collect()}
+    assert found[0] > 3 and found[0] > found[1] + 3 and found[2] > found[3] + 1
+
+
 def test_next_words_of_a_context_add_up_to_one(spark):
     table = spark.createDataFrame([(i, "a b a b a c b " * (1 + i % 3), None, None, None) for i in range(100)], DOCS)
     tree, _ = suffix_tree.train(table)
