@@ -29,7 +29,7 @@ RULES = {
     "maps": r"AIza[A-Za-z0-9_-]{35,}",
     "web": r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+",
     "private": r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----",
-    "address": r"://[^\s:/@]{1,100}:[^\s:/@]{1,100}@",
+    "address": r"://[^\s:/@]++:[^\s:/@]++@",
 }
 #: Most ways to write a pattern's fixed parts that are told apart.
 MOST_FORMS = 64

@@ -379,6 +379,13 @@ def test_secrets_match_plain_patterns(spark, docs):
     assert secret_scan.find_secrets(docs).count() == docs.count()
 
 
+def test_addresses_with_long_credentials(spark):
+    """Made-up credentials."""
+    text = f"see https://{'u' * 150}:{'x' * 900}@host/ and http://host:80/"
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, text, None, None, None)], DOCS)).first()["address"]
+    assert [x["match"] for x in found] == [f"://{'u' * 150}:{'x' * 900}@"]
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
     assert secret_scan.trigram_query("(abcd|xyz)e?") == [frozenset({"abc", "bcd"}), frozenset({"xyz"})]
