@@ -2,12 +2,13 @@
 
 A word is the sum of two hashed embeddings: one of the whole word, one of its first letters, so that unseen endings of a
 known stem are understood. Filters over one, two and three words are max-pooled over the whole text and feed a logistic
-output. Each language has a threshold of its own, set on rows kept out of the training.
+output. Each language has a threshold of its own, set on all labelled rows that the model did not learn from.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,6 +29,8 @@ PADDING = max(WIDTHS) - 1
 SAMPLE_ROWS, SAMPLE_WORDS = 12_000, 12_000_000
 #: Words that are scored at a time.
 STRETCH = 100_000
+#: Steps per unit of log-odds in which scores are counted to set thresholds.
+STEPS = 20
 
 
 def hashed_words(text: bytes) -> np.ndarray:
@@ -110,8 +113,8 @@ class TextClassifier:
         values[rows] -= rate * slope / np.sqrt(sums[rows])
 
 
-def _sample(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, str | None, int]]:
-    """Words, language and label of at most ``SAMPLE_ROWS`` labelled documents and ``SAMPLE_WORDS`` words of theirs.
+def _sample(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, int, int]]:
+    """Words, label and place of at most ``SAMPLE_ROWS`` labelled documents and ``SAMPLE_WORDS`` words of theirs.
 
     They are taken in the order of a hash of their ids, so every run has the same rows.
     """
@@ -119,12 +122,11 @@ def _sample(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, str |
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [hashed_words(x.as_py()).tobytes() for x in batch.column("text").cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([*batch.select(["place", "lang", "toxic"]).columns, pa.array(words, pa.binary())], ["place", "lang", "toxic", "words"])
+            yield pa.RecordBatch.from_arrays([*batch.select(["place", "toxic"]).columns, pa.array(words, pa.binary())], ["place", "toxic", "words"])
 
-    known = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.min("toxic").cast("integer").alias("toxic"))
-    known = known.withColumn("place", F.xxhash64("doc_id")).orderBy("place").limit(SAMPLE_ROWS)
-    texts = docs.select("doc_id", _language(docs), F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id")
-    found = saved(texts.mapInArrow(of, "place long, lang string, toxic integer, words binary"), "labelled_words")
+    known = _known(labels).orderBy("place").limit(SAMPLE_ROWS)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id")
+    found = saved(texts.mapInArrow(of, "place long, toxic integer, words binary"), "labelled_words")
     taken, last = 0, None
     for place, size in sorted(found.select("place", F.length("words") / 8).collect()):
         taken += size
@@ -133,32 +135,58 @@ def _sample(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, str |
         last = place
     rows = found.filter(F.col("place") <= F.lit(last)).limit(SAMPLE_ROWS).collect() if last is not None else []
     rows = sorted(rows, key=lambda r: (r["place"], r["words"]))
-    return [(np.frombuffer(r["words"], np.int32).reshape(-1, 2), r["lang"], r["toxic"]) for r in rows]
+    return [(np.frombuffer(r["words"], np.int32).reshape(-1, 2), r["toxic"], r["place"]) for r in rows]
+
+
+def _known(labels: DataFrame) -> DataFrame:
+    """``(doc_id, toxic, place)``: one label per document, and the hash that orders them."""
+    known = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.min("toxic").cast("integer").alias("toxic"))
+    return known.withColumn("place", F.xxhash64("doc_id"))
+
+
+def _score_counts(docs: DataFrame, labels: DataFrame, model: TextClassifier, learnt: set[int]) -> dict[str | None, Counter[tuple[int, int]]]:
+    """Per language, how many labelled documents outside ``learnt`` have each score, in steps of log-odds, and label."""
+    spark = docs.sparkSession
+    known = spark.sparkContext.broadcast(model)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.array([known.value.score(hashed_words(x.as_py() or b"")) for x in batch.column("text").cast(pa.binary())], float)
+            scores = np.clip(scores, 1e-13, 1 - 1e-13)
+            steps = np.rint(STEPS * np.log(scores / (1 - scores))).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.select(["lang", "toxic"]).columns, pa.array(steps)], ["lang", "toxic", "step"])
+
+    held = _known(labels).join(F.broadcast(spark.createDataFrame([(p,) for p in learnt], "place long")), "place", "left_anti")
+    texts = docs.select("doc_id", _language(docs), "text").join(held, "doc_id").select("lang", "toxic", "text")
+    counts: dict[str | None, Counter[tuple[int, int]]] = {}
+    for lang, toxic, step, n in texts.mapInArrow(of, "lang string, toxic integer, step long").groupBy("lang", "toxic", "step").count().collect():
+        counts.setdefault(lang, Counter())[step, toxic] = n
+    return counts
 
 
 def _language(docs: DataFrame) -> Column:
     return (F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")).alias("lang")
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
+def _best_threshold(counts: Counter[tuple[int, int]]) -> float:
     """The middle of the gap between scores at which the F1 score is best."""
-    order = np.argsort(-scores, kind="stable")
-    hits, scores = np.cumsum(labels[order]), np.append(scores[order], 0.0)
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    f1[scores[:-1] == scores[1:]] = 0  # equal scores fall on the same side
+    steps = sorted({step for step, _ in counts}, reverse=True)
+    hits = np.cumsum([counts[step, 1] for step in steps])
+    f1 = 2 * hits / (np.cumsum([counts[step, 0] + counts[step, 1] for step in steps]) + hits[-1])
     best = int(f1.argmax())
-    return float((scores[best] + scores[best + 1]) / 2)
+    below = steps[best + 1] if best + 1 < len(steps) else steps[best] - 1
+    return float(1 / (1 + np.exp(-(steps[best] + below) / 2 / STEPS)))
 
 
 def train(docs: DataFrame, labels: DataFrame, passes: int = 6, least_positive: int = 15) -> TextClassifier:
     """A classifier of the labelled documents, with a threshold per language.
 
-    A fifth of the sample is kept out of the training and sets the thresholds; languages with fewer than
-    ``least_positive`` toxic rows there share a common one. Without both labels all texts score the share of label 1.
+    A fifth of the sample is kept out of the training. It sets the thresholds together with all labelled rows outside the
+    sample; languages with fewer than ``least_positive`` toxic rows there share a common one. Without both labels all texts score the share of label 1.
     """
     sample, model = _sample(docs, labels), TextClassifier.new()
-    held, rows = sample[::5], [r for i, r in enumerate(sample) if i % 5]
-    toxic = np.array([r[2] for r in rows], float)
+    rows = [r for i, r in enumerate(sample) if i % 5]
+    toxic = np.array([r[1] for r in rows], float)
     share = float(toxic.mean()) if rows else 0.0
     if not 0 < share < 1:
         model.output[:], model.output_bias, model.thresholds = 0, 30.0 * (2 * share - 1), {None: 0.5}
@@ -170,14 +198,12 @@ def train(docs: DataFrame, labels: DataFrame, passes: int = 6, least_positive: i
         for start in range(0, len(rows), batch_rows):
             batch = order[start : start + batch_rows]
             model.learn([rows[i][0] for i in batch], toxic[batch])
-    scores, labels_held = np.array([model.score(r[0]) for r in held]), np.array([r[2] for r in held])
-    languages = np.array([r[1] or "" for r in held])
-    model.thresholds[None] = _best_threshold(scores, labels_held) if labels_held.sum() >= least_positive else 0.5
-    for language in set(languages) - {""}:
-        own = languages == language
-        if labels_held[own].sum() >= least_positive:
-            model.thresholds[language] = _best_threshold(scores[own], labels_held[own])
     model.__dict__.pop("_sums", None)
+    counts = _score_counts(docs, labels, model, {r[2] for r in rows})
+    positive = lambda of: sum(n for (_, label), n in of.items() if label)
+    common = sum(counts.values(), Counter())
+    model.thresholds[None] = _best_threshold(common) if positive(common) >= least_positive else 0.5
+    model.thresholds |= {x: _best_threshold(own) for x, own in counts.items() if x and positive(own) >= least_positive}
     return model
 
 

@@ -248,6 +248,15 @@ def test_toxicity_of_unseen_texts(spark, nothing):
     assert toxicity.score_texts(docs, toxicity.train(docs, known.filter("false"))).filter("toxic").count() == 0
 
 
+def test_thresholds_cover_labels_outside_the_sample(spark, monkeypatch):
+    """Made-up texts; a rare language has too few toxic rows in the sample for a threshold of its own, but enough in all."""
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 200)
+    rows = [(i, "zzgr bad" if i // 20 % 2 else "fine day", "en" if i % 20 else "da", "s", "x") for i in range(1200)]
+    labels = spark.createDataFrame([(i, int("zz" in text)) for i, text, *_ in rows], "doc_id long, toxic int")
+    model = toxicity.train(spark.createDataFrame(rows, DOCS), labels)
+    assert set(model.thresholds) == {None, "en", "da"}
+
+
 def test_base_scores_and_held_out_gain(spark, docs, nothing):
     from math import isclose, log10
 
