@@ -54,9 +54,8 @@ def _forms(pattern) -> list[str]:
             found = ["", *once] if (least, most) == (0, 1) else [GAP + x + GAP for x in once] if least else [GAP]
         else:
             found = [""] if kind in (op.AT, op.ASSERT, op.ASSERT_NOT) else [GAP]
-        out = list(dict.fromkeys(a + b for a, b in product(out, found)))
-        if len(out) > MOST_FORMS:
-            out = [GAP]
+        longer = list(dict.fromkeys(a + b for a, b in product(out, found)))
+        out = longer if len(longer) <= MOST_FORMS else list(dict.fromkeys(a.rstrip(GAP) + GAP for a in out))
     return out
 
 

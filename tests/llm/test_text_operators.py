@@ -400,6 +400,7 @@ def test_trigram_queries():
     assert secret_scan.trigram_query("(abcd|xyz)e?") == [frozenset({"abc", "bcd"}), frozenset({"xyz"})]
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
     assert secret_scan.trigram_query("abc|de") == []
+    assert frozenset({"tok", "oke", "ken"}) in secret_scan.trigram_query(secret_scan.ASSIGN)
 
 
 def test_digest_of_the_listed_spans(spark):
