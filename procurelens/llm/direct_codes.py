@@ -16,27 +16,51 @@ CLOSING = b"DACIDS01"
 MARKS_PER_COUNT = 512
 
 
-def pieces(ids: np.ndarray) -> Iterator[bytes]:
-    """The file of ``ids``, unsigned integers of up to 32 bits, piece by piece; only one level is held at a time."""
-    counts, rest = [], ids.astype("<u4", copy=False)
-    while len(rest) or not counts:
-        yield rest.astype(np.uint8).tobytes()
-        more = rest > 255
-        marks = np.packbits(more, bitorder="little")
-        full = np.zeros(-(-len(rest) // MARKS_PER_COUNT) * (MARKS_PER_COUNT // 8), np.uint8)
-        full[: len(marks)] = marks
-        before = np.cumsum(np.bitwise_count(full.reshape(-1, MARKS_PER_COUNT // 8)).sum(axis=1, dtype="<u8"))
-        yield full.tobytes()
-        yield np.concatenate([[0], before])[:-1].astype("<u8").tobytes()
-        counts.append(len(rest))
-        rest = rest[more]  # a copy, so it can be shifted in place
-        rest >>= 8
-    yield np.array([*counts, len(counts)], "<u8").tobytes() + CLOSING
+class TokenWriter:
+    """Gives the bytes of a file as ids arrive. The lowest chunks go out at once; only marks and higher chunks are held."""
+
+    def __init__(self):
+        self.counts: list[int] = []
+        self.chunks: list[list[bytes]] = []
+        self.marks: list[list[bytes]] = []
+        self.odd: list[np.ndarray] = []  # marks that don't fill a byte yet
+
+    def add(self, ids: np.ndarray) -> bytes:
+        """The lowest chunks of ``ids``, unsigned integers of up to 32 bits."""
+        level, rest = 0, ids
+        while len(rest) or not self.counts:
+            if level == len(self.counts):
+                self.counts.append(0)
+                self.chunks.append([])
+                self.marks.append([])
+                self.odd.append(np.zeros(0, bool))
+            more = rest > 255
+            self.counts[level] += len(rest)
+            if level:
+                self.chunks[level].append(rest.astype(np.uint8).tobytes())
+            bits = np.concatenate([self.odd[level], more])
+            whole = len(bits) // 8 * 8
+            self.marks[level].append(np.packbits(bits[:whole], bitorder="little").tobytes())
+            self.odd[level] = bits[whole:]
+            level, rest = level + 1, rest[more] >> 8
+        return ids.astype(np.uint8).tobytes()
+
+    def rest(self) -> Iterator[bytes]:
+        """What follows the lowest chunks, piece by piece."""
+        for n, chunks, marks, odd in zip(self.counts, self.chunks, self.marks, self.odd):
+            yield b"".join(chunks)
+            packed = b"".join([*marks, np.packbits(odd, bitorder="little").tobytes()])
+            packed = packed.ljust(-(-n // MARKS_PER_COUNT) * (MARKS_PER_COUNT // 8), b"\0")
+            yield packed
+            counts = np.bitwise_count(np.frombuffer(packed, np.uint8).reshape(-1, MARKS_PER_COUNT // 8)).sum(axis=1, dtype="<u8")
+            yield np.concatenate([[0], np.cumsum(counts)])[:-1].astype("<u8").tobytes()
+        yield np.array([*self.counts, len(self.counts)], "<u8").tobytes() + CLOSING
 
 
 def encode(ids: np.ndarray) -> bytes:
     """The whole file of ``ids``."""
-    return b"".join(pieces(ids))
+    writer = TokenWriter()
+    return writer.add(ids) + b"".join(writer.rest())
 
 
 class TokenFile:

@@ -117,14 +117,12 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, offset = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
-        end, held, ids, first = np.array([end_id], "<u4").tobytes(), [], [], 0
-
-        def flushed() -> pa.RecordBatch:
-            path, packed = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids", b"".join(ids)
-            ids.clear()  # before the codes take their own memory
-            with create_file(path) as out:
-                for piece in direct_codes.pieces(np.frombuffer(packed, "<u4")):
-                    out.write(piece)
+        end, held, first, out = np.array([end_id], "<u4").tobytes(), [], 0, None
+
+        def closed() -> pa.RecordBatch:
+            for piece in codes.rest():
+                out.write(piece)
+            out.close()
             doc, before, start, n = zip(*held)
             return pa.RecordBatch.from_arrays(
                 [pa.array(doc, doc_type), pa.array([part] * len(doc), pa.int32()), pa.array(before), pa.array([path] * len(doc)),
@@ -134,16 +132,22 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
             doc_type = batch.schema.field("doc_id").type
             names = iter(batch.column("doc_id").to_pylist())
             for texts in _groups(x.as_py() for x in batch.column("text").cast(pa.binary())):
-                for packed in encoder.encode(texts):
+                if not texts:
+                    continue
+                if out is None:
+                    path, codes = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids", direct_codes.TokenWriter()
+                    out = create_file(path)
+                found = encoder.encode(texts)
+                for packed in found:
                     n = len(packed) // 4 + 1
                     held.append((next(names), offset, first, n))
-                    ids += [packed, end]
                     offset, first = offset + n, first + n
+                out.write(codes.add(np.frombuffer(end.join([*found, b""]), "<u4")))
                 if first >= FILE_TOKENS:
-                    yield flushed()
-                    held, ids, first = [], [], 0
-        if held:
-            yield flushed()
+                    yield closed()
+                    held, first, out = [], 0, None
+        if out is not None:
+            yield closed()
 
     docs = id_and_text(docs)
     kept = docs.select("doc_id").schema.add("part", "integer").add("part_offset", "long").add("file", "string").add(

@@ -113,10 +113,11 @@ class TextClassifier:
         values[rows] -= rate * slope / np.sqrt(sums[rows])
 
 
-def _sample(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, int, int]]:
-    """Words, label and place of at most ``SAMPLE_ROWS`` labelled documents and ``SAMPLE_WORDS`` words of theirs.
+def _sample(docs: DataFrame, labels: DataFrame, most_words: int) -> list[tuple[np.ndarray, int, int]]:
+    """Words, label and place of at most ``SAMPLE_ROWS`` labelled documents and ``most_words`` words of theirs.
 
-    They are taken in the order of a hash of their ids, so every run has the same rows.
+    They are taken in the order of a hash of their ids, so every run has the same rows. A document that is longer than what is
+    left is passed over.
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,39 +128,43 @@ def _sample(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, int, i
     known = _known(labels).orderBy("place").limit(SAMPLE_ROWS)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id")
     found = saved(texts.mapInArrow(of, "place long, toxic integer, words binary"), "labelled_words")
-    taken, last = 0, None
-    for place, size in sorted(found.select("place", F.length("words") / 8).collect()):
-        taken += size
-        if taken > SAMPLE_WORDS:
-            break
-        last = place
-    rows = found.filter(F.col("place") <= F.lit(last)).limit(SAMPLE_ROWS).collect() if last is not None else []
-    rows = sorted(rows, key=lambda r: (r["place"], r["words"]))
+    left, taken = most_words, []
+    for place, size in sorted(found.groupBy("place").agg(F.sum(F.length("words") / 8)).collect()):
+        if size <= left:
+            left -= size
+            taken.append((place,))
+    chosen = found.join(F.broadcast(docs.sparkSession.createDataFrame(taken, "place long")), "place").select("place", "toxic", "words")
+    rows = sorted(chosen.collect(), key=lambda r: (r["place"], r["words"]))
     return [(np.frombuffer(r["words"], np.int32).reshape(-1, 2), r["toxic"], r["place"]) for r in rows]
 
 
 def _known(labels: DataFrame) -> DataFrame:
-    """``(doc_id, toxic, place)``: one label per document, and the hash that orders them."""
+    """``(doc_id, toxic, place)``: one label per document, the lower one if they differ, and the hash that orders them."""
     known = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.min("toxic").cast("integer").alias("toxic"))
     return known.withColumn("place", F.xxhash64("doc_id"))
 
 
-def _score_counts(docs: DataFrame, labels: DataFrame, model: TextClassifier, learnt: set[int]) -> dict[str | None, Counter[tuple[int, int]]]:
-    """Per language, how many labelled documents outside ``learnt`` have each score, in steps of log-odds, and label."""
-    spark = docs.sparkSession
-    known = spark.sparkContext.broadcast(model)
+def scores(docs: DataFrame, model: TextClassifier) -> DataFrame:
+    """``(doc_id, lang, score)`` of every text, stored: no later step moves or reads the texts for it again."""
+    known = docs.sparkSession.sparkContext.broadcast(model)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.array([known.value.score(hashed_words(x.as_py() or b"")) for x in batch.column("text").cast(pa.binary())], float)
-            scores = np.clip(scores, 1e-13, 1 - 1e-13)
-            steps = np.rint(STEPS * np.log(scores / (1 - scores))).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.select(["lang", "toxic"]).columns, pa.array(steps)], ["lang", "toxic", "step"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("lang"), pa.array(_scores(known.value, batch.column("text")), pa.float64())], ["doc_id", "lang", "score"])
+
+    texts = docs.select("doc_id", _language(docs), "text")
+    return saved(texts.mapInArrow(of, docs.select("doc_id").schema.add("lang", "string").add("score", "double")), "toxicity_scores")
+
 
-    held = _known(labels).join(F.broadcast(spark.createDataFrame([(p,) for p in learnt], "place long")), "place", "left_anti")
-    texts = docs.select("doc_id", _language(docs), "text").join(held, "doc_id").select("lang", "toxic", "text")
+def _score_counts(scored: DataFrame, labels: DataFrame, learnt: set[int]) -> dict[str | None, Counter[tuple[int, int]]]:
+    """Per language, how many labelled documents outside ``learnt`` have each score, in steps of log-odds, and label."""
+    places = scored.sparkSession.createDataFrame([(p,) for p in learnt], "place long")
+    held = _known(labels).join(F.broadcast(places), "place", "left_anti")
+    score = F.least(F.greatest("score", F.lit(1e-13)), F.lit(1 - 1e-13))
+    met = scored.select("doc_id", "lang", F.rint(STEPS * F.ln(score / (1 - score))).cast("long").alias("step")).join(held, "doc_id")
     counts: dict[str | None, Counter[tuple[int, int]]] = {}
-    for lang, toxic, step, n in texts.mapInArrow(of, "lang string, toxic integer, step long").groupBy("lang", "toxic", "step").count().collect():
+    for lang, toxic, step, n in met.groupBy("lang", "toxic", "step").count().collect():
         counts.setdefault(lang, Counter())[step, toxic] = n
     return counts
 
@@ -178,19 +183,19 @@ def _best_threshold(counts: Counter[tuple[int, int]]) -> float:
     return float(1 / (1 + np.exp(-(steps[best] + below) / 2 / STEPS)))
 
 
-def train(docs: DataFrame, labels: DataFrame, passes: int = 6, least_positive: int = 15) -> TextClassifier:
-    """A classifier of the labelled documents, with a threshold per language.
+def fit(docs: DataFrame, labels: DataFrame, passes: int = 6, most_words: int = SAMPLE_WORDS) -> tuple[TextClassifier, set[int]]:
+    """A classifier of the labelled documents, and the places of those that it learnt from.
 
-    A fifth of the sample is kept out of the training. It sets the thresholds together with all labelled rows outside the
-    sample; languages with fewer than ``least_positive`` toxic rows there share a common one. Without both labels all texts score the share of label 1.
+    A fifth of the sample is kept out of the training. Without both labels all texts score the share of label 1.
     """
-    sample, model = _sample(docs, labels), TextClassifier.new()
+    sample, model = _sample(docs, labels, most_words), TextClassifier.new()
     rows = [r for i, r in enumerate(sample) if i % 5]
     toxic = np.array([r[1] for r in rows], float)
     share = float(toxic.mean()) if rows else 0.0
+    model.thresholds = {None: 0.5}
     if not 0 < share < 1:
-        model.output[:], model.output_bias, model.thresholds = 0, 30.0 * (2 * share - 1), {None: 0.5}
-        return model
+        model.output[:], model.output_bias = 0, 30.0 * (2 * share - 1)
+        return model, set()
     batch_rows = min(48, max(8, len(rows) // 60))  # small samples need more steps
     model.output_bias, draw = float(np.log(share / (1 - share))), np.random.default_rng(3)
     for _ in range(passes):
@@ -199,45 +204,54 @@ def train(docs: DataFrame, labels: DataFrame, passes: int = 6, least_positive: i
             batch = order[start : start + batch_rows]
             model.learn([rows[i][0] for i in batch], toxic[batch])
     model.__dict__.pop("_sums", None)
-    counts = _score_counts(docs, labels, model, {r[2] for r in rows})
+    return model, {r[2] for r in rows}
+
+
+def thresholds(scored: DataFrame, labels: DataFrame, learnt: set[int], least_positive: int = 15) -> dict[str | None, float]:
+    """The score from which on texts of a language count as toxic, from all labelled rows outside ``learnt``.
+
+    Languages with fewer than ``least_positive`` toxic rows there share the common threshold, which stands under ``None``.
+    """
+    if not learnt:
+        return {None: 0.5}
+    counts = _score_counts(scored, labels, learnt)
     positive = lambda of: sum(n for (_, label), n in of.items() if label)
     common = sum(counts.values(), Counter())
-    model.thresholds[None] = _best_threshold(common) if positive(common) >= least_positive else 0.5
-    model.thresholds |= {x: _best_threshold(own) for x, own in counts.items() if x and positive(own) >= least_positive}
-    return model
+    found = {None: _best_threshold(common) if positive(common) >= least_positive else 0.5}
+    return found | {x: _best_threshold(own) for x, own in counts.items() if x and positive(own) >= least_positive}
 
 
-def score_texts(docs: DataFrame, model: TextClassifier) -> DataFrame:
-    """``(doc_id, score, toxic)``: the probability of label 1 from the text alone, and whether it reaches its language's threshold.
+def train(docs: DataFrame, labels: DataFrame, passes: int = 6, least_positive: int = 15) -> TextClassifier:
+    """A classifier of the labelled documents, with a threshold per language. Repeated labels of a document count once."""
+    model, learnt = fit(docs, labels, passes)
+    if learnt:
+        model.thresholds = thresholds(scores(docs, model), labels, learnt, least_positive)
+    return model
 
-    Null texts count as empty ones. Languages that the model has no threshold for, null included, take the common one.
-    """
-    known = docs.sparkSession.sparkContext.broadcast(model)
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, toxic = _scored(known.value, batch.column("text"), batch.column("lang"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(toxic)], ["doc_id", "score", "toxic"])
+def _scores(model: TextClassifier, texts: pa.Array) -> list[float]:
+    return [model.score(hashed_words(x.as_py() or b"")) for x in texts.cast(pa.binary())]
 
-    texts = docs.select("doc_id", _language(docs), "text")
-    return texts.mapInArrow(of, docs.select("doc_id").schema.add("score", "double").add("toxic", "boolean"))
 
+def judged(scored: DataFrame, limits: dict[str | None, float]) -> DataFrame:
+    """``scored`` with the column ``toxic``: whether the score reaches its language's threshold.
 
-def _scored(model: TextClassifier, texts: pa.Array, languages: pa.Array) -> tuple[list[float], list[bool]]:
-    scores = [model.score(hashed_words(x.as_py() or b"")) for x in texts.cast(pa.binary())]
-    limits = [model.thresholds.get(x, model.thresholds[None]) for x in languages.to_pylist()]
-    return scores, [score >= limit for score, limit in zip(scores, limits)]
+    Languages without a threshold of their own, null included, take the common one.
+    """
+    own = [F.lit(x) for lang, limit in limits.items() if lang for x in (lang, limit)]
+    limit = F.coalesce(F.element_at(F.create_map(*own), F.col("lang")), F.lit(limits[None])) if own else F.lit(limits[None])
+    return scored.withColumn("toxic", F.col("score") >= limit)
 
 
 def without_toxic(docs: DataFrame, model: TextClassifier) -> DataFrame:
-    """``docs`` without the rows whose text reaches the toxicity threshold of their language."""
+    """``docs`` without the rows whose text reaches the toxicity threshold of their language; null texts count as empty ones."""
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = batch.column("lang") if "lang" in batch.schema.names else pa.nulls(len(batch), pa.string())
-            _, toxic = _scored(known.value, batch.column("text"), languages)
-            yield batch.filter(pa.array([not x for x in toxic], pa.bool_()))
+            languages = batch.column("lang").to_pylist() if "lang" in batch.schema.names else [None] * len(batch)
+            limits = [known.value.thresholds.get(x, known.value.thresholds[None]) for x in languages]
+            yield batch.filter(pa.array([score < limit for score, limit in zip(_scores(known.value, batch.column("text")), limits)], pa.bool_()))
 
     return docs.mapInArrow(of, docs.schema)
 
@@ -245,6 +259,8 @@ def without_toxic(docs: DataFrame, model: TextClassifier) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learnt from four fifths of the labels; the other fifth can test it."""
     docs, part = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    model = train(docs, read_table(spark, folder, "labels").filter(part != 0))
-    return score_texts(docs, model).select(
+    labels = read_table(spark, folder, "labels").filter(part != 0)
+    model, learnt = fit(docs, labels)
+    scored = scores(docs, model)
+    return judged(scored, thresholds(scored, labels, learnt)).select(
         "doc_id", (part == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("integer").alias("predicted"), "toxic")

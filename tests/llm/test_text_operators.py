@@ -238,14 +238,37 @@ def test_toxicity_of_unseen_texts(spark, nothing):
     docs = spark.createDataFrame([*rows, (5000, None, None, None, None), (5001, "", "en", None, None)], DOCS)
     known = spark.createDataFrame(labels, "doc_id long, toxic int")
     model = toxicity.train(docs, known.filter("doc_id % 4 != 0"))
-    found = {r["doc_id"]: r for r in toxicity.score_texts(docs, model).collect()}
+    judged = lambda table, model: toxicity.judged(toxicity.scores(table, model), model.thresholds)
+    found = {r["doc_id"]: r for r in judged(docs, model).collect()}
     right = [(found[i]["score"] >= 0.5) == ("zz" in text) for i, text, *_ in rows if i % 4 == 0]
     assert sum(right) > 0.95 * len(right)
     assert not found[5000]["toxic"] and found[5000]["score"] == found[5001]["score"]
     kept = toxicity.without_toxic(docs, model)
     assert kept.schema == docs.schema and {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if not r["toxic"]}
-    assert toxicity.score_texts(nothing, model).count() == 0
-    assert toxicity.score_texts(docs, toxicity.train(docs, known.filter("false"))).filter("toxic").count() == 0
+    assert judged(nothing, model).count() == 0
+    assert judged(docs, toxicity.train(docs, known.filter("false"))).filter("toxic").count() == 0
+
+
+def test_a_document_beyond_the_sample_is_passed_over(spark):
+    """Made-up texts; the first one in the order of the sample is longer than all the words that one model learns from."""
+    rows = [(i, "zzgr bad" if i % 2 else "fine day", "en", "s", "x") for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    first = toxicity._known(labels).orderBy("place").first()["doc_id"]
+    rows[first] = (first, "zzgr " * 5000, "en", "s", "x")
+    model, learnt = toxicity.fit(spark.createDataFrame(rows, DOCS), labels, most_words=2000)
+    assert len(learnt) > 100 and model.score(toxicity.hashed_words(b"zzgr bad")) > 0.5 > model.score(toxicity.hashed_words(b"fine day"))
+
+
+def test_scores_match_a_plain_network():
+    """Each filter at each place, one word after the other."""
+    model, draw = toxicity.TextClassifier.new(), random.Random(5)
+    for n in (0, 1, 2, 40):
+        words = toxicity.hashed_words(" ".join(draw.choices(["a", "bé", "longer", "words"], k=n)).encode())
+        vectors = [model.embedding[a] + model.embedding[b] for a, b in words]
+        tops = [max(sum(float(vectors[at + i] @ kernel[i][:, f]) for i in range(len(kernel))) for at in range(len(words) - 2))
+                for kernel in model.filters for f in range(kernel.shape[2])]
+        plain = sum(max(0.0, top + float(b)) * float(w) for top, b, w in zip(tops, model.bias, model.output)) + model.output_bias
+        assert model.score(words) == pytest.approx(1 / (1 + np.exp(-plain)), rel=1e-4)
 
 
 def test_thresholds_cover_labels_outside_the_sample(spark, monkeypatch):
