@@ -75,6 +75,18 @@ def test_fingerprint_by_hand():
     assert simhash.fingerprint(b"one two") == xxhash.xxh64_intdigest("one two", 42)
 
 
+def test_spans_of_a_text_with_very_many_matches(spark):
+    """A made-up log of 100,000 numbers, and texts around the length at which matches are placed together."""
+    from pyspark.sql import functions as F
+
+    from procurelens.llm.spans import STRETCH, spans
+
+    texts = [" é, ".join(str(i) for i in range(n)) + " end" for n in (0, 1, STRETCH - 1, STRETCH, STRETCH + 1, 2 * STRETCH, 100_000)]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", spans(F.col("text"), "[0-9]+").alias("found"))
+    for text, places in found.collect():
+        assert [tuple(p) for p in places] == [(*m.span(), m[0]) for m in re.finditer("[0-9]+", text)]
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_masks_cover_every_pair(radius):
     masks, draw = simhash.covering_masks(radius), random.Random(radius)
