@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens import schema as S
+from procurelens.session import new_run_dir
 from procurelens.sources.tables import loaded_lines, read_table
-from procurelens.sources.versions import next_version, read_latest, work_table
+from procurelens.sources.versions import has_version, next_version, read_latest
 
 
 def day_of(number: str) -> Column:
@@ -39,13 +40,23 @@ def refreshed(reported: DataFrame, loaded: DataFrame) -> DataFrame:
     return others.select("line_id", *S.LINE_COLUMNS).unionByName(as_report_lines(loaded))
 
 
-def refresh_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the reporting table up to date with the load target and store it as the table's next version."""
-    table = work_table(spark, folder, "report_lines")
-    refreshed(read_table(spark, folder, "report_lines"), loaded_lines(spark, folder)).write.parquet(next_version(spark, table))
+def refresh_table(spark: SparkSession, table: str, loaded: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Bring the stored reporting table at ``table`` up to date with the load target ``loaded``, and return it.
+
+    The refresh starts from the table's newest version, or from ``initial`` where it has none yet, and is stored as the next one.
+    Reports that read ``versions.read_latest(spark, table)`` see it from then on.
+    """
+    reported = read_latest(spark, table) if initial is None or has_version(spark, table) else initial
+    refreshed(reported, loaded).write.parquet(next_version(spark, table))
     return read_latest(spark, table)
 
 
+def refresh_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The reporting table of ``folder``, brought up to date with the load target there and stored as a table of this run."""
+    table = new_run_dir(spark, "report_lines")
+    return refresh_table(spark, table, loaded_lines(spark, folder), read_table(spark, folder, "report_lines"))
+
+
 REFRESH_REPORT_LINES_SQL = """
 SELECT line_id, cutoff_date, supplier_id, order_date, order_no, category_code, category_desc, amount, file_no, funding_source,
        expense_code, expense_desc, quantity, item_type, resource_type, function_name, goal_code, program_code, subprogram_code

@@ -33,6 +33,11 @@ def next_version(spark: SparkSession, table: str) -> str:
     return f"{table}/v{max(_versions(spark, table), default=0) + 1}"
 
 
+def has_version(spark: SparkSession, table: str) -> bool:
+    """Whether ``table`` has a finished version."""
+    return any(_versions(spark, table).values())
+
+
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """The newest finished version of ``table``."""
     finished = [number for number, done in _versions(spark, table).items() if done]

@@ -102,6 +102,19 @@ def test_refreshed_reports(spark, request, data):
     assert differing.count() == 0
 
 
+def test_reports_read_the_refreshed_table(spark, sf001, scratch_dir):
+    """Refresh, reconcile, load more rows and refresh again, on one stored table."""
+    table, loaded = f"{scratch_dir}/report_lines", spark.read.parquet(f"{sf001}/loaded_lines.parquet")
+    earlier = loaded.where("id % 3 > 0")
+    R.refresh_table(spark, table, earlier, spark.read.parquet(f"{sf001}/report_lines.parquet").where("line_id % 3 > 0"))
+    differing = "missing_rows > 0 OR changed_rows > 0"
+    assert controls.reconcile(earlier, read_latest(spark, table)).where(differing).count() == 0
+    assert controls.reconcile(loaded, read_latest(spark, table)).where(differing).count() > 0
+    again = R.refresh_table(spark, table, loaded)
+    assert controls.reconcile(loaded, read_latest(spark, table)).where(differing).count() == 0
+    assert again.where("line_id IS NOT NULL").dropDuplicates(["line_id"]).count() >= loaded.count()
+
+
 def test_dates_that_name_no_day(spark):
     days = spark.createDataFrame([(20240229,), (20230229,), (0,), (-20240101,), (202401011,), (None,)], "d int")
     assert [str(r[0]) for r in days.select(R.day_of("d")).collect()] == ["2024-02-29 00:00:00"] + ["None"] * 5

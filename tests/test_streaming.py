@@ -55,6 +55,16 @@ def test_extract_stream_equals_batch_load(spark, sf001, scratch_dir):
     assert extract_stream.read_rejected_files(spark, f"{scratch_dir}/rej").count() == 1
 
 
+def test_a_batch_reads_only_its_extract(spark, sf001, scratch_dir):
+    lines = spark.read.parquet(f"{sf001}/csv_lines.parquet")
+    stored = extract_stream.store_by_extract(lines, f"{scratch_dir}/lines", block_lines=100)
+    names = [r.file_name for r in lines.select("file_name").distinct().collect()]
+    for name in names[:3]:
+        own, expected = stored.where(F.col("extract") == name), lines.where(F.col("file_name") == name)
+        assert "PartitionFilters: [isnotnull(extract" in own._jdf.queryExecution().toString()
+        assert own.drop("extract").exceptAll(expected).count() == expected.exceptAll(own.drop("extract")).count() == 0
+
+
 def test_announced_extracts_load_one_by_one(spark, sf001, scratch_dir):
     """Stopped after every extract and started again, the stream goes on with the next one."""
     lines, earlier = spark.read.parquet(f"{sf001}/csv_lines.parquet"), spark.read.parquet(f"{sf001}/loaded_lines.parquet")
