@@ -1,44 +1,49 @@
 """Log-probabilities of texts under a probabilistic suffix tree over words.
 
-The root of the tree is the distribution of single words. Below it stand contexts of one to ``DEPTH`` preceding words. A
-context stays when the words that follow it differ enough from those that follow its shorter form. It names the words that
-are frequent after it; all others share the rest in proportion to the shorter context. A word is scored in the state of the
-longest context that precedes it.
-
-Contexts must be seen ``LEAST_COUNT`` times, so the tree grows with the corpus. Named words make up ``WORD_SHARE`` of their
-context. Tasks hold the contexts with ``CONTEXT_SHARE`` of all tokens, of which there are no more than ``1 / CONTEXT_SHARE`` per
-length at any size of the corpus. Rarer contexts and rare words stay in a distributed table, which texts meet in a join.
+The root of the tree is the distribution of single words. Below it stand contexts of one to ``DEPTH`` preceding words that
+are seen ``LEAST_COUNT`` times. A context stays when the words that follow it differ enough from those that follow its
+shorter form. It names the words seen ``LEAST_NAMED`` times after it; all others share the rest in proportion to the shorter
+context. A word is scored in the state of the longest context that precedes it. The rules are the same at every size of the
+corpus, so the tree grows with it.
+
+Words and runs of words are known by 64-bit hashes. The logarithm of a word's probability is a sum over the runs that end with
+it: what each run adds as a context for any word, and what it adds for the last word that its context names. So the tree is a
+table with one row per run. Tasks hold its ``HELD_KEYS`` most frequent rows; the rest stays distributed and meets the texts
+in a join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
-from math import fsum, log, log10
-from zlib import crc32
+from math import log10
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from procurelens.llm.storage import id_and_text, saved
 from procurelens.sources.tables import read_table
 
-CONTEXT_SHARE, WORD_SHARE, DEPTH = 5e-4, 1e-2, 2
+DEPTH = 3
+#: How often a context, and a word that it names, must be seen.
+LEAST_COUNT, LEAST_NAMED = 32, 4
 #: Least gain in log-likelihood (natural) for which a context stays, and the count by which a context trusts its shorter form.
 LEAST_GAIN, TRUST = 20.0, 4.0
-#: How often a context, and a word named by a context that tasks don't hold, must be seen.
-LEAST_COUNT, LEAST_NAMED = 32, 4
+#: Rows of the tree that every task holds, at 24 bytes each.
+HELD_KEYS = 1_000_000
 #: The token after the last word of a text; no word has white space.
 END = b"\n"
-#: Distinct keys that a task counts before it passes them on.
-HELD_KEYS = 300_000
-#: The bits of a ``KeyFilter``, as a power of two, and odd numbers that spread hashes over them.
-FILTER_BITS, MIX, SPREAD = 26, 0x5851F42D4C957F2D, 0x9E3779B97F4A7C15
+#: Tokens that a task works on at a time; a longer text makes up a larger part by itself.
+PART_TOKENS = 1 << 20
+#: Bits by which the hash of a run turns for each further word.
+TURN = 13
+#: The bits of a ``KeyFilter``: per key, and at most, as powers of two.
+KEY_BITS, MOST_BITS = 4, 28
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -46,246 +51,255 @@ def tokens_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _counted(texts: DataFrame, keys: Callable[[list[bytes]], Iterable[bytes]]) -> DataFrame:
-    """``(token, n)``: counts of what ``keys`` gives for the tokens of each text, added up within tasks and then over all."""
+class _WordKeys(dict):
+    """The hash of each word met so far."""
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+    def __missing__(self, word: bytes) -> int:
+        self[word] = key = xxh64_intdigest(word, 42)
+        return key
 
-        def held() -> pa.RecordBatch:
-            columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(columns, ["token", "n"])
 
-        for batch in batches:
-            for text in batch.column("text").cast(pa.binary()):
-                counts.update(keys(tokens_of(text.as_py())))
-                if len(counts) > HELD_KEYS:
-                    yield held()
-        yield held()
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts of ``batch`` in parts: the first text's place, where each text starts, and the keys of all tokens."""
+    keys, first, found, held = _WordKeys(), 0, [], 0
+    for place, text in enumerate(batch.column("text").cast(pa.binary()), 1):
+        tokens = tokens_of(text.as_py())
+        found.append(np.fromiter(map(keys.__getitem__, tokens), np.uint64, len(tokens)))
+        held += len(tokens)
+        if held >= PART_TOKENS or place == len(batch):
+            yield first, np.cumsum([0, *map(len, found[:-1])]), np.concatenate(found)
+            keys, first, found, held = _WordKeys(), place, [], 0
 
-    return texts.select("text").mapInArrow(of, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
+def _turned(keys: np.ndarray, by: int = TURN) -> np.ndarray:
+    return keys << np.uint64(by) | keys >> np.uint64(64 - by)
 
-class KeyFilter:
-    """Tells which contexts and runs may be in a table of keys, in fixed memory. It errs only towards yes.
 
-    The key of a context is its words with a space before each and one at the end; that of a run ends with the word that follows.
-    """
+def _turned_column(key: Column, by: int = TURN) -> Column:
+    return F.shiftleft(key, by).bitwiseOR(F.shiftrightunsigned(key, 64 - by)) if by else key
+
+
+def _runs(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words: the places where runs within one text start, and their keys."""
+    places, keys, goes_on = np.arange(len(words)), words, words != np.uint64(xxh64_intdigest(END, 42))
+    for length in range(1, DEPTH + 2):
+        yield places, keys
+        longer = goes_on[places + length - 1]
+        places = places[longer]
+        keys = _turned(keys[longer]) ^ words[places + length]
+
+
+class KeyFilter:
+    """Tells which keys may be in a table, in bounded memory. It errs only towards yes, more often in very large tables."""
 
     def __init__(self, keys: DataFrame):
-        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                slots = np.zeros(len(batch), np.uint64)
-                for row, key in enumerate(batch.column("token").to_pylist()):
-                    mixed = 0
-                    for word in key.split(b" ")[1:]:
-                        mixed = (mixed * MIX + crc32(word)) % 2**64
-                    slots[row] = (mixed * SPREAD) % 2**64 >> (64 - FILTER_BITS)
-                bits = np.left_shift(np.uint64(1), slots & np.uint64(63)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array((slots >> np.uint64(6)).astype(np.int64)), pa.array(bits)], ["block", "bits"])
-
-        blocks = keys.select("token").mapInArrow(of, "block long, bits long").groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
-        self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        self.power = min(MOST_BITS, max(10, keys.count().bit_length() + KEY_BITS))
+        slots = F.explode(F.array(*(F.shiftrightunsigned(_turned_column(F.col("key"), by), 64 - self.power) for by in (0, 32))))
+        bit = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
+        blocks = keys.select(slots.alias("slot")).groupBy(F.shiftright("slot", 6).alias("block")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self.bits = np.zeros(1 << (self.power - 6), np.uint64)
         self.bits[blocks["block"].to_numpy()] = blocks["bits"].to_numpy().view(np.uint64)
 
-    def _has(self, mixed: np.ndarray) -> np.ndarray:
-        slots = (mixed * np.uint64(SPREAD)) >> np.uint64(64 - FILTER_BITS)
-        return (self.bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-    def places(self, tokens: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where contexts of ``length`` words begin that may be in the table, and whether the run with the next word may be, too."""
-        hashes = np.fromiter(map(crc32, tokens), np.uint64, len(tokens))
-        mixed = np.zeros(max(0, len(tokens) - length), np.uint64)
-        for i in range(length):
-            mixed = mixed * np.uint64(MIX) + hashes[i : i + len(mixed)]
-        found = np.flatnonzero(self._has(mixed * np.uint64(MIX)))
-        return found, self._has(mixed[found] * np.uint64(MIX) + hashes[found + length])
-
-    def keys(self, tokens: list[bytes]) -> Iterator[bytes]:
-        """The keys of ``tokens`` that may be in the table."""
-        for length in range(1, DEPTH + 1):
-            for at, run in zip(*(x.tolist() for x in self.places(tokens, length))):
-                context = b" %b " % b" ".join(tokens[at : at + length])
-                yield context
-                if run:
-                    yield context + tokens[at + length]
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        found = np.ones(len(keys), bool)
+        for turned in (keys, _turned(keys, 32)):
+            slots = turned >> np.uint64(64 - self.power)
+            found &= (self.bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return found
 
 
 @dataclass
 class SuffixTree:
-    """``base``: log10 probabilities of frequent words by themselves. ``contexts``: for runs of preceding words, what they add
-    to that for the words they name, and for all others. ``rarer``: which contexts are in the distributed table."""
+    """The most frequent rows of the tree by ascending key, and which of the other runs are in the distributed table.
+
+    ``own`` is what a run adds for its last word, and ``after`` what it adds for any word that follows it.
+    """
 
     tokens: int
     distinct: int
-    base: dict[bytes, float]
-    contexts: dict[tuple[bytes, ...], tuple[dict[bytes, float], float]] = field(default_factory=dict)
-    last_words: set[bytes] = field(default_factory=set)
-    rarer: KeyFilter | None = None
+    keys: np.ndarray
+    own: np.ndarray
+    after: np.ndarray
+    held: KeyFilter
+    rarer: KeyFilter
 
     def smoothing(self) -> float:
         """The log10 of what counts plus one half are divided by."""
-        return log10(self.tokens + 0.5 * (self.distinct + 1))
-
-    def state(self, before: tuple[bytes, ...]) -> tuple[dict[bytes, float], float]:
-        """The longest context that ends the preceding words."""
-        for start in range(len(before)):
-            if found := self.contexts.get(before[start:]):
-                return found
-        return {}, 0.0
-
-    def grow(self, context: tuple[bytes, ...], count: int, followers: dict[bytes, int]) -> None:
-        """Keep ``context`` if the words after it are told apart from those after its shorter form.
-
-        Named words mix their own counts with the shorter context's probability; the others share what is left.
-        """
-        shorter, others = self.state(context[1:])
-        before = {w: 10 ** (self.base[w] + shorter.get(w, others)) for w in followers}
-        after = {w: (n + TRUST * before[w]) / (count + TRUST) for w, n in followers.items()}
-        left, left_before = 1 - sum(after.values()), 1 - sum(before.values())
-        if left < 1e-9 or left_before < 1e-9:
-            left = left_before = 1.0  # nothing but named words: what rounding leaves says nothing about the others
-        gain = sum(n * log(after[w] / before[w]) for w, n in followers.items())
-        gain += (count - sum(followers.values())) * log(left / left_before)
-        if gain >= LEAST_GAIN:
-            share = log10(left / left_before)
-            named = {w: x + share for w, x in shorter.items()} | {w: log10(p) - self.base[w] for w, p in after.items()}
-            self.contexts[context] = named, others + share
-            self.last_words.add(context[-1])
-
-    def added(self, tokens: list[bytes]) -> float:
-        """What the contexts add to the words' own log10 probabilities."""
-        total = 0.0
-        for at, word in enumerate(tokens[:-1], 1):
-            if word in self.last_words:
-                named, others = self.state(tuple(tokens[max(0, at - DEPTH) : at]))
-                total += named.get(tokens[at], others)
-        return total
-
-
-def _rarer_contexts(runs: DataFrame, contexts: DataFrame, words: DataFrame, shorter: DataFrame | None, smoothing: float) -> DataFrame:
-    """``(token, added)``: what ``contexts`` add to the shorter ones, by the rules of ``SuffixTree.grow``.
-
-    A context's own key has what it adds for every word, the key of a run what comes on top for a word that it names.
+        return _smoothing(self.tokens, self.distinct)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` are held, and in which rows."""
+        asked = np.flatnonzero(self.held.has(keys))
+        rows = np.searchsorted(self.keys, keys[asked])
+        rows[rows == len(self.keys)] = 0
+        same = self.keys[rows] == keys[asked] if len(self.keys) else np.zeros(len(rows), bool)
+        return asked[same], rows[same]
+
+
+def _smoothing(tokens: int, distinct: int) -> float:
+    return log10(tokens + 0.5 * (distinct + 1))
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``(key, n)`` per distinct token."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in _parts(batch):
+                keys, counts = np.unique(words, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+
+    return texts.select("text").mapInArrow(of, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _followers(texts: DataFrame, length: int, contexts: KeyFilter, seen: KeyFilter) -> DataFrame:
+    """``(context, word, n)``: how often a word follows a context of ``length`` words.
+
+    Only runs whose context is in ``contexts`` and whose shorter form is in ``seen`` are counted.
+    """
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in _parts(batch):
+                runs = _runs(words)
+                for _ in range(length):
+                    places, keys = next(runs)
+                at = np.zeros(len(words), np.uint64)
+                at[places] = keys
+                places, longer = next(runs)
+                kept = contexts.has(at[places]) & seen.has(at[places + 1])
+                places = places[kept]
+                _, first, counts = np.unique(longer[kept], return_index=True, return_counts=True)
+                found = at[places[first]], words[places[first] + length]
+                yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in found), pa.array(counts)], ["context", "word", "n"])
+
+    counted = texts.select("text").mapInArrow(of, "context long, word long, n long")
+    return counted.groupBy("context", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_NAMED)
+
+
+def _grown(followers: DataFrame, runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The runs that are longer by a word than ``runs``, and ``(key, n, after)`` of the contexts that stay.
+
+    Runs are ``(key, first, n, chance, own)``: their first word, their count, and the log10 probability of their last word after
+    the others. A context's words mix their own counts with the probability in its shorter form.
     """
-    last = lambda column: F.substring_index(column, " ", -1)
-    text = F.col("token").cast("string")
-    named = runs.select(last(text).alias("word"), text.alias("run"), "n").withColumn("context", F.expr("left(run, length(run) - length(word) - 1)"))
-    named = named.join(contexts.select(text.alias("context"), F.col("n").alias("total")), "context")
-    named = named.filter((F.col("n") >= LEAST_NAMED) & (F.col("n") >= WORD_SHARE * F.col("total")))
-    named = named.join(words.select(text.alias("word"), F.col("n").alias("own")), "word")
-    known = F.log10(F.col("own") + 0.5) - smoothing
-    if shorter is not None:
-        for name, key in (("all", F.concat(F.lit(" "), last("context"), F.lit(" "))), ("one", F.concat(F.lit(" "), last("context"), F.lit(" "), "word"))):
-            named = named.withColumn("key", key).join(shorter.select(text.alias("key"), F.col("added").alias(name)), "key", "left").drop("key")
-            known = known + F.coalesce(name, F.lit(0.0))
-    named = named.withColumn("before", F.pow(F.lit(10.0), known))
-    named = named.withColumn("after", (F.col("n") + TRUST * F.col("before")) / (F.col("total") + TRUST))
-    ratio = F.col("after") / F.col("before")
-    grown = named.groupBy("context", "total").agg(
-        (1 - F.sum("after")).alias("left"), (1 - F.sum("before")).alias("left_before"), F.sum("n").alias("met"),
-        F.sum(F.col("n") * F.ln(ratio)).alias("gain"), F.collect_list(F.struct("word", F.log10(ratio).alias("added"))).alias("named"))
-    others = F.when(F.least("left", "left_before") < 1e-9, 1.0).otherwise(F.col("left") / F.col("left_before"))
-    grown = grown.withColumn("others", others).filter(F.col("gain") + (F.col("total") - F.col("met")) * F.ln("others") >= LEAST_GAIN)
-    share, context = F.log10("others"), F.concat(F.lit(" "), "context", F.lit(" "))
-    ones = F.transform("named", lambda x: F.struct(F.concat(context, x["word"]).cast("binary").alias("token"), (x["added"] - share).alias("added")))
-    both = F.concat(F.array(F.struct(context.cast("binary").alias("token"), share.alias("added"))), ones)
-    return grown.select(F.inline(both))
+    contexts = runs.filter(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("context"), "first", F.col("n").alias("total"))
+    rest = F.col("context").bitwiseXOR(_turned_column(F.col("first"), TURN * (length - 1)))
+    named = followers.join(contexts, "context").withColumn("shorter", _turned_column(rest).bitwiseXOR(F.col("word")))
+    named = named.join(runs.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), "shorter")
+    before = F.pow(F.lit(10.0), "before")
+    named = saved(named.select(
+        _turned_column(F.col("context")).bitwiseXOR(F.col("word")).alias("key"), "first", "n", "context", "total", "before",
+        F.log10((F.col("n") + TRUST * before) / (F.col("total") + TRUST)).alias("mixed")), "runs")
+    sums = named.groupBy("context", "total").agg(
+        (1 - F.sum(F.pow(F.lit(10.0), "mixed"))).alias("left"), (1 - F.sum(before)).alias("left_before"), F.sum("n").alias("met"),
+        F.sum(F.col("n") * (F.col("mixed") - F.col("before"))).alias("gain"))
+    # with nothing but named words, what rounding leaves says nothing about the others
+    share = F.when(F.least("left", "left_before") < 1e-9, 0.0).otherwise(F.log10(F.col("left") / F.col("left_before")))
+    stay = sums.withColumn("after", share).filter(
+        (F.col("gain") + (F.col("total") - F.col("met")) * F.col("after")) * F.ln(F.lit(10.0)) >= LEAST_GAIN)
+    stay = saved(stay.select("context", "total", "after"), "contexts")
+    longer = named.join(stay.select("context", "after"), "context", "left").select(
+        "key", "first", "n", F.when(F.col("after").isNull(), F.col("before")).otherwise(F.col("mixed")).alias("chance"),
+        (F.col("mixed") - F.col("before") - F.col("after")).alias("own"))
+    return saved(longer, "runs"), stay.select(F.col("context").alias("key"), F.col("total").alias("n"), "after")
 
 
 def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    """The tree of all ``texts``, and the table ``(token, n, added)`` of their vocabulary and of the contexts that tasks don't hold.
+    """What tasks hold of the tree of all ``texts``, and the table ``(key, own, after)`` of the rest.
 
-    The tree grows by one word of context per pass.
+    The tree grows by one word of context per pass over the texts.
     """
-    words = saved(_counted(texts, iter), "vocabulary")
+    words = saved(_word_counts(texts), "vocabulary")
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tree, least = SuffixTree(tokens, distinct, {}), CONTEXT_SHARE * tokens
-    counts = {bytes(r["token"]): r["n"] for r in words.filter(F.col("n") >= WORD_SHARE * least).collect()}
-    tree.base = {w: log10(n + 0.5) - tree.smoothing() for w, n in counts.items()}
-    contexts = {(w,): n for w, n in counts.items() if n >= least and w != END}
-    before, shorter, rarer = words, None, []
+    chance = F.log10(F.col("n") + 0.5) - _smoothing(tokens, distinct)
+    runs = words.select("key", F.col("key").alias("first"), "n", chance.alias("chance"), chance.alias("own"))
+    none = F.lit(None).cast("double")
+    rows = [runs.select("key", "n", "own", none.alias("after"), F.lit(True).alias("word"))]
     for length in range(1, DEPTH + 1):
-        goes_on = F.substring_index(F.col("token").cast("string"), " ", -1) != END.decode()
-        before = before.filter((F.col("n") >= min(LEAST_COUNT, least)) & goes_on)
-        eligible = KeyFilter(before.select(F.concat(F.lit(b" "), "token", F.lit(b" ")).alias("token")))
-
-        def runs(tokens: list[bytes], eligible=eligible, length=length) -> Iterator[bytes]:
-            for at in eligible.places(tokens, length)[0].tolist():
-                yield b" ".join(tokens[at : at + length + 1])
-
-        met = saved(_counted(texts, runs).filter(F.col("n") >= min(LEAST_NAMED, WORD_SHARE * least)), "runs")
-        followers: dict[tuple[bytes, ...], dict[bytes, int]] = {c: {} for c in contexts}
-        longer = {}
-        for token, n in met.filter(F.col("n") >= WORD_SHARE * least).collect():
-            *context, word = bytes(token).split(b" ")
-            if (total := contexts.get(tuple(context))) is None:
-                continue
-            if n >= WORD_SHARE * total:
-                followers[tuple(context)][word] = n
-            if n >= least and word != END:
-                longer[*context, word] = n
-        for context in sorted(contexts):
-            tree.grow(context, contexts[context], followers[context])
-        if least > LEAST_COUNT:
-            found = saved(_rarer_contexts(met, before.filter(F.col("n") < least), words, shorter, tree.smoothing()), "contexts")
-            rarer.append(found)
-            held = [(b" %b " % b" ".join(c), others, named) for c, (named, others) in tree.contexts.items() if len(c) == length]
-            rows = [(key, others) for key, others, _ in held] + [(key + w, x - others) for key, others, named in held for w, x in named.items()]
-            shorter = found.unionByName(texts.sparkSession.createDataFrame(rows, "token binary, added double"))
-        before, contexts = met, longer
-    table = words.withColumn("added", F.lit(None).cast("double"))
-    if rarer:
-        added = reduce(DataFrame.unionByName, rarer)
-        tree.rarer, table = KeyFilter(added), table.unionByName(added.withColumn("n", F.lit(None).cast("long")))
-    return tree, table
-
-
-def score(docs: DataFrame, tree: SuffixTree, words: DataFrame) -> DataFrame:
+        contexts, seen = (KeyFilter(runs.filter(F.col("n") >= least)) for least in (LEAST_COUNT, LEAST_NAMED))
+        runs, stay = _grown(saved(_followers(texts, length, contexts, seen), "followers"), runs, length)
+        rows.append(runs.filter("own IS NOT NULL").select("key", "n", "own", none.alias("after"), F.lit(False).alias("word")))
+        rows.append(stay.select("key", "n", none.alias("own"), "after", F.lit(False).alias("word")))
+    table = saved(reduce(DataFrame.unionByName, rows).groupBy("key").agg(
+        F.floor(8 * F.log2(F.max("n"))).alias("level"), F.coalesce(F.sum("own"), F.lit(0.0)).alias("own"),
+        F.coalesce(F.sum("after"), F.lit(0.0)).alias("after"), F.max("word").alias("word")), "suffix_tree")
+    least, held = 8 * 64, 0
+    for level, n in sorted(table.groupBy("level").count().collect(), reverse=True):
+        if (held := held + n) > HELD_KEYS:
+            break
+        least = level
+    top, rest = table.filter(F.col("level") >= least), table.filter(F.col("level") < least)
+    found = top.select("key", "own", "after").toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    tree = SuffixTree(tokens, distinct, keys[order], found["own"].to_numpy()[order], found["after"].to_numpy()[order],
+                      KeyFilter(top), KeyFilter(rest.filter(~F.col("word"))))
+    return tree, rest.select("key", "own", "after")
+
+
+def score(docs: DataFrame, tree: SuffixTree, rest: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score)`` per row of ``docs``.
 
     ``n_known`` tokens are in the vocabulary; ``base_score`` is the log10 probability of the words by themselves and ``score``
     that in their contexts. Null texts count as empty ones and have the end alone. Repeated rows are rows of their own.
     """
     known = docs.sparkSession.sparkContext.broadcast(tree)
+    counts = ["n_tokens", "n_held", "n_word", "n_run", "n_context"]
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, row = known.value, TaskContext.get().partitionId() << 33
-        names = ["doc_id", "row", "n_tokens", "n_frequent", "base", "added", "token", "n", "times"]
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id"), batch.column("text").cast(pa.binary())):
-                tokens, row = tokens_of(text.as_py()), row + 1
-                base = [tree.base.get(w) for w in tokens]
-                rare = Counter(w for w, x in zip(tokens, base) if x is None)
-                found = [x for x in base if x is not None]
-                longer = Counter(tree.rarer.keys(tokens) if tree.rarer else ())
-                # the first row has the text's own figures; the key of a text without rare words and contexts is no word
-                keys = [*rare, *longer] or [b"\n%d" % row]
-                first = [(len(tokens), 0), (len(found), 0), (fsum(found), 0.0), (tree.added(tokens), 0.0)]
-                own = [pa.array([x] + [none] * (len(keys) - 1)) for x, none in first]
+            for first, starts, words in _parts(batch):
+                sizes, base, added = np.diff([*starts, len(words)]), np.zeros(len(words)), np.zeros(len(words))
+                held, open_runs = np.zeros(len(words), np.int64), []
+                text = np.repeat(np.arange(len(starts)), sizes)
+                ends = np.zeros(len(words), bool)
+                ends[starts + sizes - 1] = True
+                for length, (places, keys) in enumerate(_runs(words), 1):
+                    at, rows = tree.find(keys)
+                    followed = ~ends[places + length - 1]
+                    (base if length == 1 else added)[places[at]] += tree.own[rows]
+                    added[places[at]] += tree.after[rows] * followed[at]
+                    missing = np.ones(len(keys), bool) if length == 1 else tree.rarer.has(keys)
+                    missing[at] = False
+                    held[places[at]] += length == 1
+                    open_runs.append((text[places[missing]], keys[missing], np.full(missing.sum(), length == 1), followed[missing]))
+                of_text, keys, is_word, followed = map(np.concatenate, zip(*open_runs))
+                order = np.lexsort((keys, of_text))
+                of_text, keys, is_word, followed = of_text[order], keys[order], is_word[order], followed[order]
+                new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (of_text[1:] != of_text[:-1])][: len(keys)])
+                times = np.diff([*new, len(keys)])
+                followed = np.add.reduceat(followed.astype(np.int64), new) if len(new) else new
+                # a text's own figures come first, under a key of their own that counts for nothing
+                texts, none = np.arange(len(starts)), np.zeros(len(new), np.int64)
+                zero, of_text, is_word = np.zeros(len(starts), np.int64), of_text[new], is_word[new]
+                columns = [
+                    (row + texts, row + of_text), (_turned((row + texts).astype(np.uint64), 40).view(np.int64), keys[new].view(np.int64)),
+                    (np.add.reduceat(base, starts), none * 0.0), (np.add.reduceat(added, starts), none * 0.0), (sizes, none),
+                    (np.add.reduceat(held, starts), none), (zero, times * is_word), (zero, times * ~is_word), (zero, followed)]
+                ids = batch.column("doc_id").take(pa.array(first + np.concatenate([texts, of_text])))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc.as_py()] * len(keys), doc.type), pa.array([row] * len(keys)), *own, pa.array(keys, pa.binary()),
-                     pa.array([rare[k] for k in keys]), pa.array([longer[k] for k in keys])], names)
+                    [ids, *(pa.array(np.concatenate(x)) for x in columns)], ["doc_id", "row", "key", "base", "added", *counts])
+                row += len(starts)
 
     docs = id_and_text(docs)
-    schema = docs.select("doc_id").schema
-    for name in ("row", "n_tokens", "n_frequent"):
+    schema = docs.select("doc_id").schema.add("row", "long").add("key", "long").add("base", "double").add("added", "double")
+    for name in counts:
         schema = schema.add(name, "long")
-    schema = schema.add("base", "double").add("added", "double").add("token", "binary").add("n", "long").add("times", "long")
-    met = docs.mapInArrow(of, schema).join(words.withColumnsRenamed({"n": "count", "added": "more"}), "token", "left")
-    own = F.col("n") * (F.log10(F.coalesce("count", F.lit(0)) + 0.5) - tree.smoothing())
+    met = docs.mapInArrow(of, schema).join(rest, "key", "left")
+    word = F.col("n_word") * F.coalesce("own", F.lit(log10(0.5) - tree.smoothing()))
+    context = F.col("n_run") * F.coalesce("own", F.lit(0.0)) + F.col("n_context") * F.coalesce("after", F.lit(0.0))
     return met.groupBy("row", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_frequent") + F.sum(F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0))).alias("n_known"),
-        (F.sum("base") + F.sum(own)).alias("base_score"),
-        (F.sum("base") + F.sum(own) + F.sum("added") + F.sum(F.col("times") * F.coalesce("more", F.lit(0.0)))).alias("score"),
+        F.sum(F.col("n_held") + F.when(F.col("own").isNotNull(), F.col("n_word")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("base") + word).alias("base_score"), F.sum(F.col("base") + word + F.col("added") + context).alias("score"),
     ).drop("row")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every text is under a model of four fifths of the documents; the other fifth can test it."""
     docs, part = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    tree, words = train(id_and_text(docs.filter(part != 1)))
-    return score(docs, tree, words).select(
+    tree, rest = train(id_and_text(docs.filter(part != 1)))
+    return score(docs, tree, rest).select(
         "doc_id", (part == 1).alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -326,13 +327,58 @@ def test_rare_contexts_are_learnt_in_a_large_corpus(spark):
     assert found[0] > 3 and found[0] > found[1] + 3 and found[2] > found[3] + 1
 
 
-def test_next_words_of_a_context_add_up_to_one(spark):
-    table = spark.createDataFrame([(i, "a b a b a c b " * (1 + i % 3), None, None, None) for i in range(100)], DOCS)
-    tree, _ = suffix_tree.train(table)
-    root = sum(10**x for x in tree.base.values())
-    assert tree.contexts
-    for named, others in tree.contexts.values():
-        assert sum(10 ** (x + named.get(w, others)) for w, x in tree.base.items()) == pytest.approx(root, abs=1e-3)
+class PlainTree:
+    """The same tree from counts of all runs in plain Python."""
+
+    def __init__(self, texts: list[str]):
+        self.runs = defaultdict(int)
+        for text in texts:
+            tokens = [*text.split(), None]
+            for length in range(1, suffix_tree.DEPTH + 2):
+                for at in range(len(tokens) - length + 1):
+                    self.runs[tuple(tokens[at : at + length])] += 1
+        self.words = [w for (w, *more) in self.runs if not more]
+        self.total = sum(self.runs[w,] for w in self.words) + 0.5 * (len(self.words) + 1)
+        self.contexts: dict = {}
+        for context in sorted((r for r, n in self.runs.items() if n >= 32 and len(r) <= suffix_tree.DEPTH), key=len):
+            count = self.runs[context]
+            named = {w: self.runs[*context, w] for w in self.words if self.runs.get((*context, w), 0) >= 4}
+            before = {w: self.chance(context[1:], w) for w in named}
+            after = {w: (n + 4 * before[w]) / (count + 4) for w, n in named.items()}
+            left, left_before = 1 - sum(after.values()), 1 - sum(before.values())
+            share = left / left_before if min(left, left_before) >= 1e-9 else 1.0
+            gain = sum(n * math.log(after[w] / before[w]) for w, n in named.items()) + (count - sum(named.values())) * math.log(share)
+            if named and gain >= 20:
+                self.contexts[context] = after, share
+
+    def chance(self, context: tuple, word: str | None) -> float:
+        if not context:
+            return (self.runs.get((word,), 0) + 0.5) / self.total
+        if context not in self.contexts:
+            return self.chance(context[1:], word)
+        after, share = self.contexts[context]
+        return after[word] if word in after else share * self.chance(context[1:], word)
+
+    def score(self, text: str) -> float:
+        tokens = [*text.split(), None]
+        return sum(math.log10(self.chance(tuple(tokens[max(0, i - suffix_tree.DEPTH) : i]), w)) for i, w in enumerate(tokens))
+
+
+@pytest.mark.parametrize("held", [1_000_000, 12, 0])
+def test_scores_match_a_plain_tree(spark, monkeypatch, held):
+    """Made-up phrases with contexts of one to three words, and texts with unseen words; rows held by tasks or joined."""
+    monkeypatch.setattr(suffix_tree, "HELD_KEYS", held)
+    draw = random.Random(12)
+    phrases = ["a b c d", "x b c e", "b c f", "a a a", "g", "h i", "i h", "d e f g h", *(f"r{i}" for i in range(30))]
+    made = [" ".join(draw.choices(phrases, k=draw.randint(0, 60))) for _ in range(250)]
+    plain = PlainTree(made[:200])
+    assert {len(c) for c in plain.contexts} == {1, 2, 3}
+    root = sum(plain.chance((), w) for w in plain.words)
+    assert all(sum(plain.chance(c, w) for w in plain.words) == pytest.approx(root, abs=1e-2) for c in plain.contexts)
+    asked = [*made, "new new a b new c d", "a a a a a a a", ""]
+    table = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(asked)], DOCS)
+    found = {r["doc_id"]: r["score"] for r in suffix_tree.score(table, *suffix_tree.train(table.filter("doc_id < 200"))).collect()}
+    assert found == {i: pytest.approx(plain.score(t), rel=1e-9) for i, t in enumerate(asked)}
 
 
 def test_bundles_give_back_every_page(spark, monkeypatch, tmp_path):
