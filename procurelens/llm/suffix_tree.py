@@ -2,8 +2,8 @@
 
 The root of the tree is the distribution of single words. Below it stand contexts of one to ``DEPTH`` preceding words that
 are seen ``LEAST_COUNT`` times. A context stays when the words that follow it differ enough from those that follow its
-shorter form. It names the words seen ``LEAST_NAMED`` times after it; all others share the rest in proportion to the shorter
-context. A word is scored in the state of the longest context that precedes it. The rules are the same at every size of the
+shorter form. It names the words seen ``LEAST_NAMED`` times after it whose own frequency differs from that after the shorter
+form; all others share the rest in proportion to the shorter context. A word is scored in the state of the longest context that precedes it. The rules are the same at every size of the
 corpus, so the tree grows with it.
 
 Words and runs of words are known by 64-bit hashes. The logarithm of a word's probability is a sum over the runs that end with
@@ -34,8 +34,10 @@ DEPTH = 3
 LEAST_COUNT, LEAST_NAMED = 32, 4
 #: Least gain in log-likelihood (natural) for which a context stays, and the count by which a context trusts its shorter form.
 LEAST_GAIN, TRUST = 20.0, 4.0
+#: Least gain for which a context names a word.
+LEAST_WORD_GAIN = 3.0
 #: Rows of the tree that every task holds, at 24 bytes each.
-HELD_KEYS = 1_000_000
+HELD_KEYS = 2_000_000
 #: The token after the last word of a text; no word has white space.
 END = b"\n"
 #: Tokens that a task works on at a time; a longer text makes up a larger part by itself.
@@ -191,8 +193,10 @@ def _grown(followers: DataFrame, runs: DataFrame, length: int) -> tuple[DataFram
     named = saved(named.select(
         _turned_column(F.col("context")).bitwiseXOR(F.col("word")).alias("key"), "first", "n", "context", "total", "before",
         F.log10((F.col("n") + TRUST * before) / (F.col("total") + TRUST)).alias("mixed")), "runs")
-    sums = named.groupBy("context", "total").agg(
-        (1 - F.sum(F.pow(F.lit(10.0), "mixed"))).alias("left"), (1 - F.sum(before)).alias("left_before"), F.sum("n").alias("met"),
+    mixed = F.pow(F.lit(10.0), "mixed")
+    differs = F.col("total") * (mixed * F.ln(mixed / before) - mixed + before) >= LEAST_WORD_GAIN
+    sums = named.filter(differs).groupBy("context", "total").agg(
+        (1 - F.sum(mixed)).alias("left"), (1 - F.sum(before)).alias("left_before"), F.sum("n").alias("met"),
         F.sum(F.col("n") * (F.col("mixed") - F.col("before"))).alias("gain"))
     # with nothing but named words, what rounding leaves says nothing about the others
     share = F.when(F.least("left", "left_before") < 1e-9, 0.0).otherwise(F.log10(F.col("left") / F.col("left_before")))
@@ -200,8 +204,9 @@ def _grown(followers: DataFrame, runs: DataFrame, length: int) -> tuple[DataFram
         (F.col("gain") + (F.col("total") - F.col("met")) * F.col("after")) * F.ln(F.lit(10.0)) >= LEAST_GAIN)
     stay = saved(stay.select("context", "total", "after"), "contexts")
     longer = named.join(stay.select("context", "after"), "context", "left").select(
-        "key", "first", "n", F.when(F.col("after").isNull(), F.col("before")).otherwise(F.col("mixed")).alias("chance"),
-        (F.col("mixed") - F.col("before") - F.col("after")).alias("own"))
+        "key", "first", "n",
+        F.when(F.col("after").isNotNull() & differs, F.col("mixed")).otherwise(F.col("before") + F.coalesce("after", F.lit(0.0))).alias("chance"),
+        F.when(differs, F.col("mixed") - F.col("before") - F.col("after")).alias("own"))
     return saved(longer, "runs"), stay.select(F.col("context").alias("key"), F.col("total").alias("n"), "after")
 
 

@@ -345,6 +345,8 @@ class PlainTree:
             named = {w: self.runs[*context, w] for w in self.words if self.runs.get((*context, w), 0) >= 4}
             before = {w: self.chance(context[1:], w) for w in named}
             after = {w: (n + 4 * before[w]) / (count + 4) for w, n in named.items()}
+            named = {w: n for w, n in named.items() if count * (after[w] * math.log(after[w] / before[w]) - after[w] + before[w]) >= 3}
+            before, after = ({w: chances[w] for w in named} for chances in (before, after))
             left, left_before = 1 - sum(after.values()), 1 - sum(before.values())
             share = left / left_before if min(left, left_before) >= 1e-9 else 1.0
             gain = sum(n * math.log(after[w] / before[w]) for w, n in named.items()) + (count - sum(named.values())) * math.log(share)
