@@ -132,6 +132,7 @@ class SuffixTree:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``keys`` are held, and in which rows."""
         asked = np.flatnonzero(self.held.has(keys))
+        asked = asked[np.argsort(keys[asked])]  # neighbouring keys are found several times faster one after the other
         rows = np.searchsorted(self.keys, keys[asked])
         rows[rows == len(self.keys)] = 0
         same = self.keys[rows] == keys[asked] if len(self.keys) else np.zeros(len(rows), bool)
