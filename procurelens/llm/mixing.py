@@ -5,6 +5,9 @@ through the null space of the constraints, so that the number of documents and o
 into 0 or 1. Blocks of documents do this side by side. The few documents that stay undecided meet in new blocks, round by
 round, until a source has a single block. There a dozen documents of all sizes are left to a landing problem, which
 takes the outcome nearest to the expected words.
+
+Identical rows are one unit whose expected copies are those of all of them together, so one row repeated very often
+is as little work as any other until its copies are handed out.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.llm.storage import saved
+from procurelens.operators.prefix import ordered_ids
 from procurelens.sources.tables import read_table
 
 #: Documents that one task balances at a time.
@@ -26,29 +30,30 @@ BLOCK_ROWS = 5000
 LANDING_ROWS = 12
 #: Documents that a block leaves to the next round besides those it can't decide.
 PASSED_ROWS = 64
-#: Sources whose totals are brought together to set their targets.
-MAX_SOURCES = 100_000
+#: Repeats of one row that a single task makes.
+REPEATS = 10_000
 
 
-def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3) -> dict[str | None, float]:
-    """Words to take of each source: shares of the total by weight, none above ``max_repeats`` times the source's size.
+def targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3) -> DataFrame:
+    """``sources`` (source, source_size and others) with ``target``, the words to take of each.
 
-    Sources by code point, null last, have the weights in turn. What is above a limit is shared by weight among the others,
-    until none is above.
+    Targets are shares of the total by weight, none above ``max_repeats`` times the source's size. Sources by code point, null
+    last, have the weights in turn. What is above a limit is shared by weight among the others, until none is above. Only the
+    sums of each sharing go to the driver, so there may be any number of sources.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    free = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    out, left = {}, float(sum(sizes.values()))
-    while free:
-        share = left / sum(free.values())
-        full = [s for s, weight in free.items() if share * weight > max_repeats * sizes[s]]
-        if not full:
-            return out | {s: share * weight for s, weight in free.items()}
-        for s in full:
-            out[s] = float(max_repeats * sizes[s])
-            left -= out[s]
-            del free[s]
-    return out
+    turns = ordered_ids(sources, [F.col("source").isNull(), F.col("source")], 0, "turn")
+    weight = F.get(F.array(*(F.lit(float(w)) for w in weights)), (F.col("turn") % len(weights)).cast("int"))
+    most = F.col("source_size") * float(max_repeats)
+    table = saved(turns.select(*sources.columns, weight.alias("weight"), most.alias("most")), "source_weights")
+    share, known = 0.0, -1
+    while True:
+        full = F.col("weight") * share > F.col("most")
+        total, taken, free, n_full = table.agg(
+            F.sum("source_size"), F.coalesce(F.sum(F.when(full, F.col("most"))), F.lit(0.0)), F.sum(F.when(~full, F.col("weight"))),
+            F.count(F.when(full, 1))).first()
+        if n_full == known or not free:
+            return table.select(*sources.columns, F.when(full, F.col("most")).otherwise(F.col("weight") * share).alias("target"))
+        share, known = max(share, (total - taken) / free), n_full
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -113,50 +118,74 @@ def _balance(seed: int):
     return of
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3, seed: int = 17) -> DataFrame:
-    """``(doc_id, row_hash, size, source_size, target, copies)`` per row of ``docs``: how often the mix takes it.
+def _row_hash(docs: DataFrame) -> Column:
+    return F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))
 
-    The size is the number of words between ASCII white space; a null text has none. Targets follow ``targets``. A source's
-    copies add up to its expected documents and words, as nearly as the last dozen documents allow. Runs over the same
-    rows agree. Null sources are one source; repeated rows and repeated ids are rows of their own; ``row_hash`` is a hash
-    of the whole row. One row per source goes to the driver, ``MAX_SOURCES`` at most.
-    """
-    spark = docs.sparkSession
+
+def _plan(docs: DataFrame, weights: tuple[float, ...], max_repeats: float, seed: int) -> DataFrame:
+    """``(doc_id, row_hash, size, source_size, target, alike, copies)`` per different row: how often it occurs and is taken."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = saved(docs.select("doc_id", F.xxhash64(*docs.columns).alias("row_hash"), F.col("source").cast("string").alias("source"),
-                              size.alias("size")), "document_sizes")
-    totals = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources")
-    sizes, rows_of = {r[0]: r[1] for r in totals}, {r[0]: r[2] for r in totals}
-    rates = []
-    for source, target in targets(sizes, weights, max_repeats).items():
-        rate = target / sizes[source] if sizes[source] else 0.0
-        whole = math.floor(rate + 1e-9)
-        rates.append((source, sizes[source], target, whole, max(0.0, rate - whole)))
-    table = spark.createDataFrame(rates, "of string, source_size long, target double, whole int, chance double")
-    left = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    rows = docs.select("doc_id", _row_hash(docs).alias("row_hash"), F.col("source").cast("string").alias("source"), size.alias("size"))
+    rows = saved(rows.groupBy("doc_id", "row_hash", "source", "size").agg(F.count("*").alias("alike")), "document_sizes")
+    sources = rows.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("alike")).alias("source_size"), F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    sources = targets(sources, weights, max_repeats).withColumnRenamed("source", "of")
+    blocks = sources.agg(F.max("blocks")).first()[0]
+
+    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0) * F.col("alike")
+    left = rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("whole", F.floor(expected + 1e-9))
+    left = left.withColumn("chance", F.greatest(expected - F.col("whole"), F.lit(0.0)))
     done: list[DataFrame] = []
-    while rows_of:
-        blocks = spark.createDataFrame([(s, math.ceil(n / BLOCK_ROWS)) for s, n in rows_of.items()], "of string, blocks long")
+    while blocks:
         block = F.pmod(F.xxhash64("doc_id", "row_hash", F.lit(len(done))), F.col("blocks"))
-        dealt = left.join(F.broadcast(blocks), F.col("source").eqNullSafe(F.col("of"))).withColumn("block", block)
-        dealt = dealt.select(*left.columns, "block", F.xxhash64("source", "block").alias("group_seed"), (F.col("blocks") == 1).alias("last"))
+        dealt = left.withColumn("block", block)
+        dealt = dealt.withColumns({"group_seed": F.xxhash64("source", "block"), "last": F.col("blocks") == 1})
         flown = saved(dealt.groupBy("source", "block").applyInPandas(_balance(seed), dealt.schema), "balanced_documents")
         undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
         done.append(flown.filter(~undecided).select(*left.columns))
-        left = flown.filter(undecided).select(*left.columns)
-        rows_of = {r[0]: r[1] for r in left.groupBy("source").count().collect()}
-    copies = (F.col("whole") + F.col("chance")).cast("long")
-    return reduce(DataFrame.unionByName, done or [left]).select("doc_id", "row_hash", "size", "source_size", "target", copies.alias("copies"))
+        # A flight leaves two documents undecided at most, besides those passed on.
+        left = flown.filter(undecided).select(*left.columns).withColumn("blocks", F.ceil(F.col("blocks") * (PASSED_ROWS + 2) / BLOCK_ROWS))
+        blocks = math.ceil(blocks * (PASSED_ROWS + 2) / BLOCK_ROWS) if blocks > 1 else 0
+    copies = F.col("whole") + F.col("chance").cast("long")
+    return reduce(DataFrame.unionByName, done or [left]).select(
+        "doc_id", "row_hash", "size", "source_size", "target", "alike", copies.alias("copies"))
+
+
+def _repeated(rows: DataFrame, times: str, most: int) -> DataFrame:
+    """Each row as often as its column ``times`` says, ``most`` at most, numbered from 0 in ``place``.
+
+    Rows with more than ``REPEATS`` repeats are dealt to several tasks.
+    """
+    last = F.col(times) - 1
+    few = rows.filter(F.col(times).between(1, REPEATS)).withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    if most <= REPEATS:
+        return few
+    parts = rows.filter(F.col(times) > REPEATS).withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(REPEATS).cast("long"))))
+    dealt = parts.repartition(F.xxhash64("row_hash", "first"))
+    many = dealt.withColumn("place", F.explode(F.sequence("first", F.least(F.col("first") + (REPEATS - 1), last)))).drop("first")
+    return few.unionByName(many)
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3, seed: int = 17) -> DataFrame:
+    """``(doc_id, row_hash, size, source_size, target, copies)`` per row of ``docs``: how often the mix takes it.
+
+    The size is the number of words between ASCII white space; a null text has none. Targets follow ``targets``. A source's
+    copies add up to its expected documents and words, as nearly as the last dozen documents allow. Runs over the same
+    rows agree. Null sources are one source; repeated ids are rows of their own; identical rows share their copies evenly;
+    ``row_hash`` is a hash of the whole row.
+    """
+    plan = _plan(docs, weights, max_repeats, seed)
+    each = _repeated(plan, "alike", plan.agg(F.max("alike")).first()[0] or 0)
+    copies = F.floor(F.col("copies") / F.col("alike")) + (F.col("place") < F.col("copies") % F.col("alike")).cast("long")
+    return each.select("doc_id", "row_hash", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3, seed: int = 17) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them. Identical rows share their copies."""
-    plan = mix(docs, weights, max_repeats, seed).groupBy("row_hash").agg(F.sum("copies").alias("copies"))
-    hashed = docs.withColumn("row_hash", F.xxhash64(*docs.columns)).join(plan.filter("copies > 0"), "row_hash")
-    once = hashed.dropDuplicates(["row_hash"])
-    return once.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    plan = _plan(docs, weights, max_repeats, seed).select("row_hash", "copies").filter("copies > 0")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    once = docs.select(row, _row_hash(docs).alias("row_hash")).dropDuplicates(["row_hash"])
+    return _repeated(once.join(plan, "row_hash"), "copies", plan.agg(F.max("copies")).first()[0] or 0).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

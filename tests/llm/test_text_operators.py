@@ -167,6 +167,11 @@ def test_no_items_leave_texts_alone(spark, docs):
     assert sorted(decontaminate.remove_passages(docs, empty).collect(), key=str) == sorted(docs.collect(), key=str)
 
 
+def targets_of(spark, sizes: dict[str | None, int]) -> dict[str | None, float]:
+    sources = spark.createDataFrame([*sizes.items()], "source string, source_size long")
+    return {r["source"]: r["target"] for r in mixing.targets(sources).collect()}
+
+
 @pytest.mark.parametrize("longest", [2_000, 20_000])
 def test_mix_meets_targets(spark, longest):
     """Sizes with a heavy tail: one document may hold a tenth of its source, and its half is what a total may be off."""
@@ -178,7 +183,7 @@ def test_mix_meets_targets(spark, longest):
     sizes = defaultdict(int)
     for i, text, _, name, _ in rows:
         sizes[name] += len(text.split())
-    expected = mixing.targets(dict(sizes))
+    expected = targets_of(spark, dict(sizes))
     assert sum(expected.values()) == pytest.approx(sum(sizes.values()))
     taken = defaultdict(int)
     for row in plan.itertuples():
@@ -190,16 +195,47 @@ def test_mix_meets_targets(spark, longest):
     assert again.sort_values("doc_id")["copies"].tolist() == plan.sort_values("doc_id")["copies"].tolist()
 
 
-def test_targets_share_out_what_is_above_a_limit():
-    assert mixing.targets({"a": 100, "b": 10, None: 90}) == {"a": 200 - 30 - 127.5, "b": 30.0, None: 127.5}
-    assert mixing.targets({"a": 0}) == {"a": 0.0}
-    assert mixing.targets({}) == {}
+def test_targets_share_out_what_is_above_a_limit(spark):
+    assert targets_of(spark, {"a": 100, "b": 10, None: 90}) == {"a": 200 - 30 - 127.5, "b": 30.0, None: 127.5}
+    assert targets_of(spark, {"a": 0}) == {"a": 0.0}
+    assert targets_of(spark, {}) == {}
+
+
+def test_targets_of_very_many_sources(spark):
+    """120,000 sources against sharing out one after the other in plain Python."""
+    draw = random.Random(8)
+    sizes = {f"s{i:06}": int(draw.paretovariate(0.9)) for i in range(120_000)}
+    weight = {s: i % 3 + 1 for i, s in enumerate(sorted(sizes))}
+    left, free, expected = float(sum(sizes.values())), float(sum(weight.values())), {}
+    for s in sorted(sizes, key=lambda s: sizes[s] / weight[s]):
+        expected[s] = min(3.0 * sizes[s], left / free * weight[s])
+        left, free = left - expected[s], free - weight[s]
+    found = targets_of(spark, sizes)
+    assert found.keys() == expected.keys() and all(found[s] == pytest.approx(expected[s]) for s in found)
+
+
+def test_a_row_repeated_very_often_is_mixed(spark, monkeypatch):
+    """The same row makes up most of a source; its copies stay even, and more rows than a task repeats are dealt to several."""
+    monkeypatch.setattr(mixing, "REPEATS", 1000)
+    others = spark.createDataFrame([(i, "w " * (i % 50), "en", "ab"[i % 2], "x") for i in range(4000)], DOCS)
+    same = spark.range(30_000).selectExpr("-1L doc_id", "'one two three' text", "'en' lang", "'a' source", "'x' token")
+    docs = others.unionByName(same)
+    plan = mixing.mix(docs).toPandas()
+    assert len(plan) == 34_000
+    again = plan[plan["doc_id"] == -1]["copies"]
+    assert len(again) == 30_000 and again.max() - again.min() <= 1
+    for _, rows in plan.groupby("target"):
+        assert (rows["copies"] * rows["size"]).sum() == pytest.approx(rows["target"].iloc[0], rel=0.002)
+    taken = mixing.mixed(docs).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
+    assert taken.to_dict() == plan[plan["copies"] > 0].groupby("doc_id")["copies"].sum().to_dict()
 
 
 def test_mix_of_odd_tables(spark, docs, nothing):
     assert mixing.mix(nothing).count() == 0
     assert mixing.mix(docs).count() == docs.count()
     assert mixing.mixed(docs).columns == docs.columns
+    clashing = docs.withColumnsRenamed({"token": "copies", "lang": "row_hash"})
+    assert mixing.mixed(clashing).columns == clashing.columns and mixing.mixed(clashing).count() == mixing.mixed(docs).count()
 
 
 def test_direct_codes_read_any_place():
