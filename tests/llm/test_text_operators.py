@@ -488,7 +488,33 @@ def test_labelers_tell_names_and_numbers(spark, nothing):
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate((yes + no) * 20)], DOCS)
     found = personal_data.find_personal_data(docs, personal_data.train(docs)).collect()
     assert all(bool(r["number"]) == (r["doc_id"] % 7 < 3) and bool(r["name"]) == (r["doc_id"] % 7 < 3) for r in found)
-    assert personal_data.train(nothing) is None
+    assert personal_data.train(nothing) == {}
+    assert personal_data.find_personal_data(nothing, personal_data.train(docs)).count() == 0
+
+
+def test_names_without_a_title(spark):
+    """Made-up people; a listed given name or the words before bring them in, while places and headings stay out."""
+    people = ["please call Maria Lopez today", "we met Dr. Anna Weber there", "contact Wolfram Abendroth by post", "phone Mr Thomas Bernhardinger-Li"]
+    others = ["see the General Public entry", "in New York it rains", "on page The The again", "an order of North Street goods", "Red Paint is here"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate((people + others) * 30)], DOCS)
+    found = {r["doc_id"] % 9: [x["match"] for x in r["name"]] for r in personal_data.find_personal_data(docs, personal_data.train(docs)).collect()}
+    assert [found[i] for i in range(9)] == [
+        ["Maria Lopez"], ["Dr. Anna Weber"], ["Wolfram Abendroth"], ["Mr Thomas Bernhardinger"], [], [], [], [], []]
+
+
+def test_reliability_of_labelers_is_recovered(spark):
+    """Labelers of known reliability; the one that is nearly always right outweighs two that are often wrong."""
+    draw, known, patterns = random.Random(2), [0.95, 0.62, 0.62, 0.8], defaultdict(int)
+    for _ in range(60_000):
+        truth = 1 if draw.random() < 0.35 else -1
+        patterns[tuple(0 if draw.random() < 0.2 else truth if draw.random() < r else -truth for r in known)] += 1
+    right, belief = personal_data.reliabilities(patterns)
+    assert right == pytest.approx(known, abs=0.03)
+    assert belief[-1, 1, 1, 0] < 0.5 < belief[1, -1, -1, 0]
+    rows = [(list(p), [*(2 * i + (v < 0) if v else -1 for i, v in enumerate(p)), 9, 20], n) for p, n in patterns.items()]
+    constant, weights = personal_data.fit(spark.createDataFrame(rows, "votes array<int>, features array<int>, count long"), 4)
+    score = {tuple(p): constant + sum(weights[x] for x in places if x >= 0) for p, places, _ in rows}
+    assert score[-1, 1, 1, 0] < 0 < score[1, -1, -1, 0]
 
 
 def test_secrets_match_plain_patterns(spark, docs):
