@@ -38,7 +38,7 @@ OTHER_WORDS = "page|pages|version|chapter|section|figure|invoice|order|isbn|year
 NO_NAMES = "Street|Road|Avenue|City|University|Institute|School|Company|Bank|License|Public|General|Version|Chapter|North|South|East|West|New|The|This|Straße|Stadt|Universität|Calle|Ciudad|Universidad|Rue|Ville|Université"
 #: A title or a given name with the capitalised words after it, or two capitalised words that no title or given name parts.
 _WORD = r"\p{Lu}\p{L}*+"
-NAME = (rf"(?<!\p{{L}})(?:(?:{TITLES})\.?(?: {_WORD}){{1,3}}+|(?:{GIVEN_NAMES})(?: {_WORD}){{1,3}}+"
+NAME = (rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{TITLES})\.?(?: {_WORD}){{1,3}}+|(?:{GIVEN_NAMES})(?: {_WORD}){{1,3}}+"
         rf"|{_WORD} (?!(?:{TITLES}|{GIVEN_NAMES})(?!\p{{L}})){_WORD})")
 NUMBER = r"(?<![\p{L}0-9.,+-])\(?[0-9]{2,5}\)?(?:[ /-][0-9]{2,5}){1,5}+(?![\p{L}0-9])"
 CANDIDATES = "array<struct<start:bigint,end:bigint,match:string,before:string>>"
