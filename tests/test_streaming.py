@@ -134,3 +134,11 @@ def test_stream_of_no_extracts(spark, sf001, scratch_dir):
     earlier.write.parquet(f"{scratch_dir}/loaded_lines.parquet")
     assert extract_stream.incremental_extract_stream(spark, scratch_dir).count() == earlier.count()
     assert extract_stream.extract_stream_rejections(spark, scratch_dir).count() == 0
+
+
+def test_a_long_extract_is_stored_in_several_files(spark, scratch_dir):
+    """Made-up lines of one extract: its batch reads a file per task, so that several cores check its records."""
+    text = F.concat(*(F.sha2((F.col("id") * 4 + n).cast("string"), 256) for n in range(4)))
+    lines = spark.range(1, 100_001).select(F.lit("u1/compras_20240331.csv").alias("file_name"), F.col("id").alias("line_no"), text.alias("line"))
+    stored = extract_stream.store_by_extract(lines, f"{scratch_dir}/lines")
+    assert len(stored.inputFiles()) > 1 and stored.count() == 100_000
