@@ -32,9 +32,12 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new folder of CSV part files with a header line (the folder must not exist yet)."""
-    (df.write.options(**_COMMON)
+def write_csv(df: DataFrame, path: str, file_rows: int = 100_000) -> None:
+    """Write ``df`` as a new folder of CSV part files with a header line (the folder must not exist yet).
+
+    A file has at most ``file_rows`` rows: cells may hold line breaks, so one task has to read a whole file.
+    """
+    (df.write.options(**_COMMON).option("maxRecordsPerFile", file_rows)
      .option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false").option("escapeQuotes", "true")
      .csv(path))
 

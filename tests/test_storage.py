@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
 from procurelens import schema as S
 from procurelens.plans.storage import copy_table_to_parquet, export_lines_csv
+from procurelens.sources.csv_files import write_csv
 from procurelens.sources.jdbc import write_jdbc
 
 
@@ -110,3 +113,10 @@ def test_query_view_with_parameters(spark, sf001):
                     "SELECT count(*) AS n FROM lines_view WHERE amount > :t", {"t": 10000})
     expected = purchase_lines(spark, sf001).where("amount > 10000").count()
     assert df.first().n == expected
+
+
+def test_exported_csv_files_are_small(spark, scratch_dir):
+    """A file may hold line breaks in its cells and is read by one task, so one large part of a table becomes many files."""
+    write_csv(spark.range(0, 250_000, 1, 1), f"{scratch_dir}/rows")
+    files = spark.read.text(f"{scratch_dir}/rows").groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) <= 100_001 and sum(r["count"] - 1 for r in files) == 250_000
