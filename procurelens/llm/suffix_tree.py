@@ -8,8 +8,8 @@ corpus, so the tree grows with it.
 
 Words and runs of words are known by 64-bit hashes. The logarithm of a word's probability is a sum over the runs that end with
 it: what each run adds as a context for any word, and what it adds for the last word that its context names. So the tree is a
-table with one row per run. Tasks hold its ``HELD_KEYS`` most frequent rows; the rest stays distributed and meets the texts
-in a join.
+table with one row per run. Tasks hold its ``HELD_KEYS`` most frequent rows; the rest stays distributed in slices by key. What
+texts ask of a slice travels as one array per part of the texts, and its answers come back as one array.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 from xxhash import xxh64_intdigest
 
 from procurelens.llm.storage import id_and_text, saved
@@ -38,39 +40,68 @@ LEAST_GAIN, TRUST = 20.0, 4.0
 LEAST_WORD_GAIN = 3.0
 #: Rows of the tree that every task holds, at 24 bytes each.
 HELD_KEYS = 2_000_000
-#: The token after the last word of a text; no word has white space.
-END = b"\n"
-#: Tokens that a task works on at a time; a longer text makes up a larger part by itself.
-PART_TOKENS = 1 << 20
+#: The key of the token after the last word of a text.
+END = np.uint64(xxh64_intdigest(b"\n", 42))
+#: Bytes of text that a task works on at a time; a longer text makes up a larger part by itself.
+PART_BYTES = 6 << 20
+#: Words up to this many bytes are hashed together, eight bytes at a time.
+SHORT_WORD = 64
+#: Which bytes are white space.
+BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: The first 0 to 8 bytes of a 64-bit integer.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+#: Tokens of the corpus for which the rest of the tree gets another slice.
+SLICE_TOKENS = 4_000_000
+#: A run that is looked up in a slice: its text's place in the part, whether it is a single word, and whether a word follows.
+ASKED = np.dtype([("key", "<u8"), ("text", "<u4"), ("is_word", "?"), ("followed", "?")])
+#: What the runs of a slice add up to in one text.
+ANSWER = np.dtype([("text", "<u4"), ("n_known", "<u4"), ("base", "<f8"), ("added", "<f8")])
 #: Bits by which the hash of a run turns for each further word.
 TURN = 13
 #: The bits of a ``KeyFilter``: per key, and at most, as powers of two.
 KEY_BITS, MOST_BITS = 4, 28
 
 
-def tokens_of(text: bytes) -> list[bytes]:
-    """Words between ASCII white space with A-Z lowered, and the end."""
-    return [*text.lower().split(), END]
-
-
-class _WordKeys(dict):
-    """The hash of each word met so far."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = key = xxh64_intdigest(word, 42)
-        return key
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """Other keys, one for each, in which every bit depends on all bits of the given one."""
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        keys = (keys ^ keys >> np.uint64(33)) * np.uint64(factor)
+    return keys ^ keys >> np.uint64(33)
+
+
+def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts, and the keys of all tokens: words between ASCII white space with A-Z lowered, and the ends."""
+    joined = b"\n".join(texts).lower() + bytes(8)
+    blank = BLANK[np.frombuffer(joined, np.uint8, len(joined) - 8)]
+    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
+    begins, sizes = edges[::2], edges[1::2] - edges[::2]
+    from_each_byte = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    keys, open_words = sizes.astype(np.uint64), np.flatnonzero(sizes <= SHORT_WORD)
+    for done in range(0, SHORT_WORD, 8):
+        left = sizes[open_words] - done
+        piece = from_each_byte[begins[open_words] + done] & FIRST_BYTES[np.minimum(left, 8)]
+        keys[open_words] = _mixed(_mixed(keys[open_words]) ^ piece)
+        open_words = open_words[left > 8]
+    for word in np.flatnonzero(sizes > SHORT_WORD):
+        keys[word] = xxh64_intdigest(joined[begins[word] : begins[word] + sizes[word]], 42)
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    ends = np.searchsorted(begins, text_ends) + np.arange(len(texts))
+    tokens = np.full(len(keys) + len(texts), END)
+    is_word = np.ones(len(tokens), bool)
+    is_word[ends] = False
+    tokens[is_word] = keys
+    return np.r_[0, ends[:-1] + 1], tokens
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The texts of ``batch`` in parts: the first text's place, where each text starts, and the keys of all tokens."""
-    keys, first, found, held = _WordKeys(), 0, [], 0
+    first, found, held = 0, [], 0
     for place, text in enumerate(batch.column("text").cast(pa.binary()), 1):
-        tokens = tokens_of(text.as_py())
-        found.append(np.fromiter(map(keys.__getitem__, tokens), np.uint64, len(tokens)))
-        held += len(tokens)
-        if held >= PART_TOKENS or place == len(batch):
-            yield first, np.cumsum([0, *map(len, found[:-1])]), np.concatenate(found)
-            keys, first, found, held = _WordKeys(), place, [], 0
+        found.append(text.as_py())
+        held += len(found[-1])
+        if held >= PART_BYTES or place == len(batch):
+            yield first, *token_keys(found)
+            first, found, held = place, [], 0
 
 
 def _turned(keys: np.ndarray, by: int = TURN) -> np.ndarray:
@@ -83,7 +114,7 @@ def _turned_column(key: Column, by: int = TURN) -> Column:
 
 def _runs(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1, 2, ... words: the places where runs within one text start, and their keys."""
-    places, keys, goes_on = np.arange(len(words)), words, words != np.uint64(xxh64_intdigest(END, 42))
+    places, keys, goes_on = np.arange(len(words)), words, words != END
     for length in range(1, DEPTH + 2):
         yield places, keys
         longer = goes_on[places + length - 1]
@@ -123,11 +154,12 @@ class SuffixTree:
     own: np.ndarray
     after: np.ndarray
     held: KeyFilter
-    rarer: KeyFilter
+    rarer_words: KeyFilter
+    rarer_runs: KeyFilter
 
-    def smoothing(self) -> float:
-        """The log10 of what counts plus one half are divided by."""
-        return _smoothing(self.tokens, self.distinct)
+    def unseen(self) -> float:
+        """The log10 probability of a word outside the vocabulary."""
+        return log10(0.5) - _smoothing(self.tokens, self.distinct)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``keys`` are held, and in which rows."""
@@ -172,8 +204,10 @@ def _followers(texts: DataFrame, length: int, contexts: KeyFilter, seen: KeyFilt
                 places, longer = next(runs)
                 kept = contexts.has(at[places]) & seen.has(at[places + 1])
                 places = places[kept]
-                _, first, counts = np.unique(longer[kept], return_index=True, return_counts=True)
-                found = at[places[first]], words[places[first] + length]
+                longer, order = longer[kept], np.argsort(longer[kept])
+                new = np.flatnonzero(np.diff(longer[order], prepend=~longer[order[:1]]))
+                counts, first = np.diff(new, append=len(order)), places[order[new]]
+                found = at[first], words[first + length]
                 yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in found), pa.array(counts)], ["context", "word", "n"])
 
     counted = texts.select("text").mapInArrow(of, "context long, word long, n long")
@@ -240,7 +274,7 @@ def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     keys = found["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     tree = SuffixTree(tokens, distinct, keys[order], found["own"].to_numpy()[order], found["after"].to_numpy()[order],
-                      KeyFilter(top), KeyFilter(rest.filter(~F.col("word"))))
+                      KeyFilter(top), KeyFilter(rest.filter("word")), KeyFilter(rest.filter("NOT word")))
     return tree, rest.select("key", "own", "after")
 
 
@@ -250,57 +284,82 @@ def score(docs: DataFrame, tree: SuffixTree, rest: DataFrame) -> DataFrame:
     ``n_known`` tokens are in the vocabulary; ``base_score`` is the log10 probability of the words by themselves and ``score``
     that in their contexts. Null texts count as empty ones and have the end alone. Repeated rows are rows of their own.
     """
-    known = docs.sparkSession.sparkContext.broadcast(tree)
-    counts = ["n_tokens", "n_held", "n_word", "n_run", "n_context"]
+    known, unseen, slices = docs.sparkSession.sparkContext.broadcast(tree), tree.unseen(), 1 + tree.tokens // SLICE_TOKENS
+    docs = id_and_text(docs)
+    figures = "text int, n_tokens long, n_known long, base double, added double"
+    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(f"part long, {figures}, slice long, asked binary")])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, row = known.value, TaskContext.get().partitionId() << 33
+        arrow, tree, part = to_arrow_schema(schema), known.value, TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, starts, words in _parts(batch):
-                sizes, base, added = np.diff([*starts, len(words)]), np.zeros(len(words)), np.zeros(len(words))
-                held, open_runs = np.zeros(len(words), np.int64), []
-                text = np.repeat(np.arange(len(starts)), sizes)
-                ends = np.zeros(len(words), bool)
-                ends[starts + sizes - 1] = True
+                base, added, n_known = (np.zeros(len(words), kind) for kind in (float, float, np.int64))
+                sizes = np.diff(starts, append=len(words))
+                text, asked = np.repeat(np.arange(len(starts)), sizes), []
                 for length, (places, keys) in enumerate(_runs(words), 1):
                     at, rows = tree.find(keys)
-                    followed = ~ends[places + length - 1]
+                    followed = words[places + length - 1] != END
                     (base if length == 1 else added)[places[at]] += tree.own[rows]
                     added[places[at]] += tree.after[rows] * followed[at]
-                    missing = np.ones(len(keys), bool) if length == 1 else tree.rarer.has(keys)
-                    missing[at] = False
-                    held[places[at]] += length == 1
-                    open_runs.append((text[places[missing]], keys[missing], np.full(missing.sum(), length == 1), followed[missing]))
-                of_text, keys, is_word, followed = map(np.concatenate, zip(*open_runs))
-                order = np.lexsort((keys, of_text))
-                of_text, keys, is_word, followed = of_text[order], keys[order], is_word[order], followed[order]
-                new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (of_text[1:] != of_text[:-1])][: len(keys)])
-                times = np.diff([*new, len(keys)])
-                followed = np.add.reduceat(followed.astype(np.int64), new) if len(new) else new
-                # a text's own figures come first, under a key of their own that counts for nothing
-                texts, none = np.arange(len(starts)), np.zeros(len(new), np.int64)
-                zero, of_text, is_word = np.zeros(len(starts), np.int64), of_text[new], is_word[new]
-                columns = [
-                    (row + texts, row + of_text), (_turned((row + texts).astype(np.uint64), 40).view(np.int64), keys[new].view(np.int64)),
-                    (np.add.reduceat(base, starts), none * 0.0), (np.add.reduceat(added, starts), none * 0.0), (sizes, none),
-                    (np.add.reduceat(held, starts), none), (zero, times * is_word), (zero, times * ~is_word), (zero, followed)]
-                ids = batch.column("doc_id").take(pa.array(first + np.concatenate([texts, of_text])))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array(np.concatenate(x)) for x in columns)], ["doc_id", "row", "key", "base", "added", *counts])
-                row += len(starts)
-
-    docs = id_and_text(docs)
-    schema = docs.select("doc_id").schema.add("row", "long").add("key", "long").add("base", "double").add("added", "double")
-    for name in counts:
-        schema = schema.add(name, "long")
-    met = docs.mapInArrow(of, schema).join(rest, "key", "left")
-    word = F.col("n_word") * F.coalesce("own", F.lit(log10(0.5) - tree.smoothing()))
-    context = F.col("n_run") * F.coalesce("own", F.lit(0.0)) + F.col("n_context") * F.coalesce("after", F.lit(0.0))
-    return met.groupBy("row", "doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_held") + F.when(F.col("own").isNotNull(), F.col("n_word")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + word).alias("base_score"), F.sum(F.col("base") + word + F.col("added") + context).alias("score"),
-    ).drop("row")
+                    rarer = (tree.rarer_words if length == 1 else tree.rarer_runs).has(keys)
+                    rarer[at] = False
+                    if length == 1:
+                        n_known[at] = 1
+                        base[(n_known == 0) & ~rarer] = unseen
+                    asked.append(np.empty(rarer.sum(), ASKED))
+                    for name, values in (("key", keys), ("text", text[places]), ("followed", followed)):
+                        asked[-1][name] = values[rarer]
+                    asked[-1]["is_word"] = length == 1
+                asked = np.concatenate(asked)
+                slice_of = (asked["key"] >> np.uint64(40)) % np.uint64(slices)
+                order = np.argsort(slice_of, kind="stable")
+                asked, slice_of = asked[order], slice_of[order]
+                new = np.flatnonzero(np.diff(slice_of, prepend=~slice_of[:1]))
+                sums = (np.add.reduceat(x, starts) for x in (n_known, base, added))
+                for columns in (
+                    {"doc_id": batch.column("doc_id").slice(first, len(starts)), "text": np.arange(len(starts)), "n_tokens": sizes,
+                     **dict(zip(("n_known", "base", "added"), sums))},
+                    {"slice": slice_of[new], "asked": [x.tobytes() for x in np.split(asked, new[1:])] if len(new) else []},
+                ):
+                    rows = len(next(iter(columns.values())))
+                    columns["part"] = np.full(rows, part)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in arrow], schema=arrow)
+                part += 1
+
+    def answers(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        # the last key stands for all that are not found
+        keys = np.append(rows["key"].to_numpy().view(np.uint64), ~np.uint64(0))
+        order = np.argsort(keys)
+        keys, own, after = keys[order], *(np.append(rows[name].to_numpy(), 0.0)[order] for name in ("own", "after"))
+        found = []
+        for runs in asked["asked"]:
+            runs = np.frombuffer(runs.as_buffer(), ASKED)
+            at = np.searchsorted(keys, runs["key"])
+            met, is_word = keys[at] == runs["key"], runs["is_word"]
+            own_of, after_of = np.where(met, own[at], is_word * unseen), np.where(met & runs["followed"], after[at], 0.0)
+            texts, text = np.unique(runs["text"], return_inverse=True)
+            answer = np.empty(len(texts), ANSWER)
+            answer["text"], answer["n_known"] = texts, np.bincount(text, met & is_word)
+            answer["base"], answer["added"] = np.bincount(text, own_of * is_word), np.bincount(text, own_of * ~is_word + after_of)
+            found.append(answer.tobytes())
+        return pa.table({"part": asked["part"], "answer": pa.array(found, pa.binary())})
+
+    def totals(texts: pa.Table, found: pa.Table) -> pa.Table:
+        texts = texts.sort_by("text")
+        n_known, base, added = (texts[name].to_numpy().copy() for name in ("n_known", "base", "added"))
+        for answer in found["answer"]:
+            answer = np.frombuffer(answer.as_buffer(), ANSWER)
+            for sums, name in ((n_known, "n_known"), (base, "base"), (added, "added")):
+                sums[answer["text"]] += answer[name].astype(sums.dtype)
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": texts["n_tokens"], "n_known": n_known, "base_score": base, "score": base + added})
+
+    met = saved(docs.mapInArrow(of, schema), "asked_runs")
+    rest = rest.withColumn("slice", F.shiftrightunsigned("key", 40) % slices)
+    found = met.filter("slice IS NOT NULL").select("slice", "part", "asked").groupBy("slice").cogroup(rest.groupBy("slice")).applyInArrow(
+        answers, "part long, answer binary")
+    scores = StructType([schema["doc_id"], *StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
+    return met.filter("slice IS NULL").drop("slice", "asked").groupBy("part").cogroup(found.groupBy("part")).applyInArrow(totals, scores)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

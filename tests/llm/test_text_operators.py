@@ -419,6 +419,29 @@ def test_scores_match_a_plain_tree(spark, monkeypatch, held):
     assert found == {i: pytest.approx(plain.score(t), rel=1e-9) for i, t in enumerate(asked)}
 
 
+def test_token_keys_tell_words_apart():
+    """Made-up bytes with all kinds of white space, zeros, words around the limits of eight and 64 bytes, and empty texts."""
+    draw = random.Random(4)
+    texts = [bytes(draw.choices(b"abAB \t\n\v\f\r\0\x1c\xc3\xa9", k=draw.randrange(200))) for _ in range(300)]
+    texts += [b"", b" ", *(b"x" * n + b" " + b"X" * n for n in (7, 8, 9, 63, 64, 65, 200)), b""]
+    tokens = [[*text.lower().split(), None] for text in texts]
+    starts, keys = suffix_tree.token_keys(texts)
+    assert starts.tolist() == np.cumsum([0, *map(len, tokens[:-1])]).tolist()
+    pairs = set(zip([t for text in tokens for t in text], keys.tolist(), strict=True))
+    assert len(pairs) == len({t for t, _ in pairs}) == len({k for _, k in pairs})
+
+
+def test_rare_words_are_not_rows_of_their_own(spark, monkeypatch):
+    """Made-up words that no task holds: what texts ask of the tree doesn't add a row per word."""
+    monkeypatch.setattr(suffix_tree, "HELD_KEYS", 0)
+    table = spark.createDataFrame([(i, " ".join(f"w{i * 7 + k}" for k in range(50)), None, None, None) for i in range(200)], DOCS)
+    tree, rest = suffix_tree.train(table)
+    written, save = {}, suffix_tree.saved
+    monkeypatch.setattr(suffix_tree, "saved", lambda df, job: written.setdefault(job, save(df, job)))
+    assert all(r["n_known"] == r["n_tokens"] == 51 for r in suffix_tree.score(table, tree, rest).collect())
+    assert 200 < written["asked_runs"].count() < 300
+
+
 def test_bundles_give_back_every_page(spark, monkeypatch, tmp_path):
     """Frames of a few records, equal payloads, null html and urls that need escaping."""
     monkeypatch.setattr(warc, "FRAME_BYTES", 300)
