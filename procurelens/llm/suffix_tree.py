@@ -17,10 +17,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import log10
+from math import isqrt, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,8 @@ BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 #: Tokens of the corpus for which the rest of the tree gets another slice.
 SLICE_TOKENS = 4_000_000
+#: Tokens of the corpus for which followers are counted in another slice.
+COUNTED_TOKENS = 2_000_000
 #: A run that is looked up in a slice: its text's place in the part, whether it is a single word, and whether a word follows.
 ASKED = np.dtype([("key", "<u8"), ("text", "<u4"), ("is_word", "?"), ("followed", "?")])
 #: What the runs of a slice add up to in one text.
@@ -187,11 +190,14 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(of, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _followers(texts: DataFrame, length: int, contexts: KeyFilter, seen: KeyFilter) -> DataFrame:
-    """``(context, word, n)``: how often a word follows a context of ``length`` words.
+def _followers(texts: DataFrame, length: int, contexts: KeyFilter, seen: KeyFilter, tokens: int) -> DataFrame:
+    """``(context, word, n)``: how often a word follows a context of ``length`` words in texts of ``tokens`` tokens.
 
-    Only runs whose context is in ``contexts`` and whose shorter form is in ``seen`` are counted.
+    Only runs whose context is in ``contexts`` and whose shorter form is in ``seen`` are counted. Their counts travel as arrays,
+    one row per part of the texts and slice. A slice holds some of the contexts with some of the words, so that no frequent
+    context has all its followers in one; within it contexts are sorted, so that their repeats compress well.
     """
+    side = np.uint64(1 + isqrt(tokens // COUNTED_TOKENS))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,11 +213,27 @@ def _followers(texts: DataFrame, length: int, contexts: KeyFilter, seen: KeyFilt
                 longer, order = longer[kept], np.argsort(longer[kept])
                 new = np.flatnonzero(np.diff(longer[order], prepend=~longer[order[:1]]))
                 counts, first = np.diff(new, append=len(order)), places[order[new]]
-                found = at[first], words[first + length]
-                yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in found), pa.array(counts)], ["context", "word", "n"])
-
-    counted = texts.select("text").mapInArrow(of, "context long, word long, n long")
-    return counted.groupBy("context", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_NAMED)
+                context, word = at[first], words[first + length]
+                slice_of = (context >> np.uint64(40)) % side * side + (word >> np.uint64(40)) % side
+                order = np.lexsort((context, slice_of))
+                slice_of = slice_of[order]
+                starts = np.flatnonzero(np.diff(slice_of, prepend=~slice_of[:1]))
+                offsets = pa.array(np.append(starts, len(order)), pa.int32())
+                lists = (pa.ListArray.from_arrays(offsets, x[order]) for x in (context.view(np.int64), word.view(np.int64), counts))
+                yield pa.RecordBatch.from_arrays([pa.array(slice_of[starts].view(np.int64)), *lists], ["slice", "context", "word", "n"])
+
+    def totals(found: pa.Table) -> pa.Table:
+        context, word, n = (pc.list_flatten(found[name]).to_numpy() for name in ("context", "word", "n"))
+        longer = _turned(context.view(np.uint64)) ^ word.view(np.uint64)
+        order = np.argsort(longer)
+        new = np.flatnonzero(np.diff(longer[order], prepend=~longer[order[:1]]))
+        n = np.add.reduceat(n[order], new)
+        often = n >= LEAST_NAMED
+        first = order[new[often]]
+        return pa.table({"context": context[first], "word": word[first], "n": n[often]})
+
+    counted = texts.select("text").mapInArrow(of, "slice long, context array<long>, word array<long>, n array<long>")
+    return counted.groupBy("slice").applyInArrow(totals, "context long, word long, n long")
 
 
 def _grown(followers: DataFrame, runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
@@ -258,7 +280,7 @@ def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     rows = [runs.select("key", "n", "own", none.alias("after"), F.lit(True).alias("word"))]
     for length in range(1, DEPTH + 1):
         contexts, seen = (KeyFilter(runs.filter(F.col("n") >= least)) for least in (LEAST_COUNT, LEAST_NAMED))
-        runs, stay = _grown(saved(_followers(texts, length, contexts, seen), "followers"), runs, length)
+        runs, stay = _grown(saved(_followers(texts, length, contexts, seen, tokens), "followers"), runs, length)
         rows.append(runs.filter("own IS NOT NULL").select("key", "n", "own", none.alias("after"), F.lit(False).alias("word")))
         rows.append(stay.select("key", "n", none.alias("own"), "after", F.lit(False).alias("word")))
     table = saved(reduce(DataFrame.unionByName, rows).groupBy("key").agg(

@@ -8,7 +8,8 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -419,6 +420,24 @@ def test_scores_match_a_plain_tree(spark, monkeypatch, held):
     assert found == {i: pytest.approx(plain.score(t), rel=1e-9) for i, t in enumerate(asked)}
 
 
+def test_followers_are_counted_with_few_bytes_on_disk(spark, monkeypatch):
+    """Made-up words; nearly all pairs are rare, so what tasks exchange is about as long as the texts."""
+    monkeypatch.setattr(suffix_tree, "COUNTED_TOKENS", 40_000)
+    draw = random.Random(5)
+    made = [[f"w{int(draw.random() ** 2 * 3000)}" for _ in range(1000)] for _ in range(300)]
+    table = spark.createDataFrame([(i, " ".join(t), None, None, None) for i, t in enumerate(made)], DOCS)
+    every = suffix_tree.KeyFilter(suffix_tree._word_counts(table))
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    written = lambda: {path: path.stat().st_size for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+    before = written()
+    found = suffix_tree._followers(table, 1, every, every, 300_300).toArrow().to_pylist()
+    assert 0 < sum(size for path, size in written().items() if path not in before) < 14 * 300_000
+    pairs = Counter(pair for t in made for pair in zip(t, [*t[1:], ""]))
+    key = {w: int(suffix_tree.token_keys([w.encode()])[1][:1].view(np.int64)[0]) for w in {w for pair in pairs for w in pair}}
+    expected = {(key[a], key[b]): n for (a, b), n in pairs.items() if n >= suffix_tree.LEAST_NAMED}
+    assert len(found) == len(expected) > 100 and {(r["context"], r["word"]): r["n"] for r in found} == expected
+
+
 def test_token_keys_tell_words_apart():
     """Made-up bytes with all kinds of white space, zeros, words around the limits of eight and 64 bytes, and empty texts."""
     draw = random.Random(4)
